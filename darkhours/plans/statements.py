@@ -1,7 +1,11 @@
 """The jobs' results restated in DuckDB's SQL, as a second opinion for the tests.
 
-Each file in ``sql/`` holds one query and is named for what it computes. A line
-``-- uses: a, b`` lets it read the queries ``a`` and ``b`` as tables.
+Each file in ``sql/`` holds one query and is named for what it computes. The queries are written
+to be plain rather than to scale. A comment at the top names the other queries that one reads:
+
+* ``-- uses: a`` provides the table ``a``.
+* ``-- uses: a of b`` provides the table ``a_of_b``: the query ``a`` with the rows of the query
+  ``b`` in place of ``outage_readings``.
 """
 
 import re
@@ -18,10 +22,15 @@ def names() -> list[str]:
 
 def _with_inputs(name: str) -> dict[str, str]:
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     queries = {}
-    for used in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-        for other in used.split(", "):
-            queries |= _with_inputs(other)
+    for use in uses[1].split(", ") if uses else ():
+        query, _, readings = use.partition(" of ")
+        queries |= _with_inputs(readings or query)
+        if readings:
+            queries[f"{query}_of_{readings}"] = (
+                f"WITH outage_readings AS (FROM {readings})\nFROM ({statement(query)})\n"
+            )
     return queries | {name: text}
 
 
