@@ -14,7 +14,10 @@ def standard_state(name: Column) -> Column:
 
 def standard_county(name: Column) -> Column:
     """Capitalized words, without outer spaces or a final ``County``; a bare ``County`` stays."""
-    return F.regexp_replace(F.initcap(F.trim(name)), COUNTY_SUFFIX, "")
+    words = F.initcap(F.trim(name))
+    # Most names have no suffix, and the plain test spares them the regular expression.
+    shortened = F.regexp_replace(words, COUNTY_SUFFIX, "")
+    return F.when(words.endswith("County"), shortened).otherwise(words)
 
 
 def standard_utility(name: Column) -> Column:
