@@ -3,34 +3,33 @@
 COUNTY_DAY_KEY = ("event_date", "fips_code", "state", "county")
 COUNTY_KEY = ("state", "fips_code", "county")
 
-OUTAGE_MEASURES = (
+# The 18 model inputs, in the order in which models receive them.
+FEATURES = (
     "outage_observations",
     "avg_customers_out",
     "max_customers_out",
     "total_customers_out",
-)
-
-# Columns whose value in a county's preceding row is a feature.
-LAGGED = (
-    "major_outage",
-    "max_customers_out",
-    "avg_customers_out",
-    "total_customers_out",
-    "outage_observations",
-)
-# How many preceding rows the rolling features cover, and what they say about them.
-ROLLING_SPANS = (3, 7)
-ROLLING_MEASURES = ("max_customers_out", "avg_customers_out", "major_outages")
-
-# The 18 model inputs, in the order in which models receive them.
-FEATURES = (
-    *OUTAGE_MEASURES,
     "event_month",
     "event_day_of_week",
-    *(f"previous_{name}" for name in LAGGED),
-    *(f"rolling_{span}_day_{name}" for span in ROLLING_SPANS for name in ROLLING_MEASURES),
+    "previous_major_outage",
+    "previous_max_customers_out",
+    "previous_avg_customers_out",
+    "previous_total_customers_out",
+    "previous_outage_observations",
+    "rolling_3_day_max_customers_out",
+    "rolling_3_day_avg_customers_out",
+    "rolling_3_day_major_outages",
+    "rolling_7_day_max_customers_out",
+    "rolling_7_day_avg_customers_out",
+    "rolling_7_day_major_outages",
     "days_since_previous_observation",
 )
+# The features that describe the day's own readings.
+OUTAGE_MEASURES = FEATURES[:4]
 LABEL = "next_day_major_outage"
+RISK_COLUMNS = ("risk_probability", "high_risk_flag")
 
 WEATHER_MEASURES = ("temp_max_c", "temp_min_c", "precip_mm", "wind_gust_ms")
+
+# Starts the name of a column that is stored for a table's writer and hidden from its readers.
+BOOKKEEPING = "_kept_"

@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Besides ISO 8601, feeds write a US date with an optional time of day.
-US_FORMAT = "M/d/yyyy[ H:mm]"
+# The formats that feeds use besides ISO 8601: a US date with and without a time of day.
+US_DATETIME_FORMAT = "M/d/yyyy H:mm"
+US_DATE_FORMAT = "M/d/yyyy"
 PROCESSING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -19,8 +20,11 @@ def parse_event_time(text: Column) -> Column:
     a bare time of day from being read as a moment of the day on which the job happens to run.
     """
     text = F.trim(text)
-    return F.when(_starts_with_year(text), F.try_to_timestamp(text)).when(
-        text.contains("/"), F.try_to_timestamp(text, F.lit(US_FORMAT))
+    return (
+        F.when(_starts_with_year(text), F.try_to_timestamp(text))
+        .when(~text.contains("/"), None)
+        .when(text.contains(":"), F.try_to_timestamp(text, F.lit(US_DATETIME_FORMAT)))
+        .otherwise(F.try_to_timestamp(text, F.lit(US_DATE_FORMAT)))
     )
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from darkhours.columns import COUNTY_DAY_KEY, COUNTY_KEY, LABEL
+from darkhours.columns import COUNTY_DAY_KEY, COUNTY_KEY, LABEL, RISK_COLUMNS
 from darkhours.functions.numbers import reaches
 from darkhours.functions.shaping import one_row_each
 from darkhours.models.kinds import RiskModel, UnusableModel
@@ -19,7 +19,6 @@ from darkhours.settings import HIGH_RISK_THRESHOLD, Settings
 
 # Stands in the risk table for the model's address while scoring is off.
 SCORING_DISABLED = "model_scoring_disabled"
-RISK_COLUMNS = ("risk_probability", "high_risk_flag")
 
 
 @dataclass(frozen=True)

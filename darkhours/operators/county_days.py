@@ -12,12 +12,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.columns import COUNTY_DAY_KEY
+from darkhours.columns import BOOKKEEPING, COUNTY_DAY_KEY
 from darkhours.functions.numbers import reaches
 from darkhours.functions.shaping import named
 from darkhours.settings import MAJOR_OUTAGE_THRESHOLD
 
 _AVERAGED = ("customers_out", "latitude", "longitude")
+# The totals that aren't features themselves: per mean, the names of its sum and its count.
+_MEAN_PARTS = {
+    name: (f"{BOOKKEEPING}{name}_sum", f"{BOOKKEEPING}{name}_count") for name in _AVERAGED
+}
+MEAN_TOTALS = tuple(part for parts in _MEAN_PARTS.values() for part in parts)
 
 
 def reading_totals() -> list[Column]:
@@ -30,15 +35,15 @@ def reading_totals() -> list[Column]:
         "max_customers_out": F.max("customers_out"),
         "total_customers_out": F.try_sum("customers_out"),
     }
-    for name in _AVERAGED:
-        totals[f"{name}_sum"] = F.sum(F.col(name).cast("double"))
-        totals[f"{name}_count"] = F.count(name)
+    for name, (summed, counted) in _MEAN_PARTS.items():
+        totals[summed] = F.sum(F.col(name).cast("double"))
+        totals[counted] = F.count(name)
     return named(totals)
 
 
 def added_totals(scope: Callable[[Column], Column] = lambda aggregate: aggregate) -> list[Column]:
     """Aggregates that add totals up. ``scope`` can put each of them over a window."""
-    overflowed = (F.col("customers_out_count") > 0) & F.col("total_customers_out").isNull()
+    overflowed = F.col("max_customers_out").isNotNull() & F.col("total_customers_out").isNull()
     totals = {
         "outage_observations": scope(F.sum("outage_observations")),
         "max_customers_out": scope(F.max("max_customers_out")),
@@ -46,14 +51,14 @@ def added_totals(scope: Callable[[Column], Column] = lambda aggregate: aggregate
             ~scope(F.max(overflowed)), scope(F.try_sum("total_customers_out"))
         ),
     }
-    for name in (f"{name}_{part}" for name in _AVERAGED for part in ("sum", "count")):
+    for name in MEAN_TOTALS:
         totals[name] = scope(F.sum(name))
     return named(totals)
 
 
 def feature_columns(threshold: int) -> list[Column]:
     """The features and the label, as expressions over totals."""
-    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in _AVERAGED}
+    means = {name: F.try_divide(*parts) for name, parts in _MEAN_PARTS.items()}
     return [
         F.col("outage_observations"),
         means["customers_out"].alias("avg_customers_out"),
@@ -76,9 +81,9 @@ def county_day_totals(silver: DataFrame, *more_keys: str) -> DataFrame:
 
 
 def features_from_totals(totals: DataFrame, threshold: int = MAJOR_OUTAGE_THRESHOLD) -> DataFrame:
-    """One feature row per county-day from any number of totals for it."""
+    """One feature row per county-day from any number of totals. It can serve as totals again."""
     added = totals.groupBy(*COUNTY_DAY_KEY).agg(*added_totals())
-    return added.select(*COUNTY_DAY_KEY, *feature_columns(threshold))
+    return added.select(*COUNTY_DAY_KEY, *feature_columns(threshold), *MEAN_TOTALS)
 
 
 def county_day_features(silver: DataFrame, threshold: int = MAJOR_OUTAGE_THRESHOLD) -> DataFrame:
@@ -86,6 +91,12 @@ def county_day_features(silver: DataFrame, threshold: int = MAJOR_OUTAGE_THRESHO
     return county_day_totals(silver).select(*COUNTY_DAY_KEY, *feature_columns(threshold))
 
 
+def daily_peaks(silver: DataFrame) -> DataFrame:
+    """The highest reading of each county code and day, whatever the spelling of its names."""
+    peak = F.max("customers_out").alias("max_customers_out")
+    return with_county_code(silver).groupBy("fips_code", "event_date").agg(peak)
+
+
 def multi_source_features(
     sources: Sequence[DataFrame], threshold: int = MAJOR_OUTAGE_THRESHOLD
 ) -> DataFrame:

@@ -1,31 +1,22 @@
 """Each county's recent history, as features for training and for scoring.
 
-The windows here run over county-days, never over readings. A county has one row per day and
-spelling however many readings it sends, and all features share one shuffle and one sort.
+The windows here run over county-days, never over readings, and all features share one sort.
 """
 
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from darkhours.columns import (
-    COUNTY_DAY_KEY,
-    FEATURES,
-    LABEL,
-    LAGGED,
-    OUTAGE_MEASURES,
-    ROLLING_SPANS,
-)
+from darkhours.columns import COUNTY_DAY_KEY, FEATURES, LABEL, OUTAGE_MEASURES
 from darkhours.functions.numbers import reaches
 from darkhours.functions.shaping import named
+from darkhours.operators.timeline import along_timeline, county_timeline
 from darkhours.settings import MAJOR_OUTAGE_THRESHOLD
 
-
-def county_timeline() -> WindowSpec:
-    """A county's rows in time. The names break the tie between two spellings on one day."""
-    return Window.partitionBy("fips_code").orderBy("event_date", "state", "county")
+# How many preceding rows the rolling features cover.
+ROLLING_SPANS = (3, 7)
 
 
 def is_complete() -> Column:
@@ -40,10 +31,9 @@ def model_features(label: str = "major_outage") -> dict[str, Column]:
     omits days without an outage. Where there is no history, the value is 0.
     """
     timeline = county_timeline()
-    history = {
-        f"previous_{name}": F.lag(label if name == "major_outage" else name).over(timeline)
-        for name in LAGGED
-    }
+    history = {"previous_major_outage": F.lag(label).over(timeline)}
+    for name in OUTAGE_MEASURES:
+        history[f"previous_{name}"] = F.lag(name).over(timeline)
     rolling = {
         "max_customers_out": F.max("max_customers_out"),
         "avg_customers_out": F.avg("avg_customers_out"),
@@ -55,17 +45,19 @@ def model_features(label: str = "major_outage") -> dict[str, Column]:
     history["days_since_previous_observation"] = F.datediff(
         "event_date", F.lag("event_date").over(timeline)
     )
-    return {
+    features = {
         **{name: F.col(name) for name in OUTAGE_MEASURES},
         "event_month": F.month("event_date"),
         "event_day_of_week": F.weekday("event_date"),
         **{name: F.coalesce(value, F.lit(0)) for name, value in history.items()},
     }
+    return {name: features[name] for name in FEATURES}
 
 
 def scoring_frame(county_days: DataFrame, *more: Column | str) -> DataFrame:
     """Every county-day with its key, features and ``major_outage``, then the ``more`` columns."""
-    return county_days.select(*COUNTY_DAY_KEY, *named(model_features()), "major_outage", *more)
+    features = named(model_features())
+    return along_timeline(county_days, *COUNTY_DAY_KEY, *features, "major_outage", *more)
 
 
 def labelled_frame(county_days: DataFrame, *more: Column | str) -> DataFrame:
@@ -85,16 +77,14 @@ def label_date() -> Column:
 
 
 def paired_features(county_days: DataFrame) -> DataFrame:
-    """The training rows, each with the features that scoring gives it in the struct ``served``.
-
-    Both sets of windows run over the same sorted partitions, so pairing them needs no join.
-    """
+    """The training rows, each with the features that scoring gives it in the struct ``served``."""
     served = F.struct(*named(model_features())).alias("served")
-    return labelled_frame(county_days.select("*", served), "served").select(*FEATURES, "served")
+    with_served = along_timeline(county_days, *county_days.columns, served)
+    return labelled_frame(with_served, "served").select(*FEATURES, "served")
 
 
-def calendar_days(county_days: DataFrame, threshold: int = MAJOR_OUTAGE_THRESHOLD) -> DataFrame:
-    """One row per county code and calendar day from its first to its last observation.
+def calendar_days(peaks: DataFrame, threshold: int = MAJOR_OUTAGE_THRESHOLD) -> DataFrame:
+    """``daily_peaks`` with a row for every calendar day from a code's first to its last.
 
     A day without readings counts as a day without an outage, so here the history covers seven
     calendar days and the label is that of the very next day.
@@ -105,12 +95,10 @@ def calendar_days(county_days: DataFrame, threshold: int = MAJOR_OUTAGE_THRESHOL
     observed = F.col("days_after") == 0
     peak = F.when(observed, F.col("peak")).otherwise(0)
     return (
-        county_days.groupBy("fips_code", "event_date")
-        .agg(F.max("max_customers_out").alias("peak"))
-        .withColumn("gap_end", gap_end)
+        peaks.withColumn("gap_end", gap_end)
         .select(
             "fips_code",
-            "peak",
+            F.col("max_customers_out").alias("peak"),
             F.posexplode(F.sequence("event_date", "gap_end")).alias("days_after", "event_date"),
         )
         .select(

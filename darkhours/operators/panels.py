@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from darkhours.columns import COUNTY_KEY
+from darkhours.columns import COUNTY_DAY_KEY, COUNTY_KEY, RISK_COLUMNS
 from darkhours.functions.shaping import one_row_each
-from darkhours.operators.history import county_timeline
 from darkhours.operators.ordering import value_positions
 from darkhours.session import concurrently, materialize
 
@@ -91,32 +90,32 @@ def ranked_counties(rankings: DataFrame) -> DataFrame:
 
 
 def watch_list(risk_scores: DataFrame) -> DataFrame:
-    """Each county's latest score, how many rows in a row it has been flagged, and its age."""
-    timeline = county_timeline()
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_unflagged = F.max(F.when(F.col("high_risk_flag") == 0, F.col("row_no")).otherwise(0))
-    latest = materialize(
-        risk_scores.where(F.col("risk_probability").isNotNull())
-        .withColumns(
-            {
-                "row_no": F.row_number().over(timeline),
-                "is_last": F.lead("event_date").over(timeline).isNull(),
-            }
-        )
-        .withColumn("flagged_streak", (F.col("row_no") - last_unflagged.over(so_far)).cast("long"))
-        .where("is_last")
-        .select(
-            "fips_code",
-            "event_date",
-            "state",
-            "county",
-            "risk_probability",
-            "high_risk_flag",
-            "flagged_streak",
-        )
+    """Each county's latest score, how many rows in a row it has been flagged, and its age.
+
+    The streak is the number of flagged rows after the last unflagged one, so it takes aggregates
+    and a join rather than a window over all of a county's rows.
+    """
+    scored = materialize(risk_scores.select(*COUNTY_DAY_KEY, *RISK_COLUMNS).dropna())
+    order = ("event_date", "state", "county")
+    position, is_flagged = F.struct(*order), F.col("high_risk_flag") == 1
+    counties = scored.groupBy("fips_code").agg(
+        F.max(F.struct(*order, *RISK_COLUMNS)).alias("latest"),
+        F.max(F.when(~is_flagged, position)).alias("last_unflagged"),
+    )
+    streaks = (
+        scored.where(is_flagged)
+        .join(counties, "fips_code")
+        .where(F.coalesce(position > F.col("last_unflagged"), F.lit(True)))
+        .groupBy("fips_code")
+        .count()
+    )
+    newest = scored.agg(F.max("event_date")).scalar()
+    return counties.join(streaks, "fips_code", "left").select(
+        "fips_code",
+        "latest.*",
+        F.coalesce("count", F.lit(0)).alias("flagged_streak"),
+        F.datediff(newest, "latest.event_date").alias("days_stale"),
     )
-    newest = latest.agg(F.max("event_date")).scalar()
-    return latest.withColumn("days_stale", F.datediff(newest, "event_date"))
 
 
 def map_cells(risk_scores: DataFrame, counties: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from darkhours.columns import COUNTY_DAY_KEY
 from darkhours.operators import labels, weather
-from darkhours.operators.county_days import multi_source_features
+from darkhours.operators.county_days import daily_peaks, multi_source_features
 from darkhours.operators.history import calendar_days
 from darkhours.plans.job import Job
 from darkhours.plans.silver import cleaned_exports, cleaned_reports
@@ -27,7 +27,7 @@ def multi_source_county_day_features(spark: SparkSession, data_dir: str) -> Data
 def calendar_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the days without outages, so that history and label follow the calendar."""
     job = Job(spark, data_dir)
-    return calendar_days(job.county_days(), job.settings.major_outage_threshold)
+    return calendar_days(daily_peaks(job.silver()), job.settings.major_outage_threshold)
 
 
 def county_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from darkhours.models.scoring import Scorer
 from darkhours.operators.cleaning import clean_readings
 from darkhours.operators.county_days import county_day_features
 from darkhours.operators.history import labelled_frame, scoring_frame
-from darkhours.session import use_utc
+from darkhours.session import prepare
 from darkhours.settings import Settings
 from darkhours.sources.feeds import read_feed, stream_feed
 from darkhours.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ class Job:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, **defaults):
-        use_utc(spark)
+        prepare(spark)
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         scoring = {

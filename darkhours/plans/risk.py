@@ -5,14 +5,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkhours.columns import COUNTY_DAY_KEY
+from darkhours.columns import COUNTY_DAY_KEY, RISK_COLUMNS
 from darkhours.models.kinds import PythonModel
 from darkhours.models.portable import RuleOfThumb
-from darkhours.models.scoring import RISK_COLUMNS, Scorer, load_usable, score_changes, trial_report
+from darkhours.models.scoring import Scorer, load_usable, score_changes, trial_report
 from darkhours.operators.history import scoring_frame
 from darkhours.plans import medallion
 from darkhours.plans.job import Job
-from darkhours.session import materialize
 from darkhours.streaming.county_days import FEATURE_TABLE
 from darkhours.streaming.risk import LiveRiskTable
 
@@ -64,8 +63,7 @@ def rescore_with_new_model(
     job = Job(spark, data_dir)
     warehouse = job.warehouse()
     warehouse.table(FEATURE_TABLE).replace(job.county_days())
-    published = medallion.publish_risk_scores(warehouse)
-    old = materialize(published.select(*COUNTY_DAY_KEY, *RISK_COLUMNS))
+    old = medallion.publish_risk_scores(warehouse)
     medallion.switch_model(warehouse, new_model, job.settings.high_risk_threshold)
     return score_changes(old, warehouse.table(medallion.RISK_TABLE).read())
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkhours.columns import COUNTY_DAY_KEY, LABEL
+from darkhours.columns import COUNTY_DAY_KEY, LABEL, RISK_COLUMNS
 from darkhours.models import diagnostics, experiments, selection, splits
 from darkhours.models.fitting import BOOSTING, FEATURE_SETS, FOREST, LOGISTIC
 from darkhours.models.label_search import search_label_rules
-from darkhours.models.scoring import RISK_COLUMNS
 from darkhours.models.tracking import RunLog
 from darkhours.plans import medallion
 from darkhours.plans.job import Job

@@ -18,13 +18,20 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+SQL_DEFAULTS = {
+    # Split a hot key's side of a join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A reading compresses to a few bytes, so a megabyte of them is already worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+}
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column was written doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let jobs and micro-batches reuse generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -33,12 +40,17 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("darkhours")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_DEFAULTS, **(conf or {})}).getOrCreate()
+    prepare(spark)
+    return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Put the session in UTC, in which the feeds' times and all dates derived from them are."""
+def prepare(spark: SparkSession) -> None:
+    """Put the session in UTC, as the feeds are, and apply the ``SQL_DEFAULTS`` it leaves unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 @contextmanager

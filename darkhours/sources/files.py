@@ -1,5 +1,7 @@
 """Small file operations through Hadoop's API, so that they work wherever Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,9 +9,13 @@ class Files:
     """File operations with a session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._path = self._hadoop_class("Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def _hadoop_class(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     def _locate(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._conf), location
@@ -51,9 +57,16 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a small text file. Readers see its earlier content until the new one is whole."""
         system, location = self._locate(path)
-        stream = system.create(location, True)
+        draft = self._path(location.getParent(), f".draft-{uuid.uuid4().hex}")
+        stream = system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        modes = self._hadoop_class("Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(modes, 1)
+        options[0] = modes.OVERWRITE
+        context = self._hadoop_class("FileContext").getFileContext(system.getUri(), self._conf)
+        context.rename(draft, location, options)

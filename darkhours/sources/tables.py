@@ -1,26 +1,53 @@
-"""Stored tables: Parquet folders with their description and schema beside the data."""
+"""Stored tables: Parquet files, and a small card that says which of them are current."""
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from darkhours.columns import BOOKKEEPING
 from darkhours.sources.files import Files
 
-# Partition columns. They decide what a write replaces, and aren't part of a table's rows.
-EDITION = "part_edition"
-MONTH = "part_month"
-BATCH = "part_batch"
+_EDITION = "edition-"
+_MONTH = "month"
+
+
+def month_of(dated_by: str) -> Column:
+    """The month of a date or timestamp column as a number such as 202401."""
+    return F.year(dated_by) * 100 + F.month(dated_by)
+
+
+@dataclass(frozen=True)
+class Card:
+    """What is kept beside a table's data.
+
+    Attributes:
+        description: What the table holds, in a sentence.
+        schema: The columns, as Spark writes them in JSON.
+        folders: Per part of the table, such as a month, the subfolder with its current rows.
+        batch_no: The last numbered batch whose changes the rows include.
+        properties: Settings that the rows depend on.
+    """
+
+    description: str = ""
+    schema: dict = field(default_factory=dict)
+    folders: dict[str, str] = field(default_factory=dict)
+    batch_no: int | None = None
+    properties: dict = field(default_factory=dict)
 
 
 class Table:
-    """A Parquet table with a single writer.
+    """A Parquet table with one writer at a time.
 
-    Every write that replaces rows is a dynamic partition overwrite: Spark stages the new files
-    and swaps them in once the job has succeeded, so a job that fails leaves the table as it was.
+    Rows are replaced by writing a new subfolder and then pointing the card at it. A job that
+    fails therefore leaves the table as it was, a job can read the rows that it replaces, and a
+    running reader is never disturbed. Nothing is deleted; see ``superseded_folders``.
     """
 
     def __init__(self, spark: SparkSession, path: str, description: str = ""):
@@ -28,61 +55,96 @@ class Table:
         self.path = path
         self.description = description
         self._files = Files(spark)
-        self._card = f"{path}/_table.json"
+        self._card_path = f"{path}/_table.json"
 
     def exists(self) -> bool:
-        return self._files.exists(self._card)
+        return self._files.exists(self._card_path)
 
-    def declare(self, schema: StructType) -> None:
-        """Create the table if it is missing, and keep its description and schema with it."""
-        card = json.dumps({"description": self.description, "schema": schema.jsonValue()})
-        if self._files.read_text(self._card) != card:
-            self._files.write_text(self._card, card)
-
-    def card(self) -> dict:
-        """The stored ``description`` and ``schema``."""
-        text = self._files.read_text(self._card)
+    def card(self) -> Card:
+        text = self._files.read_text(self._card_path)
         if text is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return json.loads(text)
+        return Card(**json.loads(text))
+
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether the batch has been stored already. Batches come with rising numbers."""
+        last = self._card_or_blank().batch_no
+        return last is not None and batch_no <= last
 
-    def scan(self) -> DataFrame:
-        """The stored rows with their partition column, on which filters skip whole folders."""
-        return self.spark.read.schema(StructType.fromJson(self.card()["schema"])).parquet(self.path)
+    def scan(self, months: Iterable[int] | None = None) -> DataFrame:
+        """The rows with their bookkeeping; if ``months`` are given, no other month is opened."""
+        card = self.card()
+        parts = card.folders if months is None else (f"{_MONTH}={month}" for month in months)
+        paths = [f"{self.path}/{card.folders[part]}" for part in parts if part in card.folders]
+        return self.spark.read.schema(StructType.fromJson(card.schema)).parquet(*paths)
 
     def read(self) -> DataFrame:
-        """The stored rows."""
-        return self.scan().drop(EDITION, MONTH, BATCH)
+        """The current rows."""
+        rows = self.scan()
+        return rows.drop(*(name for name in rows.columns if name.startswith(BOOKKEEPING)))
 
-    def stream(self) -> DataFrame:
-        """The rows of a table that is only ever appended to, as a stream."""
-        schema = StructType.fromJson(self.card()["schema"])
-        return self.spark.readStream.schema(schema).parquet(self.path)
+    def declare(self, schema: StructType) -> None:
+        """Create a table that is only ever appended to. Its files lie directly in ``path``."""
+        if not self.exists():
+            self._commit(schema, folders={"all": ""})
 
     def append(self, rows: DataFrame) -> None:
         self.declare(rows.schema)
         rows.write.mode("append").parquet(self.path)
 
-    def append_batch(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Append a numbered batch and return it as stored. A repeat takes its earlier place."""
-        self._overwrite(rows.withColumn(BATCH, F.lit(batch_no).cast("bigint")), BATCH)
-        return self.scan().where(F.col(BATCH) == batch_no).drop(BATCH)
+    def stream(self) -> DataFrame:
+        """The rows of a table that is only ever appended to, as a stream."""
+        schema = StructType.fromJson(self.card().schema)
+        return self.spark.readStream.schema(schema).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        edition = f"{self.path}/{EDITION}=current"
-        earlier_files = self._files.children(edition)
-        self._overwrite(rows.withColumn(EDITION, F.lit("current")), EDITION)
-        if earlier_files and self._files.exists(f"{edition}/{earlier_files[0]}"):
-            # Spark swaps only partitions that received rows, so the new content is empty.
-            rows.limit(0).write.mode("overwrite").parquet(edition)
+        edition = _new_edition()
+        rows.write.parquet(f"{self.path}/{edition}")
+        self._commit(rows.schema, folders={"all": edition})
         return self.read()
 
-    def replace_months(self, rows: DataFrame, month: Column) -> None:
-        """Replace the months that ``rows`` fall in; large months are written by several tasks."""
-        self._overwrite(rows.withColumn(MONTH, month).hint("rebalance", MONTH), MONTH)
-
-    def _overwrite(self, rows: DataFrame, partition: str) -> None:
-        self.declare(rows.schema)
-        writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+    def append_batch(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a numbered batch of rows, unless it has been added before."""
+        if self.has_batch(batch_no):
+            return
+        edition = _new_edition()
+        rows.write.parquet(f"{self.path}/{edition}")
+        folders = self._card_or_blank().folders | {f"batch={batch_no}": edition}
+        self._commit(rows.schema, folders=folders, batch_no=batch_no)
+
+    def replace_months(self, rows: DataFrame, dated_by: str, **card) -> None:
+        """Replace the months that ``rows`` fall in, and the fields in ``card`` along with them.
+
+        A large month is written by several tasks and a small one by a single task.
+        """
+        edition = _new_edition()
+        by_month = rows.withColumn(_MONTH, month_of(dated_by)).hint("rebalance", _MONTH)
+        by_month.write.partitionBy(_MONTH).parquet(f"{self.path}/{edition}")
+        written = self._files.children(f"{self.path}/{edition}")
+        folders = self._card_or_blank().folders | {part: f"{edition}/{part}" for part in written}
+        self._commit(rows.schema, folders=folders, **card)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced rows and of failed writes, as long as no write is under way."""
+        current = set(self.card().folders.values())
+        partly_current = {folder.partition("/")[0] for folder in current} - current
+        found = []
+        for name in self._files.children(self.path):
+            if name in partly_current:
+                found += [f"{name}/{part}" for part in self._files.children(f"{self.path}/{name}")]
+            elif name.startswith(_EDITION):
+                found.append(name)
+        return [f"{self.path}/{folder}" for folder in found if folder not in current]
+
+    def _card_or_blank(self) -> Card:
+        return self.card() if self.exists() else Card()
+
+    def _commit(self, schema: StructType, **changes) -> None:
+        changes |= {"description": self.description, "schema": schema.jsonValue()}
+        card = replace(self._card_or_blank(), **changes)
+        self._files.write_text(self._card_path, json.dumps(asdict(card)))
+
+
+def _new_edition() -> str:
+    return f"{_EDITION}{uuid.uuid4().hex}"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from darkhours.session import fresh_folder, use_utc
+from darkhours.session import fresh_folder, prepare
 from darkhours.settings import Settings
 from darkhours.sources.files import Files
 from darkhours.sources.tables import Table
@@ -16,10 +16,12 @@ DESCRIPTIONS = {
     "silver_quality_report": "How many readings of each file pass and fail each expectation.",
     "silver_latest_readings": "The current reading of each county and collection run.",
     "gold_county_day_features": "How often and how badly each county lost power, day by day.",
+    "gold_revised_county_days": "The county-day features, each with the number of its revision.",
     "gold_county_day_revisions": "Each county-day as it stood after each delivery that touched it.",
     "gold_closed_county_days": "County-days as they stood when their day closed.",
     "gold_county_day_weather": "County-days with the day's temperature, precipitation and wind.",
     "gold_county_risk_scores": "County-days with their recent history and predicted risk.",
+    "gold_live_county_days": "The county-day features that the live risk table follows.",
     "gold_live_risk_scores": "The risk table, kept current by merging deliveries into it.",
     "gold_state_summary": "Outage frequency and severity per state.",
     "gold_state_period_summary": "The state summary by month, by year and for all time.",
@@ -35,7 +37,7 @@ class Warehouse:
     """The folders and tables that a set of ``Settings`` names."""
 
     def __init__(self, spark: SparkSession, settings: Settings | None = None):
-        use_utc(spark)
+        prepare(spark)
         self.spark = spark
         self.settings = settings or Settings.from_session(spark)
         self.base = self.settings.base_path.rstrip("/") or fresh_folder(spark, "warehouse")
@@ -53,9 +55,16 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.base}/tables/{name}", DESCRIPTIONS[name])
 
-    def changes(self, name: str) -> Table:
-        """The batches that were merged into the table ``name``."""
-        return Table(self.spark, f"{self.base}/changes/{name}", f"Batches merged into {name}.")
+    def stored_tables(self) -> dict[str, Table]:
+        """The tables that have been written so far, by name."""
+        folders = Files(self.spark).children(f"{self.base}/tables")
+        tables = {name: self.table(name) for name in DESCRIPTIONS if name in folders}
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def create_views(self) -> None:
+        """Make the current rows of every stored table available to SQL under the table's name."""
+        for name, table in self.stored_tables().items():
+            table.read().createOrReplaceTempView(name)
 
     def progress(self, name: str) -> str:
         """The checkpoint folder of the stream that feeds the table ``name``."""

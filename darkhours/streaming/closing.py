@@ -17,6 +17,7 @@ from darkhours.operators.county_days import feature_columns, reading_totals, wit
 from darkhours.session import configured, small_frame
 from darkhours.sources.files import Files
 from darkhours.sources.warehouse import Warehouse
+from darkhours.streaming.flows import checkpoint_for
 
 CLOSED_TABLE = "gold_closed_county_days"
 GRACE = "24 hours"
@@ -86,15 +87,13 @@ def _catch_up(query: StreamingQuery, reports: dict[int, dict]) -> None:
         if not progress.numInputRows or progress.batchId in reports:
             continue
         state = progress.stateOperators[0]
-        reports[progress.batchId] = report = {
+        reports[progress.batchId] = {
             "batch_no": progress.batchId,
             "watermark": progress.eventTime.get("watermark"),
             "input_rows": progress.numInputRows,
             "late_groups_dropped": state.numRowsDroppedByWatermark,
             "open_county_days": state.numRowsTotal,
         }
-        if state.numRowsDroppedByWatermark:
-            _LOG.warning("readings for closed days were dropped: %s", report)
 
 
 def close_county_days(silver: DataFrame, warehouse: Warehouse, grace: str = GRACE) -> DataFrame:
@@ -109,11 +108,10 @@ def close_county_days(silver: DataFrame, warehouse: Warehouse, grace: str = GRAC
     pending = inbox.stage(rows)
     arriving = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
     closed = closing_county_days(arriving, warehouse.settings.major_outage_threshold, grace)
+    writer = closed.writeStream.option("checkpointLocation", checkpoint_for(warehouse, CLOSED_TABLE))
     table.declare(closed.schema)
     with configured(spark, _STREAM_CONF):
-        query = closed.writeStream.format("parquet").start(
-            table.path, checkpointLocation=warehouse.progress(CLOSED_TABLE)
-        )
+        query = writer.start(table.path, "parquet")
     reports = {}
     try:
         _catch_up(query, reports)
@@ -124,6 +122,8 @@ def close_county_days(silver: DataFrame, warehouse: Warehouse, grace: str = GRAC
         query.processAllAvailable()
     finally:
         query.stop()
-        report = small_frame(spark, reports.values(), _REPORT_SCHEMA)
-        warehouse.table("late_data_report").append(report)
+        per_delivery = small_frame(spark, reports.values(), _REPORT_SCHEMA)
+        warehouse.table("late_data_report").append(per_delivery)
+    if late := sum(report["late_groups_dropped"] > 0 for report in reports.values()):
+        _LOG.warning("%d deliveries had readings for closed days; see late_data_report", late)
     return table.read()

@@ -1,7 +1,7 @@
-"""Keeping the county-day feature table current, however late readings arrive.
+"""Keeping county-day features current, however late readings arrive.
 
-Nothing is held in a state store: a batch is reduced to totals per county-day, and those are
-merged with the stored totals of earlier batches.
+Nothing is held in a state store, which would have to grow with all of history. A batch is reduced
+to totals per county-day, and those are added to the totals that the table keeps with its rows.
 """
 
 from functools import partial
@@ -10,71 +10,92 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, OUTAGE_MEASURES
+from darkhours.functions.numbers import reaches
 from darkhours.operators.county_days import (
+    MEAN_TOTALS,
     added_totals,
     county_day_totals,
     feature_columns,
     features_from_totals,
 )
-from darkhours.sources.tables import BATCH
+from darkhours.session import materialize
+from darkhours.sources.tables import Table
 from darkhours.sources.warehouse import Warehouse
 from darkhours.streaming.flows import handle_new_rows
-from darkhours.streaming.merging import MergedTable
+from darkhours.streaming.merging import upsert, with_stored_rows
 
 FEATURE_TABLE = "gold_county_day_features"
-REVISION_TABLE = "gold_county_day_revisions"
+REVISED_TABLE = "gold_revised_county_days"
+REVISION_LOG = "gold_county_day_revisions"
 
 
-def feature_table(warehouse: Warehouse) -> MergedTable:
-    """The feature table, into which totals of county-days are merged."""
-    combine = partial(features_from_totals, threshold=warehouse.settings.major_outage_threshold)
-    return MergedTable(warehouse, FEATURE_TABLE, "event_date", combine)
+def merge_totals(table: Table, totals: DataFrame, batch_no: int, threshold: int) -> None:
+    """Add one batch's ``county_day_totals`` to a stored feature table."""
+    combine = partial(features_from_totals, threshold=threshold)
+    upsert(table, totals, "event_date", combine, batch_no, threshold=threshold)
+
+
+def _follow_threshold(table: Table, threshold: int) -> None:
+    """Relabel all stored county-days if the threshold is no longer the one they were given."""
+    if table.exists() and table.card().properties.get("threshold") != threshold:
+        label = reaches(F.col("max_customers_out"), threshold)
+        relabelled = table.scan().withColumn("major_outage", label)
+        table.replace_months(relabelled, "event_date", properties={"threshold": threshold})
 
 
 def update_features(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the stream's unseen silver rows into the feature table, and return that."""
-    features = feature_table(warehouse)
+    features, threshold = warehouse.table(FEATURE_TABLE), warehouse.settings.major_outage_threshold
+    _follow_threshold(features, threshold)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        features.merge(county_day_totals(batch), batch_no)
+        merge_totals(features, county_day_totals(batch), batch_no, threshold)
 
     return handle_new_rows(silver, warehouse, FEATURE_TABLE, merge)
 
 
-def _revisions(totals: DataFrame, batch_no: int, threshold: int) -> DataFrame:
-    """The revisions that one batch makes, from all deliveries' totals for its county-days."""
-    deliveries = Window.partitionBy(*COUNTY_DAY_KEY).orderBy(BATCH, "received_at")
-    so_far = deliveries.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = (*COUNTY_DAY_KEY, BATCH, "received_at")
-    revision = F.row_number().over(deliveries)
-    same_label = F.col("major_outage").eqNullSafe(F.lag("major_outage").over(deliveries))
+def _running_features(steps: DataFrame, threshold: int) -> DataFrame:
+    """Each county-day after each of its ``steps``: its stored row, then each new delivery."""
+    in_order = Window.partitionBy(*COUNTY_DAY_KEY).orderBy("is_new", "received_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step = (*COUNTY_DAY_KEY, "received_at", "is_new")
+    revision = F.sum("revision").over(so_far).cast("int").alias("revision")
+    same_label = F.col("major_outage").eqNullSafe(F.lag("major_outage").over(in_order))
     return (
-        totals.select(*carried, *added_totals(lambda aggregate: aggregate.over(so_far)))
-        .select(*carried, *feature_columns(threshold))
-        .withColumns({"revision": revision, "label_changed": (revision > 1) & ~same_label})
-        .where(F.col(BATCH) == batch_no)
-        .select(
-            *COUNTY_DAY_KEY,
-            "revision",
-            "received_at",
-            *OUTAGE_MEASURES,
-            "major_outage",
-            "label_changed",
+        steps.select(*step, revision, *added_totals(lambda aggregate: aggregate.over(so_far)))
+        .select(*step, "revision", *feature_columns(threshold), *MEAN_TOTALS)
+        .withColumns(
+            {
+                "label_changed": (F.col("revision") > 1) & ~same_label,
+                "is_current": F.lead("revision").over(in_order).isNull(),
+            }
         )
     )
 
 
 def revise_features(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Like ``update_features``, and log each county-day's state after each delivery to it.
+    """Keep a feature table current, and log each county-day as each delivery leaves it.
 
     A micro-batch may hold several deliveries, as it does after a pause. Each still gets its own
     revision, while the table is rewritten only once. Returns the log.
     """
-    features, log = feature_table(warehouse), warehouse.table(REVISION_TABLE)
+    features, log = warehouse.table(REVISED_TABLE), warehouse.table(REVISION_LOG)
     threshold = warehouse.settings.major_outage_threshold
+    logged = ("revision", "received_at", *OUTAGE_MEASURES, "major_outage", "label_changed")
+    _follow_threshold(features, threshold)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        touched = features.merge(county_day_totals(batch, "received_at"), batch_no)
-        log.append_batch(_revisions(touched, batch_no, threshold), batch_no)
+        if features.has_batch(batch_no):
+            return
+        deliveries = county_day_totals(batch, "received_at").withColumn("revision", F.lit(1))
+        steps = with_stored_rows(features, deliveries, "event_date")
+        running = materialize(_running_features(steps, threshold))
+        # The log goes first: it can only be derived while the table is still as it was.
+        log.append_batch(running.where("is_new").select(*COUNTY_DAY_KEY, *logged), batch_no)
+        current = running.where("is_current").drop("is_new", "is_current", "label_changed")
+        features.replace_months(
+            current, "event_date", batch_no=batch_no, properties={"threshold": threshold}
+        )
 
-    return handle_new_rows(silver, warehouse, REVISION_TABLE, merge)
+    handle_new_rows(silver, warehouse, REVISED_TABLE, merge)
+    return log.read()

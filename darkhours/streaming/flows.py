@@ -4,15 +4,30 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from darkhours.sources.files import Files
 from darkhours.sources.warehouse import Warehouse
 
 
+def checkpoint_for(warehouse: Warehouse, name: str) -> str:
+    """The checkpoint folder of the stream that feeds the table ``name``.
+
+    A stream without its checkpoint numbers its batches from 0 again, and the table would take
+    them for repeats and silently skip them. That is refused here.
+    """
+    files, folder = Files(warehouse.spark), warehouse.progress(name)
+    if not files.exists(folder):
+        if warehouse.table(name).exists():
+            raise RuntimeError(f"the table {name} exists, but its progress in {folder} is missing")
+        files.make_folder(folder)
+    return folder
+
+
 def append_new_rows(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Append the stream's unseen rows to the table ``name``, exactly once; returns the table."""
-    table = warehouse.table(name)
+    table, checkpoint = warehouse.table(name), checkpoint_for(warehouse, name)
     table.declare(rows.schema)
     writer = rows.writeStream.format("parquet").trigger(availableNow=True)
-    writer.start(table.path, checkpointLocation=warehouse.progress(name)).awaitTermination()
+    writer.start(table.path, checkpointLocation=checkpoint).awaitTermination()
     return table.read()
 
 
@@ -28,10 +43,10 @@ def handle_new_rows(
     A batch that was interrupted is passed again, under the same number, after a restart, so
     ``handle`` must give the same result when it is repeated. Returns the table.
     """
+    table, checkpoint = warehouse.table(name), checkpoint_for(warehouse, name)
     writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(availableNow=True)
-    writer.start(checkpointLocation=warehouse.progress(name)).awaitTermination()
-    table = warehouse.table(name)
+    writer.start(checkpointLocation=checkpoint).awaitTermination()
     if not table.exists():
         # Nothing has arrived yet. An empty batch gives later steps an empty table to read.
-        handle(warehouse.spark.createDataFrame([], rows.schema), -1)
+        handle(warehouse.spark.createDataFrame([], rows.schema).limit(0), -1)
     return table.read()

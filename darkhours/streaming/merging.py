@@ -1,43 +1,44 @@
-"""Upserts into plain Parquet tables."""
+"""Upserts into tables that are stored month by month.
+
+A batch of changes is combined with the stored rows of the months that it touches, and those
+months are replaced. Other months aren't opened. The batch's number is stored in the same step
+as its rows, so a batch is merged exactly once however often it is offered.
+"""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.sources.warehouse import Warehouse
-
-
-@dataclass(frozen=True)
-class MergedTable:
-    """A table with one current row per key, into which batches of changes are merged.
-
-    Each batch is stored under its number. The months that it touches are then derived anew from
-    the stored batches and swapped in; other months aren't opened. The table is never the source
-    of its own next state, so a merge that is interrupted or repeated ends with the same rows.
-
-    Attributes:
-        name: The table's name in the ``warehouse``.
-        dated_by: The date or timestamp column of the key.
-        combine: Turns any number of changes per key into the key's current row. Its input has
-            the batch numbers in the column ``tables.BATCH``.
-    """
-
-    warehouse: Warehouse
-    name: str
-    dated_by: str
-    combine: Callable[[DataFrame], DataFrame]
-
-    def merge(self, changes: DataFrame, batch_no: int) -> DataFrame:
-        """Merge one batch, and return all batches' changes in the months that it touched."""
-        month = F.trunc(self.dated_by, "month")
-        log = self.warehouse.changes(self.name)
-        stored = log.append_batch(changes.withColumn("month", month), batch_no)
-        months = stored.agg(F.collect_set("month")).first()[0]
-        touched = log.scan().where(F.col("month").isin(months)).drop("month")
-        self.warehouse.table(self.name).replace_months(self.combine(touched), month)
-        return touched
-
-    def read(self) -> DataFrame:
-        return self.warehouse.table(self.name).read()
+from darkhours.session import materialize
+from darkhours.sources.tables import Table, month_of
+
+
+def touched_months(table: Table, changes: DataFrame, dated_by: str) -> DataFrame:
+    """The stored rows of the months that ``changes`` fall in, whose number the calendar bounds."""
+    return table.scan(changes.agg(F.collect_set(month_of(dated_by))).first()[0])
+
+
+def with_stored_rows(table: Table, changes: DataFrame, dated_by: str) -> DataFrame:
+    """``changes`` and the same columns of their ``touched_months``, told apart by ``is_new``."""
+    if not table.exists():
+        return changes.withColumn("is_new", F.lit(True))
+    changes = materialize(changes)
+    stored = touched_months(table, changes, dated_by).select(changes.columns)
+    return changes.withColumn("is_new", F.lit(True)).unionByName(
+        stored.withColumn("is_new", F.lit(False))
+    )
+
+
+def upsert(
+    table: Table,
+    changes: DataFrame,
+    dated_by: str,
+    combine: Callable[[DataFrame], DataFrame],
+    batch_no: int,
+    **properties,
+) -> None:
+    """Merge a batch. ``combine`` turns a key's stored row and its changes into its new row."""
+    if not table.has_batch(batch_no):
+        merged = combine(with_stored_rows(table, changes, dated_by))
+        table.replace_months(merged, dated_by, batch_no=batch_no, properties=properties)

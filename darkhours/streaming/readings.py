@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from darkhours.operators.county_days import with_county_code
 from darkhours.operators.sketches import live_state_totals
-from darkhours.sources.tables import BATCH
+from darkhours.session import materialize
 from darkhours.sources.warehouse import Warehouse
 from darkhours.streaming.flows import handle_new_rows
-from darkhours.streaming.merging import MergedTable
+from darkhours.streaming.merging import upsert
 
 _ALERT_KEY = ["fips_code", "event_date"]
 
@@ -37,7 +37,10 @@ def raise_alerts(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     def alert(batch: DataFrame, batch_no: int) -> None:
         due = first_major_readings(batch, warehouse.settings.major_outage_threshold)
         if alerts.exists():
-            due = due.join(alerts.scan().where(F.col(BATCH) < batch_no), _ALERT_KEY, "left_anti")
+            due = materialize(due)
+            oldest = due.agg(F.min("event_date")).first()[0]
+            raised = alerts.read().where(F.col("event_date") >= F.lit(oldest))
+            due = due.join(raised, _ALERT_KEY, "left_anti")
         alerts.append_batch(due, batch_no)
 
     return handle_new_rows(silver, warehouse, name, alert)
@@ -60,12 +63,13 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 def update_latest_readings(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the stream's unseen rows into the table of current readings, and return that."""
-    current = MergedTable(warehouse, "silver_latest_readings", "event_timestamp", latest_readings)
+    name = "silver_latest_readings"
+    current = warehouse.table(name)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        current.merge(latest_readings(batch), batch_no)
+        upsert(current, latest_readings(batch), "event_timestamp", latest_readings, batch_no)
 
-    return handle_new_rows(silver, warehouse, current.name, merge)
+    return handle_new_rows(silver, warehouse, name, merge)
 
 
 def update_live_state_summary(silver: DataFrame, warehouse: Warehouse) -> DataFrame:

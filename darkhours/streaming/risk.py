@@ -3,33 +3,30 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.columns import COUNTY_DAY_KEY, FEATURES, ROLLING_SPANS
+from darkhours.columns import COUNTY_DAY_KEY, FEATURES
 from darkhours.functions.numbers import differs
 from darkhours.models.scoring import Scorer
 from darkhours.operators.county_days import county_day_totals
-from darkhours.operators.history import county_timeline, scoring_frame
-from darkhours.sources.tables import BATCH
+from darkhours.operators.history import scoring_frame
+from darkhours.operators.timeline import LOOK_BACK, county_timeline
+from darkhours.session import materialize
 from darkhours.sources.warehouse import Warehouse
-from darkhours.streaming.county_days import feature_table
-from darkhours.streaming.merging import MergedTable
+from darkhours.streaming.county_days import merge_totals
+from darkhours.streaming.flows import handle_new_rows
+from darkhours.streaming.merging import touched_months
 
+LIVE_FEATURE_TABLE = "gold_live_county_days"
 LIVE_RISK_TABLE = "gold_live_risk_scores"
 
 _KEY = list(COUNTY_DAY_KEY)
 
 
-def _newest_versions(versions: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy(*_KEY).orderBy(F.desc("merged_in"))
-    numbered = versions.withColumn("age", F.row_number().over(newest_first))
-    return numbered.where(F.col("age") == 1).drop("age", BATCH)
-
-
 def _within_reach(county_days: DataFrame, touched: DataFrame) -> DataFrame:
     """The scoring frame of the ``touched`` keys and of the rows that have one in their history."""
-    looking_back = county_timeline().rowsBetween(-max(ROLLING_SPANS), 0)
+    looking_back = county_timeline().rowsBetween(-LOOK_BACK, 0)
     touched_codes = touched.select("fips_code").distinct()
     marked = county_days.join(touched_codes, "fips_code", "left_semi").join(
         touched.select(*_KEY, F.lit(True).alias("touched")), _KEY, "left"
@@ -38,52 +35,77 @@ def _within_reach(county_days: DataFrame, touched: DataFrame) -> DataFrame:
     return frame.where("affected").drop("affected")
 
 
-def _changed(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``rows`` that are new or whose features differ from the ``stored`` ones."""
-    types = dict(rows.dtypes)
+def _updated(stored: DataFrame, rescored: DataFrame) -> DataFrame:
+    """The ``stored`` rows, with the ``rescored`` ones that are new or whose features differ."""
+    types, payload = dict(rescored.dtypes), F.struct(*rescored.drop(*_KEY).columns)
+    old, new = F.col("old"), F.col("new")
 
     def has_changed(name: str) -> Column:
-        now, before = F.col(name), F.col(f"stored.{name}")
-        return differs(now, before) if types[name] == "double" else ~now.eqNullSafe(before)
-
-    change_type = F.when(F.col("stored").isNull(), "inserted").when(
-        reduce(or_, map(has_changed, FEATURES)), "updated"
+        if types[name] == "double":
+            return differs(new[name], old[name])
+        return ~new[name].eqNullSafe(old[name])
+
+    changed = new.isNotNull() & reduce(or_, map(has_changed, FEATURES))
+    current = (
+        F.when(old.isNull(), new)
+        .when(changed, new.withField("change_type", F.lit("updated")))
+        .otherwise(old)
     )
     return (
-        rows.join(stored.select(*_KEY, F.struct(*FEATURES).alias("stored")), _KEY, "left")
-        .select(*rows.columns, change_type.alias("change_type"))
-        .dropna(subset="change_type")
+        stored.select(*_KEY, payload.alias("old"))
+        .join(rescored.select(*_KEY, payload.alias("new")), _KEY, "full")
+        .select(*_KEY, F.inline(F.array(current)))
     )
 
 
 class LiveRiskTable:
-    """The feature table and a risk table that follows it, delivery by delivery.
+    """A feature table and a risk table that follows it, delivery by delivery.
 
     Each risk row tells the batch that it was last ``merged_in``, and that batch's ``change_type``
-    for it: ``inserted`` or ``updated``.
+    for it: ``inserted`` or ``updated``. Rows that a batch doesn't reach aren't scored again, so
+    the model and both thresholds must stay what they were when the table was first written.
     """
 
     def __init__(self, warehouse: Warehouse, scorer: Scorer):
+        self._warehouse = warehouse
         self._scorer = scorer
-        self._features = feature_table(warehouse)
-        self._scores = MergedTable(warehouse, LIVE_RISK_TABLE, "event_date", _newest_versions)
-        self._versions = warehouse.changes(LIVE_RISK_TABLE)
+        self._threshold = warehouse.settings.major_outage_threshold
+        self._features = warehouse.table(LIVE_FEATURE_TABLE)
+        self._scores = warehouse.table(LIVE_RISK_TABLE)
+        self._properties = {
+            "model_uri": scorer.address,
+            "high_risk_threshold": scorer.threshold,
+            "major_outage_threshold": self._threshold,
+        }
+        if self._scores.exists() and (stored := self._scores.card().properties) != self._properties:
+            raise ValueError(f"{LIVE_RISK_TABLE} was scored with {stored}, not {self._properties}")
 
     def merge(self, silver: DataFrame, batch_no: int) -> None:
-        """Merge silver rows into both tables; this fits ``foreachBatch``.
-
-        New batches must have rising numbers. Merging a batch again under its number changes
-        nothing, since it is compared with what was stored before that number.
-        """
-        totals = self._features.merge(county_day_totals(silver), batch_no)
-        if self._versions.exists():
-            affected = _within_reach(self._features.read(), totals.where(F.col(BATCH) == batch_no))
-            stored = _newest_versions(self._versions.scan().where(F.col(BATCH) < batch_no))
-            changes = _changed(affected, stored)
+        """Merge silver rows into both tables. A batch number that was merged before is skipped."""
+        if self._scores.has_batch(batch_no):
+            return
+        totals = county_day_totals(silver)
+        if self._scores.exists():
+            totals = materialize(totals)
+            merge_totals(self._features, totals, batch_no, self._threshold)
+            affected = _within_reach(self._features.read(), totals)
+            rescored = materialize(self._scored(affected, batch_no))
+            rows = _updated(touched_months(self._scores, rescored, "event_date"), rescored)
         else:
-            changes = scoring_frame(self._features.read(), F.lit("inserted").alias("change_type"))
-        changes = changes.withColumn("merged_in", F.lit(batch_no).cast("bigint"))
-        self._scores.merge(self._scorer.risk_table(changes), batch_no)
+            merge_totals(self._features, totals, batch_no, self._threshold)
+            rows = self._scored(scoring_frame(self._features.read()), batch_no)
+        self._scores.replace_months(
+            rows, "event_date", batch_no=batch_no, properties=self._properties
+        )
+
+    def follow(self, silver: DataFrame) -> DataFrame:
+        """Merge the unseen rows of a stream, and return the risk table."""
+        return handle_new_rows(silver, self._warehouse, LIVE_RISK_TABLE, self.merge)
 
     def read(self) -> DataFrame:
         return self._scores.read()
+
+    def _scored(self, frame: DataFrame, batch_no: int) -> DataFrame:
+        return self._scorer.risk_table(frame).withColumns(
+            {"change_type": F.lit("inserted"), "merged_in": F.lit(batch_no).cast("bigint")}
+        )
