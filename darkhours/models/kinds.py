@@ -51,6 +51,10 @@ def feature_vector(values: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*(F.coalesce(value, F.lit(0.0)) for value in values)))
 
 
+def _sql_number(value: float) -> str:
+    return f"double('{float(value)!r}')"
+
+
 @dataclass(frozen=True)
 class Term:
     """A feature's scaling, and its weight once it is scaled."""
@@ -60,6 +64,15 @@ class Term:
     spread: float
     weight: float
 
+    def __post_init__(self) -> None:
+        if not self.feature.isidentifier():
+            raise UnusableModel(NO_PROBABILITIES, f"{self.feature!r} is not the name of a feature")
+
+    def contribution(self) -> str:
+        """What the feature adds to the log-odds, in SQL. A spread of 0 counts as 1."""
+        weight, center, spread = map(_sql_number, (self.weight, self.center, self.spread or 1))
+        return f"{weight} * ({self.feature} - {center}) / {spread}"
+
 
 @dataclass(frozen=True)
 class LogisticModel(RiskModel):
@@ -69,10 +82,8 @@ class LogisticModel(RiskModel):
     terms: tuple[Term, ...]
 
     def probability(self) -> Column:
-        log_odds = F.lit(self.intercept)
-        for term in self.terms:
-            log_odds += term.weight * (F.col(term.feature) - term.center) / (term.spread or 1.0)
-        return 1 / (1 + F.exp(-log_odds))
+        summands = (_sql_number(self.intercept), *(term.contribution() for term in self.terms))
+        return F.expr(f"1 / (1 + exp(-({' + '.join(summands)})))")
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         return rows.withColumn(output, self.probability())

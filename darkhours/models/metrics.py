@@ -18,11 +18,12 @@ THRESHOLDS = (0.05, 0.10, 0.20, 0.30, 0.40, 0.50, 0.60, 0.70, 0.80, 0.90, 0.95)
 # What reports call the labels 0 and 1.
 CLASS_NAMES = ("No Major Outage", "Major Outage")
 CALIBRATION_BANDS = 10
+EVEN_ODDS = 0.5
 
 
 def hard_prediction() -> Column:
     """The likelier label. It doesn't depend on any alert threshold."""
-    return (F.col("probability") > 0.5).cast("int")
+    return (F.col("probability") > EVEN_ODDS).cast("int")
 
 
 def _hit_rates(hits: Column, flagged: Column, relevant: Column) -> dict[str, Column]:
@@ -39,26 +40,44 @@ def _tallied(scores: DataFrame) -> DataFrame:
     return scores.withColumns({"ones": label, "zeros": 1 - label})
 
 
-def _alerts(flagged: Column) -> dict[str, Column]:
-    """Aggregates over tallied rows: what comes of alerting on those that are ``flagged``."""
-    hits, false_alarms = (
-        F.sum(F.when(flagged, F.col(name)).otherwise(0)) for name in ("ones", "zeros")
-    )
+def _flagged(tally: str, condition: str) -> Column:
+    """Aggregate: the ``ones`` or ``zeros`` whose probability meets a condition in SQL."""
+    return F.expr(f"sum(if(probability {condition}, {tally}, 0))")
+
+
+def _outcome(hits: Column, false_alarms: Column, positives: Column) -> dict[str, Column]:
+    flagged = hits + false_alarms
     return {
-        **_hit_rates(hits, hits + false_alarms, F.sum("ones")),
-        "flagged_count": hits + false_alarms,
+        **_hit_rates(hits, flagged, positives),
+        "flagged_count": flagged,
         "true_positives": hits,
         "false_positives": false_alarms,
     }
 
 
-def _sweep(thresholds: Sequence[float]) -> Column:
-    """Aggregate over tallied rows: an array with the ``_alerts`` at each threshold."""
-    return F.array(
-        *(
-            F.struct(*named({"threshold": limit} | _alerts(F.col("probability") >= limit)))
-            for limit in thresholds
-        )
+def _alerts(condition: str) -> dict[str, Column]:
+    """Aggregates over tallied rows: what comes of alerting where the condition is met."""
+    return _outcome(_flagged("ones", condition), _flagged("zeros", condition), F.sum("ones"))
+
+
+def _with_sweep(
+    tallied: DataFrame, keys: Sequence[str], thresholds: Sequence[float], *more: Column
+) -> DataFrame:
+    """Per group: ``more`` aggregates, and an array ``sweep`` of the outcome at each threshold."""
+    counts = {
+        f"{tally}_from": F.array(*(_flagged(tally, f">= {limit}D") for limit in thresholds))
+        for tally in ("ones", "zeros")
+    }
+
+    def step(limit: Column, index: Column) -> Column:
+        hits, false_alarms = (F.col(name)[index] for name in counts)
+        outcome = _outcome(hits, false_alarms, F.col("all_ones"))
+        return F.struct(limit.alias("threshold"), *named(outcome))
+
+    return (
+        tallied.groupBy(*keys)
+        .agg(*named(counts), F.sum("ones").alias("all_ones"), *more)
+        .withColumn("sweep", F.transform(F.lit(list(map(float, thresholds))), step))
     )
 
 
@@ -74,16 +93,22 @@ def threshold_table(
     scores: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = THRESHOLDS
 ) -> DataFrame:
     """Precision, recall, F1 and alert counts at each threshold, all from one pass."""
-    swept = _tallied(scores).groupBy(*keys).agg(_sweep(thresholds).alias("sweep"))
+    swept = _with_sweep(_tallied(scores), keys, thresholds)
     return swept.select(*keys, F.inline("sweep"))
 
 
 def best_thresholds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of ``threshold_table`` with the best F1, then precision, recall, lowest threshold."""
-    swept = _tallied(scores).groupBy(*keys).agg(_sweep(THRESHOLDS).alias("sweep"))
+    swept = _with_sweep(_tallied(scores), keys, THRESHOLDS)
     return swept.select(*keys, F.inline(F.array(_best_step("sweep"))))
 
 
+def alert_outcomes(scores: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """The numbers of rows and of positives, and what comes of alerting from one threshold."""
+    sizes = {"row_count": F.count("*"), "positives": F.sum("ones")}
+    return _tallied(scores).groupBy(*keys).agg(*named(sizes | _alerts(f">= {threshold}D")))
+
+
 def _score_levels(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per distinct probability: its rows of each label, and those of all higher probabilities."""
     levels = (
@@ -122,17 +147,15 @@ def ranking_quality(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def alert_quality(scores: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     """``ranking_quality``, plus what comes of alerting from one given threshold."""
-    measures = _ranking() | _alerts(F.col("probability") >= threshold)
+    measures = _ranking() | _alerts(f">= {threshold}D")
     return _score_levels(scores, keys).groupBy(*keys).agg(*named(measures))
 
 
 def scorecard(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All that models are compared by: ranking, hard predictions and the best alert threshold."""
-    measures = _ranking() | _alerts(hard_prediction() == 1) | {"sweep": _sweep(THRESHOLDS)}
+    measures = _ranking() | _alerts(f"> {EVEN_ODDS}D")
     return (
-        _score_levels(scores, keys)
-        .groupBy(*keys)
-        .agg(*named(measures))
+        _with_sweep(_score_levels(scores, keys), keys, THRESHOLDS, *named(measures))
         .withColumn("best", _best_step("sweep"))
         .select(
             *keys,

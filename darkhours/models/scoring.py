@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, COUNTY_KEY, LABEL, RISK_COLUMNS
 from darkhours.functions.numbers import reaches
-from darkhours.functions.shaping import one_row_each
+from darkhours.functions.shaping import evaluated_once, one_row_each
 from darkhours.models.kinds import RiskModel, UnusableModel
 from darkhours.models.registry import ModelRegistry
 from darkhours.operators.history import is_complete
@@ -49,8 +49,10 @@ class Scorer:
             complaint = F.lit(f"{self.address} gave a value outside [0, 1]:")
             failure = F.raise_error(F.concat_ws(" ", complaint, value))
             checked = F.when(value.between(0, 1), value).otherwise(failure)
-            scored = self.model.score(frame, "model_output").select(
-                *frame.columns, F.when(is_complete(), checked).alias("risk_probability")
+            scored = (
+                self.model.score(frame, "model_output")
+                .withColumn("model_output", evaluated_once(value))
+                .select(*frame.columns, F.when(is_complete(), checked).alias("risk_probability"))
             )
         return scored.withColumns(
             {

@@ -161,7 +161,7 @@ def rank_registered(county_days: DataFrame, registry: ModelRegistry, log: RunLog
     entries = registry.entries()
     loaded, _ = load_usable(registry, entries)
     models = passing_trial(scoring_frame(county_days), loaded)
-    holdout = time_split(labelled_frame(county_days)).test
+    holdout = time_split(materialize(labelled_frame(county_days))).test
     cards = metrics.scorecard(labelled_scores(holdout, models, "model_uri"), ["model_uri"])
 
     described = ("model_uri", "model_name", "feature_set")

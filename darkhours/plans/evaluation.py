@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from darkhours.columns import COUNTY_DAY_KEY, FEATURES, LABEL
 from darkhours.models import metrics
 from darkhours.models.fitting import LOGISTIC
+from darkhours.models.monitoring import compare_with_baselines
 from darkhours.models.scoring import labelled_scores
 from darkhours.models.selection import rank_registered
 from darkhours.models.splits import time_split
@@ -17,15 +18,18 @@ from darkhours.session import materialize
 _PER_MODEL = ["model_uri"]
 
 
+def _holdout(job: Job, keep: Sequence[str]) -> DataFrame:
+    needed = dict.fromkeys(("event_date", *keep, *FEATURES, LABEL))
+    return time_split(materialize(job.training_rows().select(*needed))).test
+
+
 def _logistic_scores(job: Job, keep: Sequence[str] = ()) -> DataFrame:
     models = {
         entry.model_uri: job.registry.logistic_model(entry)
         for entry in job.registry.entries()
         if entry.model_name == LOGISTIC.name
     }
-    needed = dict.fromkeys(("event_date", *keep, *FEATURES, LABEL))
-    holdout = time_split(materialize(job.training_rows().select(*needed))).test
-    return labelled_scores(holdout, models, "model_uri", keep)
+    return labelled_scores(_holdout(job, keep), models, "model_uri", keep)
 
 
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +89,14 @@ def holdout_metrics_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the model in use against forecasts that need no model, such as "the same as today"."""
+    job = Job(spark, data_dir)
+    address = job.settings.model_uri
+    holdout = _holdout(job, ["major_outage"])
+    return compare_with_baselines(holdout, job.registry.load(address), address)
+
+
 def registered_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all usable registered models for promotion, and add their metrics to the run log."""
     job = Job(spark, data_dir)

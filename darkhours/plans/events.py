@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from darkhours.operators import clusters, disturbances, episodes, sketches
+from darkhours.operators import clusters, disturbances, episodes, reliability, sketches
 from darkhours.plans.job import Job
 
 
@@ -11,6 +11,18 @@ def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.episodes(Job(spark, data_dir).silver())
 
 
+def restoration_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long it took after each major outage's peak to restore half, 90% and all."""
+    job = Job(spark, data_dir)
+    return reliability.restoration_profile(job.silver(), job.settings.major_outage_threshold)
+
+
+def major_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the days that were exceptional by a county's own earlier years, as utilities do."""
+    job = Job(spark, data_dir)
+    return reliability.exceptional_days(job.silver(), job.feed("counties"))
+
+
 def county_customer_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up each county's yearly hours without power, also per customer so that sizes compare."""
     job = Job(spark, data_dir)

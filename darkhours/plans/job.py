@@ -80,8 +80,9 @@ class Job:
     def training_rows(self) -> DataFrame:
         return labelled_frame(self.county_days())
 
+    @cached_property
     def scorer(self) -> Scorer:
         return Scorer.from_settings(self.settings, self.registry)
 
     def risk_scores(self) -> DataFrame:
-        return self.scorer().risk_table(scoring_frame(self.county_days()))
+        return self.scorer.risk_table(scoring_frame(self.county_days()))

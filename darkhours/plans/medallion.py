@@ -66,8 +66,7 @@ def refresh_county_rankings(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("gold_county_rankings").replace(summaries.county_rankings(risk_scores))
 
 
-STEPS = (
-    ingest_bronze,
+STEPS_AFTER_INGESTION = (
     clean_silver,
     merge_features,
     publish_risk_scores,
@@ -76,9 +75,10 @@ STEPS = (
 )
 
 
-def refresh(warehouse: Warehouse) -> None:
-    """Bring all six tables up to date with the landing folder."""
-    for step in STEPS:
+def refresh(warehouse: Warehouse, **source_options) -> None:
+    """Bring all six tables up to date; see ``stream_landed_rows`` for the ``source_options``."""
+    ingest_bronze(warehouse, **source_options)
+    for step in STEPS_AFTER_INGESTION:
         step(warehouse)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, RISK_COLUMNS
 from darkhours.models.kinds import PythonModel
+from darkhours.models.monitoring import flag_reasons, monthly_hit_rates
 from darkhours.models.portable import RuleOfThumb
 from darkhours.models.scoring import Scorer, load_usable, score_changes, trial_report
 from darkhours.operators.history import scoring_frame
@@ -49,6 +50,18 @@ def custom_model_scoring(spark: SparkSession, data_dir: str, model: Any = None)
     return scores.select(*COUNTY_DAY_KEY, *RISK_COLUMNS)
 
 
+def risk_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the three features that did most to get each high-risk county-day flagged."""
+    job = Job(spark, data_dir)
+    return flag_reasons(job.risk_scores(), job.scorer.model)
+
+
+def monthly_flag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each month's high-risk flags against what followed, to notice a model going stale."""
+    job = Job(spark, data_dir)
+    return monthly_hit_rates(job.county_days(), job.scorer)
+
+
 def scoring_model_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try every registered model on the real features, and tell which ones can't be used."""
     job = Job(spark, data_dir)
@@ -73,7 +86,7 @@ def incremental_risk_score_upsert(spark: SparkSession, data_dir: str) -> DataFra
     job = Job(spark, data_dir)
     last = job.feed("outage_readings").agg(F.unix_micros(F.max("received_at"))).first()[0]
     last_received = F.timestamp_micros(F.lit(last).cast("bigint"))
-    table = LiveRiskTable(job.empty_warehouse(), job.scorer())
+    table = LiveRiskTable(job.empty_warehouse(), job.scorer)
     table.merge(job.silver().where(F.col("received_at") < last_received), batch_no=0)
     table.merge(job.silver().where(F.col("received_at") == last_received), batch_no=1)
     change_type = F.when(F.col("merged_in") == 1, F.col("change_type")).otherwise("unchanged")

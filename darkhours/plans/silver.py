@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from darkhours.operators import quality
 from darkhours.operators.cleaning import clean_outages, export_records, rejected_rows
+from darkhours.operators.county_days import daily_peaks
 from darkhours.plans.job import Job
 from darkhours.session import concurrently
 from darkhours.streaming.flows import append_new_rows
@@ -73,6 +74,12 @@ def county_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.spelling_conflicts(Job(spark, data_dir).county_days())
 
 
+def county_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the codes that the county register lacks, or whose counts exceed its customers."""
+    job = Job(spark, data_dir)
+    return quality.register_mismatches(daily_peaks(job.silver()), job.feed("counties"))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each delivery's readings are, as a guide to how long to keep days open."""
     return quality.delivery_lateness(Job(spark, data_dir).silver())

@@ -12,5 +12,7 @@ SELECT model_uri,
             WHEN class_count < 2 THEN 'not_binary'
             WHEN rows_out_of_range > 0 THEN 'out_of_range'
             ELSE 'ok' END AS status,
-       rows_scored, rows_out_of_range, min_probability, max_probability
+       CASE WHEN status = 'ok' THEN coalesce(rows_scored, 0) ELSE rows_scored END AS rows_scored,
+       CASE WHEN status = 'ok' THEN 0 ELSE rows_out_of_range END AS rows_out_of_range,
+       min_probability, max_probability
 FROM risk_models LEFT JOIN trials USING (model_uri)

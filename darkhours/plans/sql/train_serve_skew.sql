@@ -1,4 +1,4 @@
--- uses: training_frame, feature_values
+-- uses: training_frame, feature_values, feature_names
 WITH pairs AS (
     SELECT feature, abs(t.amount - s.amount) AS gap,
            gap > 1e-9 * greatest(abs(t.amount), abs(s.amount)) AS differs
@@ -7,7 +7,7 @@ WITH pairs AS (
     JOIN feature_values s USING (event_date, fips_code, state, county, feature)
     WHERE t.purpose = 'training' AND s.purpose = 'scoring'
 )
-SELECT feature, count(*) AS rows_compared, count(*) FILTER (differs) AS rows_differing,
+SELECT feature, count(gap) AS rows_compared, count(*) FILTER (differs) AS rows_differing,
        coalesce(max(gap) FILTER (differs), 0) AS max_difference
-FROM pairs
+FROM feature_names LEFT JOIN pairs USING (feature)
 GROUP BY feature

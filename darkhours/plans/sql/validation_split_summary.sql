@@ -17,7 +17,8 @@ SELECT side,
        CASE WHEN by_time THEN 'time_based_holdout' ELSE 'stratified_random_fallback' END
            AS validation_strategy,
        CASE WHEN by_time THEN first_test_day END AS split_date,
-       sum(members)::BIGINT AS row_count, sum(members * label)::BIGINT AS positives,
-       sum(members * (1 - label))::BIGINT AS negatives
-FROM sides
+       coalesce(sum(members), 0)::BIGINT AS row_count,
+       coalesce(sum(members * label), 0)::BIGINT AS positives,
+       coalesce(sum(members * (1 - label)), 0)::BIGINT AS negatives
+FROM unnest(['train', 'test']) AS listed(side) LEFT JOIN sides USING (side)
 GROUP BY ALL

@@ -9,7 +9,7 @@ from darkhours.streaming import closing, county_days, readings
 def stream_county_day_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert county-days and log every delivery's revision, including labels that it flips."""
     job = Job(spark, data_dir)
-    return county_days.revise_features(job.silver_stream(), job.warehouse("revisions"))
+    return county_days.revise_features(job.silver_stream(), job.warehouse("readings"))
 
 
 def stream_closed_county_days(spark: SparkSession, data_dir: str) -> DataFrame:
