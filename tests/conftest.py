@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from darkhours import Settings, build_session
+from darkhours.session import configured
 from darkhours.sources.warehouse import Warehouse
+from tests import awkward, builders
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +16,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -30,6 +32,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    """A folder with small input tables that are full of odd rows."""
+    folder = tmp_path_factory.mktemp("awkward")
+    builders.write_tables(folder, awkward.tables())
+    return folder
+
+
+@pytest.fixture(scope="session")
+def stormy_dir(tmp_path_factory) -> Path:
+    """A folder with small input tables from which a model can learn."""
+    folder = tmp_path_factory.mktemp("stormy")
+    builders.write_tables(folder, builders.stormy_tables())
+    return folder
+
+
 @pytest.fixture
 def open_warehouse(spark, tmp_path):
     """Opens the test's warehouse anew on each call, as a restarted job would."""
@@ -40,6 +58,5 @@ def open_warehouse(spark, tmp_path):
 @pytest.fixture
 def many_partitions(spark):
     """Keeps Spark from folding a small test's shuffle partitions into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
