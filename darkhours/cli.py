@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs = single_jobs()
     of[run].add_argument("job", choices=jobs, metavar="job")
     of[run].add_argument("data_dir", help="the folder of the input tables")
-    of[run].epilog = "jobs:\n" + "\n".join(f"  {name}\n      {_summary(jobs[name])}" for name in jobs)
+    of[run].epilog = "jobs:" + "".join(f"\n  {name}\n    {_summary(jobs[name])}" for name in jobs)
     for command in (sql, run):
         of[command].add_argument("--output", metavar="FOLDER", help="a new folder for the result")
         of[command].add_argument("--show", type=int, default=20, metavar="N", help="rows to print")

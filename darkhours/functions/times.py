@@ -8,6 +8,8 @@ US_DATETIME_FORMAT = "M/d/yyyy H:mm"
 US_DATE_FORMAT = "M/d/yyyy"
 PROCESSING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+_SECONDS_PER_DAY = 24 * 60 * 60
+
 
 def _starts_with_year(text: Column) -> Column:
     return F.substring(text, 5, 1) == "-"
@@ -28,6 +30,11 @@ def parse_event_time(text: Column) -> Column:
     )
 
 
+def utc_date(moment: Column | str) -> Column:
+    """The date of a timestamp in UTC, by arithmetic, which is faster than a zone conversion."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+
+
 def time_form(text: Column, parsed: Column) -> Column:
     """The name of the format of ``text``, given what ``parse_event_time`` made of it."""
     text = F.trim(text)

@@ -93,8 +93,11 @@ def _fit_trees(kind: type, train: DataFrame, features: Sequence[str], **settings
         min(cores, ceil(profile.size / _MIN_ROWS_PER_TASK)), ceil(profile.size / _MAX_ROWS_PER_TASK)
     )
     # Bootstrap draws follow the position of a row. Fixing it makes the seed decide the model,
-    # and gives a task that is run again after a failure the same sample.
-    placed = train.repartition(tasks, *COUNTY_DAY_KEY).sortWithinPartitions(*COUNTY_DAY_KEY)
+    # and gives a task that is run again after a failure the same sample. Rows with a similar peak
+    # take similar paths through the trees, so keeping them together spares cache misses.
+    placed = train.repartition(tasks, *COUNTY_DAY_KEY).sortWithinPartitions(
+        "max_customers_out", *COUNTY_DAY_KEY
+    )
     estimator = kind(weightCol="weight", cacheNodeIds=True, **settings)
     estimator.setProbabilityCol("class_probabilities")
     fitted = estimator.fit(materialize(_examples(placed, features, profile)))

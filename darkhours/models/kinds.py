@@ -1,6 +1,7 @@
 """The kinds of model that can score rows, and how fitted ones are saved and loaded."""
 
 import json
+import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -8,6 +9,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +20,11 @@ from darkhours.sources.files import Files
 
 NO_PROBABILITIES = "no_probabilities"
 NOT_BINARY = "not_binary"
+# The largest Python model, once pickled, that is broadcast to the executors.
+MAX_PICKLED_BYTES = 512 << 20
 
 _CARD = "model.json"
+_PICKLE = "model.pickle"
 _ENSEMBLES = {
     kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)
 }
@@ -45,6 +50,14 @@ class RiskModel(ABC):
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """``rows`` with the column ``output``, which means nothing where a feature is null."""
 
+    @abstractmethod
+    def save(self, spark: SparkSession, address: str) -> None:
+        """Store the model in the folder ``address``, for ``load_saved_model``."""
+
+
+def _write_card(spark: SparkSession, address: str, **card) -> None:
+    Files(spark).write(f"{address}/{_CARD}", json.dumps(card).encode())
+
 
 def feature_vector(values: Sequence[Column | str]) -> Column:
     """Numbers as a dense vector for Spark ML."""
@@ -89,8 +102,7 @@ class LogisticModel(RiskModel):
         return rows.withColumn(output, self.probability())
 
     def save(self, spark: SparkSession, address: str) -> None:
-        card = {"kind": "logistic", **asdict(self)}
-        Files(spark).write_text(f"{address}/{_CARD}", json.dumps(card))
+        _write_card(spark, address, kind="logistic", **asdict(self))
 
 
 @dataclass(frozen=True)
@@ -107,8 +119,17 @@ class TreeEnsemble(RiskModel):
 
     def save(self, spark: SparkSession, address: str) -> None:
         self.fitted.save(f"{address}/trees")
-        card = {"kind": type(self.fitted).__name__, "features": self.features}
-        Files(spark).write_text(f"{address}/{_CARD}", json.dumps(card))
+        _write_card(spark, address, kind=type(self.fitted).__name__, features=self.features)
+
+
+@dataclass(frozen=True)
+class _Pickled:
+    """Turns back into the pickled object when a Python worker first reads its broadcast."""
+
+    content: bytes
+
+    def __reduce__(self):
+        return pickle.loads, (self.content,)
 
 
 class PythonModel(RiskModel):
@@ -116,7 +137,9 @@ class PythonModel(RiskModel):
 
     The object gets a pandas frame of the 18 features without nulls, and returns one column of
     probabilities per entry of its ``classes_``, which are taken to be 0 and 1 if it lists none.
-    The positive class is 1, or the last one if none is 1.
+    The positive class is 1, or the last one if none is 1. Each Python worker loads it only once.
+
+    It is saved as a pickle, so load it only from a folder whose writers you trust.
     """
 
     def __init__(self, estimator: Any, always_in_range: bool = False):
@@ -125,11 +148,14 @@ class PythonModel(RiskModel):
         self.classes = list(getattr(estimator, "classes_", (0, 1)))
         if len(self.classes) < 2:
             raise UnusableModel(NOT_BINARY, f"the model knows only the classes {self.classes}")
-        self.estimator = estimator
+        self._pickled = cloudpickle.dumps(estimator)
+        if len(self._pickled) > MAX_PICKLED_BYTES:
+            raise ValueError(f"the model takes more than {MAX_PICKLED_BYTES} bytes")
         self.always_in_range = always_in_range
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        estimator, width = self.estimator, len(self.classes)
+        estimator = rows.sparkSession.sparkContext.broadcast(_Pickled(self._pickled))
+        width = len(self.classes)
         positive = self.classes.index(1) if 1 in self.classes else -1
 
         @F.pandas_udf("double")
@@ -137,7 +163,7 @@ class PythonModel(RiskModel):
             complete = batch.dropna()
             if complete.empty:
                 return pd.Series(np.nan, batch.index)
-            table = np.asarray(estimator.predict_proba(complete), dtype=float)
+            table = np.asarray(estimator.value.predict_proba(complete), dtype=float)
             if table.shape != (len(complete), width):
                 raise ValueError(f"expected {width} probabilities per row, got shape {table.shape}")
             return pd.Series(table[:, positive], complete.index).reindex(batch.index)
@@ -145,13 +171,19 @@ class PythonModel(RiskModel):
         inputs = F.struct(*(F.col(name).cast("double").alias(name) for name in FEATURES))
         return rows.withColumn(output, predict(inputs))
 
+    def save(self, spark: SparkSession, address: str) -> None:
+        Files(spark).write(f"{address}/{_PICKLE}", self._pickled)
+        _write_card(spark, address, kind="python")
+
 
 def load_saved_model(spark: SparkSession, address: str) -> RiskModel:
     """The model that was saved in the folder ``address``."""
-    text = Files(spark).read_text(f"{address}/{_CARD}")
+    text = Files(spark).read(f"{address}/{_CARD}")
     if text is None:
         raise LookupError(f"no model has been saved at {address}")
     card = json.loads(text)
     if card["kind"] == "logistic":
         return LogisticModel(card["intercept"], tuple(Term(**term) for term in card["terms"]))
+    if card["kind"] == "python":
+        return PythonModel(pickle.loads(Files(spark).read(f"{address}/{_PICKLE}")))
     return TreeEnsemble(_ENSEMBLES[card["kind"]].load(f"{address}/trees"), tuple(card["features"]))

@@ -11,7 +11,7 @@ from darkhours.functions.csv_text import csv_fields, csv_records, csv_value
 from darkhours.functions.names import standard_county, standard_state
 from darkhours.functions.numbers import parse_count, parse_degrees
 from darkhours.functions.shaping import evaluated_once, named
-from darkhours.functions.times import PROCESSING_TIME_FORMAT, parse_event_time
+from darkhours.functions.times import PROCESSING_TIME_FORMAT, parse_event_time, utc_date
 
 # The column names accepted for each field, in order of preference. Case matters.
 ACCEPTED_NAMES = {
@@ -90,7 +90,7 @@ def clean_outages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .where(~reduce(or_, faults().values()))
         .select(
             "event_timestamp",
-            F.to_date("event_timestamp").alias("event_date"),
+            utc_date("event_timestamp").alias("event_date"),
             "fips_code",
             standard_state(F.col("state")).alias("state"),
             standard_county(F.col("county")).alias("county"),
@@ -126,28 +126,27 @@ def export_records(exports: DataFrame) -> DataFrame:
     """The records of whole CSV files (``file_name``, ``csv_text``), each under its own header.
 
     A file's header is turned into one position per field before its records are spread into
-    rows, so any number of layouts is read in one pass and without a shuffle.
+    rows, so any number of layouts is read in one pass. The records are dealt out evenly before
+    they are split into fields, so a file that holds many of them doesn't hold up its task.
     """
 
     def position(names: Sequence[str]) -> Column:
-        found = (F.nullif(F.array_position("header", name), F.lit(0)) for name in names)
-        return F.coalesce(*found).cast("int")
+        first_present = F.get(F.array_intersect(F.lit(list(names)), "header"), 0)
+        return F.array_position("header", first_present).cast("int")
 
     text = F.ltrim("csv_text", F.lit("\N{BYTE ORDER MARK}"))
-    header = F.transform(csv_fields(F.get("records", 0)), csv_value)
-    positions = {field: position(names) for field, names in ACCEPTED_NAMES.items()}
+    wanted = F.transform("positions", lambda index: F.try_element_at("fields", index))
     return (
         exports.select(F.col("file_name").alias("source_file"), csv_records(text).alias("records"))
-        .withColumn("header", header)
-        .withColumn("positions", F.struct(*named(positions)))
+        .withColumn("header", F.transform(csv_fields(F.get("records", 0)), csv_value))
+        .withColumn("positions", F.array(*map(position, ACCEPTED_NAMES.values())))
         .select("source_file", "positions", F.posexplode_outer("records").alias("index", "record"))
         .where(F.col("index") > 0)
-        .withColumn("fields", csv_fields(F.col("record")))
+        .hint("rebalance", "source_file", "index")
+        .withColumn("fields", evaluated_once(csv_fields(F.col("record"))))
+        .withColumn("values", evaluated_once(F.transform(wanted, csv_value)))
         .select(
             "source_file",
-            *(
-                csv_value(F.try_element_at("fields", F.col(f"positions.{field}"))).alias(field)
-                for field in ACCEPTED_NAMES
-            ),
+            *(F.get("values", index).alias(field) for index, field in enumerate(ACCEPTED_NAMES)),
         )
     )

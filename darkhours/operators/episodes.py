@@ -4,13 +4,15 @@ Everything here starts by reducing a county's readings to one level per run, on
 repeats and counties with very many readings per run never reach a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from darkhours.functions.times import utc_date
 from darkhours.operators.county_days import with_county_code
 
 RUN_MINUTES = 15
 _RUN_HOURS = RUN_MINUTES / 60
+_RUN_MICROS = RUN_MINUTES * 60 * 1_000_000
 
 
 def _highest_then_earliest(level: str, moment: str) -> Column:
@@ -27,13 +29,17 @@ def outage_runs(silver: DataFrame) -> DataFrame:
     )
 
 
-def _join_touching(stretches: DataFrame, *within: Column) -> DataFrame:
-    """Merge a county's stretches of outage that overlap or follow each other without a break."""
-    micros = F.unix_micros("ended_at") - F.unix_micros("started_at")
-    length = F.make_interval(secs=micros.cast("decimal(19,0)") / 1_000_000)
+def _join_touching(stretches: DataFrame, *group: str) -> DataFrame:
+    """Merge a group's stretches of outage that overlap or follow each other without a break."""
+    in_order = Window.partitionBy(*group).orderBy("started_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    continues = F.col("started_at") <= F.lag("ended_at").over(in_order)
     return (
-        stretches.groupBy("fips_code", *within, F.session_window("started_at", length))
+        stretches.withColumn("fresh_start", F.when(continues, None).otherwise(F.col("started_at")))
+        .withColumn("started_at", F.max("fresh_start").over(so_far))
+        .groupBy(*group, "started_at")
         .agg(
+            F.max("ended_at").alias("ended_at"),
             F.sum("runs").alias("runs"),
             F.max("peak_customers_out").alias("peak_customers_out"),
             F.max_by("peak_at", _highest_then_earliest("peak_customers_out", "peak_at")).alias(
@@ -41,15 +47,6 @@ def _join_touching(stretches: DataFrame, *within: Column) -> DataFrame:
             ),
             F.sum("customer_hours").alias("customer_hours"),
         )
-        .select(
-            "fips_code",
-            F.col("session_window.start").alias("started_at"),
-            F.col("session_window.end").alias("ended_at"),
-            "runs",
-            "peak_customers_out",
-            "peak_at",
-            "customer_hours",
-        )
     )
 
 
@@ -62,14 +59,15 @@ def episodes(silver: DataFrame) -> DataFrame:
     moment = F.col("event_timestamp")
     runs = outage_runs(silver).select(
         "fips_code",
+        utc_date(moment).alias("day"),
         moment.alias("started_at"),
-        (moment + F.expr(f"INTERVAL {RUN_MINUTES} MINUTES")).alias("ended_at"),
+        F.timestamp_micros(F.unix_micros(moment) + _RUN_MICROS).alias("ended_at"),
         F.lit(1).alias("runs"),
         F.col("level").alias("peak_customers_out"),
         moment.alias("peak_at"),
         (F.col("level") * _RUN_HOURS).alias("customer_hours"),
     )
-    return _join_touching(_join_touching(runs, F.to_date("started_at")))
+    return _join_touching(_join_touching(runs, "fips_code", "day"), "fips_code")
 
 
 def yearly_customer_hours(silver: DataFrame, counties: DataFrame) -> DataFrame:
@@ -101,7 +99,7 @@ def daily_state_peaks(silver: DataFrame) -> DataFrame:
         .agg(F.max("customers_out").alias("level"))
         .groupBy("state", "event_timestamp")
         .agg(F.try_sum("level").alias("total"), F.count("*").alias("counties"))
-        .groupBy("state", F.to_date("event_timestamp").alias("event_date"))
+        .groupBy("state", utc_date("event_timestamp").alias("event_date"))
         .agg(F.max_by(moment, _highest_then_earliest("total", "event_timestamp")).alias("peak"))
         .select("state", "event_date", "peak.*")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from darkhours.functions.times import utc_date
 from darkhours.operators.episodes import RUN_MINUTES, episodes, outage_runs
 from darkhours.settings import MAJOR_OUTAGE_THRESHOLD
 
@@ -25,7 +26,7 @@ def restoration_profile(silver: DataFrame, threshold: int = MAJOR_OUTAGE_THRESHO
     recoveries = (
         episodes(silver)
         .where(F.col("peak_customers_out") >= threshold)
-        .withColumn("day", F.explode(F.sequence(F.to_date("peak_at"), F.to_date("ended_at"))))
+        .withColumn("day", F.explode(F.sequence(utc_date("peak_at"), utc_date("ended_at"))))
     )
 
     def minutes_until(percent: int) -> Column:
@@ -36,7 +37,7 @@ def restoration_profile(silver: DataFrame, threshold: int = MAJOR_OUTAGE_THRESHO
 
     return (
         outage_runs(silver)
-        .withColumn("day", F.to_date(moment))
+        .withColumn("day", utc_date(moment))
         .join(recoveries, ["fips_code", "day"])
         .where((moment >= F.col("peak_at")) & (moment < F.col("ended_at")))
         .groupBy(*described)
@@ -61,7 +62,7 @@ def exceptional_days(silver: DataFrame, counties: DataFrame) -> DataFrame:
     alpha, beta = (measure(F.ln(minutes)).over(earlier_years) for measure in (F.avg, F.stddev))
     return (
         outage_runs(silver)
-        .groupBy("fips_code", F.to_date("event_timestamp").alias("event_date"))
+        .groupBy("fips_code", utc_date("event_timestamp").alias("event_date"))
         .agg(F.sum(F.col("level") * float(RUN_MINUTES)).alias("customer_minutes"))
         .join(served, "fips_code")
         .select(

@@ -82,12 +82,16 @@ def rescore_with_new_model(
 
 
 def incremental_risk_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all but the last delivery, merge that one in, and show what it did to each risk row."""
+    """Load all but the last delivery, merge that one in, and show what it did to each risk row.
+
+    A delivery's batch number is its time of receipt, so merging it again changes nothing.
+    """
     job = Job(spark, data_dir)
-    last = job.feed("outage_readings").agg(F.unix_micros(F.max("received_at"))).first()[0]
-    last_received = F.timestamp_micros(F.lit(last).cast("bigint"))
+    silver, received = job.silver(), F.unix_micros("received_at")
+    last = job.feed("outage_readings").agg(F.max(received)).first()[0] or 0
+    last_received = F.timestamp_micros(F.lit(last))
     table = LiveRiskTable(job.empty_warehouse(), job.scorer)
-    table.merge(job.silver().where(F.col("received_at") < last_received), batch_no=0)
-    table.merge(job.silver().where(F.col("received_at") == last_received), batch_no=1)
-    change_type = F.when(F.col("merged_in") == 1, F.col("change_type")).otherwise("unchanged")
+    table.merge(silver.where(F.col("received_at") < last_received), batch_no=last - 1)
+    table.merge(silver.where(F.col("received_at") == last_received), batch_no=last)
+    change_type = F.when(F.col("merged_in") == last, F.col("change_type")).otherwise("unchanged")
     return table.read().select(*COUNTY_DAY_KEY, *RISK_COLUMNS, change_type.alias("change_type"))

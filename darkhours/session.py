@@ -45,10 +45,17 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def prepare(spark: SparkSession) -> None:
-    """Put the session in UTC, as the feeds are, and apply the ``SQL_DEFAULTS`` it leaves unset."""
+    """Put the session in UTC, as the feeds are, and tune the settings that it leaves unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if _is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -78,7 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="darkhours-"))
     return context.getCheckpointDir()

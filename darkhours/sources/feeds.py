@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from darkhours.sources.files import Files
+from darkhours.sources.files import Files, file_stream
 
 # Stored timestamps carry no zone and mean UTC, which is how Spark reads them as ``timestamp``.
 SCHEMAS = {
@@ -44,4 +44,4 @@ def stream_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if Files(spark).is_file(path):
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
         path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    return file_stream(spark, SCHEMAS[name]).parquet(path)

@@ -3,6 +3,17 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that takes every file once.
+
+    By default Spark silently ignores a file that is a week older than the newest one it has
+    seen, as a backfilled file often is.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "100000d")
 
 
 class Files:
@@ -45,24 +56,24 @@ class Files:
         if not system.rename(location, self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def read_text(self, path: str) -> str | None:
-        """The content of a small text file, or None if there is no such file."""
+    def read(self, path: str) -> bytes | None:
+        """The content of a small file, or None if there is no such file."""
         system, location = self._locate(path)
         if not system.exists(location):
             return None
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small text file. Readers see its earlier content until the new one is whole."""
+    def write(self, path: str, content: bytes) -> None:
+        """Write a small file. Readers see its earlier content until the new one is whole."""
         system, location = self._locate(path)
         draft = self._path(location.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         modes = self._hadoop_class("Options$Rename")

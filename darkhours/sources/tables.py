@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from darkhours.columns import BOOKKEEPING
-from darkhours.sources.files import Files
+from darkhours.sources.files import Files, file_stream
 
 _EDITION = "edition-"
 _MONTH = "month"
@@ -61,7 +61,7 @@ class Table:
         return self._files.exists(self._card_path)
 
     def card(self) -> Card:
-        text = self._files.read_text(self._card_path)
+        text = self._files.read(self._card_path)
         if text is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return Card(**json.loads(text))
@@ -95,7 +95,7 @@ class Table:
     def stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
         schema = StructType.fromJson(self.card().schema)
-        return self.spark.readStream.schema(schema).parquet(self.path)
+        return file_stream(self.spark, schema).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
@@ -143,7 +143,7 @@ class Table:
     def _commit(self, schema: StructType, **changes) -> None:
         changes |= {"description": self.description, "schema": schema.jsonValue()}
         card = replace(self._card_or_blank(), **changes)
-        self._files.write_text(self._card_path, json.dumps(asdict(card)))
+        self._files.write(self._card_path, json.dumps(asdict(card)).encode())
 
 
 def _new_edition() -> str:

@@ -2,7 +2,7 @@
 
 A watermark moves between micro-batches, so what counts as late depends on how rows are batched.
 To make that a property of the data, deliveries are let into the stream's inbox one at a time,
-in the order in which they were received.
+in the order in which they were received. That takes a file system that renames folders atomically.
 """
 
 import logging
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from darkhours.columns import COUNTY_DAY_KEY, OUTAGE_MEASURES
 from darkhours.operators.county_days import feature_columns, reading_totals, with_county_code
 from darkhours.session import configured, small_frame
-from darkhours.sources.files import Files
+from darkhours.sources.files import Files, file_stream
 from darkhours.sources.warehouse import Warehouse
 from darkhours.streaming.flows import checkpoint_for
 
@@ -106,12 +106,12 @@ def close_county_days(silver: DataFrame, warehouse: Warehouse, grace: str = GRAC
     rows = with_county_code(silver).drop("event_date", "utility", "source_file", "processing_time")
     inbox = DeliveryInbox(warehouse)
     pending = inbox.stage(rows)
-    arriving = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
+    arriving = file_stream(spark, rows.schema).parquet(inbox.path, recursiveFileLookup=True)
     closed = closing_county_days(arriving, warehouse.settings.major_outage_threshold, grace)
-    writer = closed.writeStream.option("checkpointLocation", checkpoint_for(warehouse, CLOSED_TABLE))
+    checkpoint = checkpoint_for(warehouse, CLOSED_TABLE)
     table.declare(closed.schema)
     with configured(spark, _STREAM_CONF):
-        query = writer.start(table.path, "parquet")
+        query = closed.writeStream.start(table.path, "parquet", checkpointLocation=checkpoint)
     reports = {}
     try:
         _catch_up(query, reports)

@@ -1,9 +1,6 @@
 """Keeping the risk table current without scoring all of it again."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, FEATURES
@@ -37,25 +34,23 @@ def _within_reach(county_days: DataFrame, touched: DataFrame) -> DataFrame:
 
 def _updated(stored: DataFrame, rescored: DataFrame) -> DataFrame:
     """The ``stored`` rows, with the ``rescored`` ones that are new or whose features differ."""
-    types, payload = dict(rescored.dtypes), F.struct(*rescored.drop(*_KEY).columns)
+    means = [name for name in FEATURES if "avg_" in name]
+    whole_numbers = F.struct(*(name for name in FEATURES if name not in means))
+    payload = F.struct(*rescored.drop(*_KEY).columns)
+    before, after = (
+        rows.select(*_KEY, payload.alias(side), whole_numbers.alias(f"{side}_numbers"))
+        for rows, side in ((stored, "old"), (rescored, "new"))
+    )
     old, new = F.col("old"), F.col("new")
-
-    def has_changed(name: str) -> Column:
-        if types[name] == "double":
-            return differs(new[name], old[name])
-        return ~new[name].eqNullSafe(old[name])
-
-    changed = new.isNotNull() & reduce(or_, map(has_changed, FEATURES))
+    changed = F.col("old_numbers") != F.col("new_numbers")
+    for name in means:
+        changed |= differs(old[name], new[name])
     current = (
         F.when(old.isNull(), new)
-        .when(changed, new.withField("change_type", F.lit("updated")))
+        .when(new.isNotNull() & changed, new.withField("change_type", F.lit("updated")))
         .otherwise(old)
     )
-    return (
-        stored.select(*_KEY, payload.alias("old"))
-        .join(rescored.select(*_KEY, payload.alias("new")), _KEY, "full")
-        .select(*_KEY, F.inline(F.array(current)))
-    )
+    return before.join(after, _KEY, "full").withColumn("row", current).select(*_KEY, "row.*")
 
 
 class LiveRiskTable:

@@ -200,7 +200,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
             ("Ulm", 2024, None),
         ],
         "disturbance_events": [
-            (1, at("2022-12-30 23:00"), at("2023-01-02 01:00"), ["vesna ", "Vesna", None], "Ice", 9),
+            (1, at("2022-12-30 23:00"), at("2023-01-02 01:00"), ["vesna ", "Vesna", None], "", 9),
             (2, at("2023-01-01 08:00"), None, ["Vesna", "Bajá Tor"]),
             (3, at("2023-01-09 08:00"), at("2023-01-05 08:00"), ["ULM", "Atlantis"], "Wind", 0),
             (4, None, at("2023-01-05 08:00"), ["Vesna"]),

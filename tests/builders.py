@@ -83,7 +83,8 @@ def county_day(number: int, peak: int | None, code="01001", county="Alder", stat
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> None:
     """Add one file to each named input table in ``folder``."""
     for name, rows in tables.items():
-        schema = pa.schema((key, _ARROW_TYPES[kind]) for key, kind in _fields(SCHEMAS[name]).items())
+        kinds = _fields(SCHEMAS[name])
+        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in kinds.items())
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(_records(SCHEMAS[name], rows), schema)

@@ -50,7 +50,8 @@ def test_a_relapse_delays_restoration(spark):
 
 
 def test_major_event_days_are_judged_by_earlier_years_only(spark):
-    levels = {"2022-03-01": 1, "2022-03-02": 4, "2022-03-03": 16, "2023-01-01": 128, "2023-01-02": 129}
+    levels = {"2022-03-01": 1, "2022-03-02": 4, "2022-03-03": 16}
+    levels |= {"2023-01-01": 128, "2023-01-02": 129}
     rows = [reading(time, level) for time, level in levels.items()]
     counties = feed(spark, "counties", [("01001", "Alder", "Vesna", 40, 15)])
     found = exceptional_days(silver(spark, rows), counties).drop("fips_code", "event_date")

@@ -1,5 +1,6 @@
 """The chain from landed files to the dashboard's tables. The unfit lines are made up."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,22 @@ def test_unfit_lines_are_rescued_with_their_readable_fields(open_warehouse):
     assert set(values(bronze, "source_file")) == {"a b+c%.csv"}
 
 
+def test_rescued_lines_are_kept_whole_however_long_or_wide(open_warehouse):
+    warehouse = open_warehouse()
+    unfit = [f"001,{'A' * 1_500_000},S,many,t", "002" + "," * 50_000, "  003,A  ", '""', "# note"]
+    land(warehouse.landing, "long.csv", ",,,,", *unfit)
+    assert values(medallion.ingest_bronze(warehouse), "_rescued_data") == [None, *sorted(unfit)]
+
+
+def test_a_backfilled_file_is_ingested_however_old_its_modification_time(open_warehouse):
+    warehouse = open_warehouse()
+    land(warehouse.landing, "new.csv", LATE_LINE)
+    medallion.ingest_bronze(warehouse)
+    land(warehouse.landing, "old.csv", LATE_LINE)
+    os.utime(Path(warehouse.landing, "old.csv"), (1, 1))
+    assert values(medallion.ingest_bronze(warehouse), "source_file") == ["new.csv", "old.csv"]
+
+
 def test_an_archived_file_is_the_same_in_pieces_and_lands_once(spark, open_warehouse):
     warehouse, name = open_warehouse(), "2023: 100% a+b=c.csv"
     lines = ["", " ", "", "", HEADER, *(f"001,A,S,{count},t" for count in range(9)), "", "", ""]

@@ -35,10 +35,15 @@ def plan(spark, capsys):
 
 
 def test_cleaning_needs_no_shuffle_and_parses_each_time_once(job, plan):
-    for rows in (job.silver(), cleaned_exports(job)):
-        text = plan(rows)
-        assert "Exchange" not in text
-        assert text.count("M/d/yyyy H:mm") == 1
+    text = plan(job.silver())
+    assert "Exchange" not in text
+    assert text.count("M/d/yyyy H:mm") == 1
+
+
+def test_export_records_are_dealt_out_and_then_split_once(job, plan):
+    after_dealing, _ = plan(cleaned_exports(job)).split("Exchange")
+    assert after_dealing.count("regexp_extract_all") == 1
+    assert after_dealing.count("M/d/yyyy H:mm") == 1
 
 
 def test_scans_skip_unused_columns_and_get_their_filters(job, plan):

@@ -7,13 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from darkhours import Settings
-from darkhours.models import registry as registry_module
 from darkhours.models.kinds import LogisticModel, PythonModel, Term, UnusableModel
 from darkhours.models.monitoring import flag_reasons
 from darkhours.models.registry import ModelRegistry
 from darkhours.models.scoring import Scorer, load_usable
 from darkhours.operators.history import scoring_frame
-from darkhours.session import materialize
+from darkhours.session import configured, materialize
 from tests.builders import COUNTY_DAYS, at, county_day, frame, write_tables
 from tests.compare import values
 
@@ -74,6 +73,16 @@ def test_a_table_of_the_wrong_shape_fails_the_job(rows):
         Scorer(PythonModel(flat), "test").risk_table(rows).collect()
 
 
+def test_a_python_model_can_be_registered_and_scores_the_same_afterwards(spark, rows, tmp_path):
+    model, folder = PythonModel(per_thousand([1, 0], 0)), str(tmp_path / "model")
+    model.save(spark, folder)
+    registry = ModelRegistry(spark, str(tmp_path))
+    address = registry.register("own", folder, "hand_made", "temporal_history", 0.7)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        row_by_row = scored(registry.load(address), rows)
+    assert row_by_row == scored(model, rows)
+
+
 def test_extreme_log_odds_give_exactly_zero_and_one(rows):
     steep = LogisticModel(0.0, (Term("max_customers_out", center=700, spread=0, weight=1e300),))
     assert scored(steep, rows) == [(None, None), (0.0, 0), (0.5, 0), (1.0, 1)]
@@ -95,9 +104,10 @@ def test_unknown_and_unusable_addresses_are_refused(registry, tmp_path):
             registry.load(f"models:/county_risk/{version}")
 
 
-def test_a_model_too_large_to_send_to_every_task_is_refused(registry, monkeypatch):
-    monkeypatch.setattr(registry_module, "MAX_ROWS_IN_MEMORY", 10)
-    with pytest.raises(ValueError, match="more than 10 rows"):
+@pytest.mark.parametrize("limit", ["registry.MAX_ROWS_IN_MEMORY", "kinds.MAX_PICKLED_BYTES"])
+def test_a_model_too_large_to_send_to_every_task_is_refused(registry, monkeypatch, limit):
+    monkeypatch.setattr(f"darkhours.models.{limit}", 10)
+    with pytest.raises(ValueError, match="more than 10 "):
         registry.load("models:/county_risk/2")
 
 

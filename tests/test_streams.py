@@ -42,15 +42,15 @@ def waves() -> list[dict]:
 @contextmanager
 def crash_after_storing(monkeypatch, table: str) -> Iterator[None]:
     """Expects a job to die just after it has updated ``table``, before Spark notes the batch."""
-    write_text = Files.write_text
+    write = Files.write
 
-    def write_then_die(files, path, text):
-        write_text(files, path, text)
+    def write_then_die(files, path, content):
+        write(files, path, content)
         if f"/{table}/" in path:
             raise OSError("a made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(Files, "write_text", write_then_die)
+        patch.setattr(Files, "write", write_then_die)
         yield
 
 

@@ -76,7 +76,8 @@ def test_logistic_weights_reach_the_optimum(spark, stormy_dir, train, warehouse)
         assert np.allclose(fitted["spread"][list(features)], problem.spreads, rtol=1e-9)
         loss = problem.loss(fitted["weight"][["intercept", *features]].to_numpy())
         assert loss == pytest.approx(problem.loss(problem.optimum()), rel=1e-3)
-    saved = (load_saved_model(spark, str(path)) for path in Path(warehouse.artifacts).glob("*/model"))
+    addresses = Path(warehouse.artifacts).glob("*/model")
+    saved = (load_saved_model(spark, str(address)) for address in addresses)
     weights = sorted(term.weight for model in saved for term in model.terms)
     assert weights == sorted(terms.query("term != 'intercept'")["weight"])
 
@@ -117,7 +118,7 @@ def test_the_seed_decides_the_forest_whatever_the_layout_of_its_rows(spark, awkw
     assert_same_rows(first, second)
 
 
-def test_selection_can_be_recomputed_from_what_it_stored(spark, stormy_dir, train, holdout, warehouse):
+def test_selection_follows_from_the_saved_models(spark, stormy_dir, train, holdout, warehouse):
     board = records(training.train_and_select_model(spark, stormy_dir))
     runs = {run.run_id: run for run in warehouse.table("model_runs").read().collect()}
     labels = holdout[LABEL].to_numpy()
