@@ -75,6 +75,11 @@ def with_county_code(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("fips_code").isNotNull())
 
 
+def feature_inputs(silver: DataFrame, *more: Column | str) -> DataFrame:
+    """Only the rows and columns that features are made from, followed by ``more`` columns."""
+    return with_county_code(silver).select(*COUNTY_DAY_KEY, *_AVERAGED, *more)
+
+
 def county_day_totals(silver: DataFrame, *more_keys: str) -> DataFrame:
     """The totals of each county-day, optionally divided further by ``more_keys``."""
     return with_county_code(silver).groupBy(*COUNTY_DAY_KEY, *more_keys).agg(*reading_totals())
@@ -102,11 +107,11 @@ def multi_source_features(
 ) -> DataFrame:
     """Features over several silver sources together, with how many ``sources`` saw each day."""
     tagged = (
-        silver.select(*COUNTY_DAY_KEY, *_AVERAGED, F.lit(1 << index).alias("source_bit"))
+        feature_inputs(silver, F.lit(1 << index).alias("source_bit"))
         for index, silver in enumerate(sources)
     )
     return (
-        with_county_code(reduce(DataFrame.unionByName, tagged))
+        reduce(DataFrame.unionByName, tagged)
         .groupBy(*COUNTY_DAY_KEY)
         .agg(*reading_totals(), F.bit_count(F.bit_or("source_bit")).alias("sources"))
         .select(*COUNTY_DAY_KEY, *feature_columns(threshold), "sources")

@@ -16,6 +16,7 @@ from darkhours.operators.county_days import (
     added_totals,
     county_day_totals,
     feature_columns,
+    feature_inputs,
     features_from_totals,
 )
 from darkhours.session import materialize
@@ -51,7 +52,7 @@ def update_features(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     def merge(batch: DataFrame, batch_no: int) -> None:
         merge_totals(features, county_day_totals(batch), batch_no, threshold)
 
-    return handle_new_rows(silver, warehouse, FEATURE_TABLE, merge)
+    return handle_new_rows(feature_inputs(silver), warehouse, FEATURE_TABLE, merge)
 
 
 def _running_features(steps: DataFrame, threshold: int) -> DataFrame:
@@ -97,5 +98,5 @@ def revise_features(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
             current, "event_date", batch_no=batch_no, properties={"threshold": threshold}
         )
 
-    handle_new_rows(silver, warehouse, REVISED_TABLE, merge)
+    handle_new_rows(feature_inputs(silver, "received_at"), warehouse, REVISED_TABLE, merge)
     return log.read()

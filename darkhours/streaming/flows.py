@@ -41,7 +41,8 @@ def handle_new_rows(
     """Pass each unseen micro-batch and its number to ``handle``, which keeps the table ``name``.
 
     A batch that was interrupted is passed again, under the same number, after a restart, so
-    ``handle`` must give the same result when it is repeated. Returns the table.
+    ``handle`` must give the same result when it is repeated. Spark pushes nothing that ``handle``
+    does down into the scan, so filter and narrow ``rows`` beforehand. Returns the table.
     """
     table, checkpoint = warehouse.table(name), checkpoint_for(warehouse, name)
     writer = rows.writeStream.foreachBatch(handle).outputMode(mode).trigger(availableNow=True)

@@ -11,19 +11,16 @@ from darkhours.streaming.flows import handle_new_rows
 from darkhours.streaming.merging import upsert
 
 _ALERT_KEY = ["fips_code", "event_date"]
+_ALERT_DETAILS = ["received_at", "event_timestamp", "customers_out"]
+_RUN_KEY = ["fips_code", "event_timestamp"]
+_RUN_DETAILS = ["customers_out", "source_file", "received_at"]
 
 
-def first_major_readings(silver: DataFrame, threshold: int) -> DataFrame:
-    """Per county and day: the major reading that arrived first, then the earliest and highest."""
-    reading = F.struct("received_at", "event_timestamp", "customers_out")
+def _first_of_each_day(readings: DataFrame) -> DataFrame:
+    """Per county and day: the reading that arrived first, then the earliest and the highest."""
     order = F.struct("received_at", "event_timestamp", -F.col("customers_out"))
-    return (
-        with_county_code(silver)
-        .where(F.col("customers_out") >= threshold)
-        .groupBy(*_ALERT_KEY)
-        .agg(F.min_by(reading, order).alias("reading"))
-        .select(*_ALERT_KEY, "reading.*")
-    )
+    first = F.min_by(F.struct(*_ALERT_DETAILS), order).alias("reading")
+    return readings.groupBy(*_ALERT_KEY).agg(first).select(*_ALERT_KEY, "reading.*")
 
 
 def raise_alerts(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -33,9 +30,11 @@ def raise_alerts(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     name = "major_outage_alerts"
     alerts = warehouse.table(name)
+    is_major = F.col("customers_out") >= warehouse.settings.major_outage_threshold
+    major = with_county_code(silver).where(is_major).select(*_ALERT_KEY, *_ALERT_DETAILS)
 
     def alert(batch: DataFrame, batch_no: int) -> None:
-        due = first_major_readings(batch, warehouse.settings.major_outage_threshold)
+        due = _first_of_each_day(batch)
         if alerts.exists():
             due = materialize(due)
             oldest = due.agg(F.min("event_date")).first()[0]
@@ -43,33 +42,31 @@ def raise_alerts(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
             due = due.join(raised, _ALERT_KEY, "left_anti")
         alerts.append_batch(due, batch_no)
 
-    return handle_new_rows(silver, warehouse, name, alert)
+    return handle_new_rows(major, warehouse, name, alert)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Per county and run: the reading received last, then the highest, then by file name."""
-    reading = F.struct("customers_out", "source_file", "received_at")
     # Clean counts aren't negative, so -1 ranks a missing count below all others.
     order = F.struct(
         -F.unix_micros("received_at"), -F.coalesce("customers_out", F.lit(-1)), "source_file"
     )
-    return (
-        with_county_code(readings)
-        .groupBy("event_timestamp", "fips_code")
-        .agg(F.min_by(reading, order).alias("reading"))
-        .select("fips_code", "event_timestamp", "reading.*")
-    )
+    latest = F.min_by(F.struct(*_RUN_DETAILS), order).alias("reading")
+    # This aggregate sorts, and times tell rows apart sooner than codes do.
+    by_run = readings.groupBy("event_timestamp", "fips_code")
+    return by_run.agg(latest).select(*_RUN_KEY, "reading.*")
 
 
 def update_latest_readings(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the stream's unseen rows into the table of current readings, and return that."""
     name = "silver_latest_readings"
     current = warehouse.table(name)
+    readings = with_county_code(silver).select(*_RUN_KEY, *_RUN_DETAILS)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         upsert(current, latest_readings(batch), "event_timestamp", latest_readings, batch_no)
 
-    return handle_new_rows(silver, warehouse, name, merge)
+    return handle_new_rows(readings, warehouse, name, merge)
 
 
 def update_live_state_summary(silver: DataFrame, warehouse: Warehouse) -> DataFrame:

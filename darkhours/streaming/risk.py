@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from darkhours.columns import COUNTY_DAY_KEY, FEATURES
 from darkhours.functions.numbers import differs
 from darkhours.models.scoring import Scorer
-from darkhours.operators.county_days import county_day_totals
+from darkhours.operators.county_days import county_day_totals, feature_inputs
 from darkhours.operators.history import scoring_frame
 from darkhours.operators.timeline import LOOK_BACK, county_timeline
 from darkhours.session import materialize
@@ -95,7 +95,7 @@ class LiveRiskTable:
 
     def follow(self, silver: DataFrame) -> DataFrame:
         """Merge the unseen rows of a stream, and return the risk table."""
-        return handle_new_rows(silver, self._warehouse, LIVE_RISK_TABLE, self.merge)
+        return handle_new_rows(feature_inputs(silver), self._warehouse, LIVE_RISK_TABLE, self.merge)
 
     def read(self) -> DataFrame:
         return self._scores.read()

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that statement, as DuckDB runs it."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -27,9 +29,23 @@ def data_dir(request, tmp_path_factory) -> Path:
     return folder
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_gives_what_its_statement_gives(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, str(data_dir)), stated_result(name, data_dir))
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """Runs the selected jobs side by side, since each is too small to keep a machine busy."""
+    calls = (item.callspec for item in request.session.items if hasattr(item, "callspec"))
+    selected = sorted({call.params["stated_job"] for call in calls if "stated_job" in call.params})
+
+    def run(name: str):
+        return JOBS[name](spark, str(data_dir)).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("stated_job", STATED)
+def test_job_gives_what_its_statement_gives(results, data_dir, stated_job):
+    assert_same_rows(results[stated_job].result(), stated_result(stated_job, data_dir))
 
 
 def test_ingestion_gives_the_stated_rows_and_a_time_for_each(spark, data_dir):
