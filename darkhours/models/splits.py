@@ -57,9 +57,9 @@ class Split:
 
 def holdout_start(frame: DataFrame) -> date | None:
     """The first of the last fifth of the distinct dates, whose number the calendar bounds."""
-    dates = F.sort_array(F.collect_set("event_date"))
+    dates = F.sort_array(F.collect_list("event_date"))
     position = F.floor(F.size(dates) * (100 - TEST_PERCENT) / 100).cast("int")
-    return frame.agg(F.get(dates, position)).first()[0]
+    return frame.select("event_date").distinct().agg(F.get(dates, position)).first()[0]
 
 
 def time_split(frame: DataFrame) -> Split:

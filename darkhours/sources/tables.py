@@ -16,6 +16,7 @@ from darkhours.sources.files import Files, file_stream
 
 _EDITION = "edition-"
 _MONTH = "month"
+_BATCH = "batch"
 
 
 def month_of(dated_by: str) -> Column:
@@ -108,9 +109,9 @@ class Table:
         """Add a numbered batch of rows, unless it has been added before."""
         if self.has_batch(batch_no):
             return
-        edition = _new_edition()
+        edition, folders = _new_edition(), self._folders_per(_BATCH)
         rows.write.parquet(f"{self.path}/{edition}")
-        folders = self._card_or_blank().folders | {f"batch={batch_no}": edition}
+        folders[f"{_BATCH}={batch_no}"] = edition
         self._commit(rows.schema, folders=folders, batch_no=batch_no)
 
     def replace_months(self, rows: DataFrame, dated_by: str, **card) -> None:
@@ -118,11 +119,11 @@ class Table:
 
         A large month is written by several tasks and a small one by a single task.
         """
-        edition = _new_edition()
+        edition, folders = _new_edition(), self._folders_per(_MONTH)
         by_month = rows.withColumn(_MONTH, month_of(dated_by)).hint("rebalance", _MONTH)
         by_month.write.partitionBy(_MONTH).parquet(f"{self.path}/{edition}")
         written = self._files.children(f"{self.path}/{edition}")
-        folders = self._card_or_blank().folders | {part: f"{edition}/{part}" for part in written}
+        folders |= {part: f"{edition}/{part}" for part in written}
         self._commit(rows.schema, folders=folders, **card)
 
     def superseded_folders(self) -> list[str]:
@@ -140,6 +141,12 @@ class Table:
     def _card_or_blank(self) -> Card:
         return self.card() if self.exists() else Card()
 
+    def _folders_per(self, unit: str) -> dict[str, str]:
+        folders = self._card_or_blank().folders
+        if not all(part.startswith(f"{unit}=") for part in folders):
+            raise ValueError(f"the table at {self.path} is not stored {unit} by {unit}")
+        return folders
+
     def _commit(self, schema: StructType, **changes) -> None:
         changes |= {"description": self.description, "schema": schema.jsonValue()}
         card = replace(self._card_or_blank(), **changes)

@@ -100,7 +100,8 @@ def close_county_days(silver: DataFrame, warehouse: Warehouse, grace: str = GRAC
     """Stream the deliveries in ``silver`` that haven't been seen yet; returns all closed days.
 
     Closed days leave the state store, readings for them are dropped, and the table
-    ``late_data_report`` gets one row per delivery.
+    ``late_data_report`` gets one row per delivery. A delivery counts as seen once it or a later
+    one has been streamed, so each must appear whole and in its turn.
     """
     spark, table = warehouse.spark, warehouse.table(CLOSED_TABLE)
     rows = with_county_code(silver).drop("event_date", "utility", "source_file", "processing_time")

@@ -78,7 +78,8 @@ def revise_features(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep a feature table current, and log each county-day as each delivery leaves it.
 
     A micro-batch may hold several deliveries, as it does after a pause. Each still gets its own
-    revision, while the table is rewritten only once. Returns the log.
+    revision, while the table is rewritten only once. A delivery whose files come in different
+    batches gets a revision in each. Returns the log.
     """
     features, log = warehouse.table(REVISED_TABLE), warehouse.table(REVISION_LOG)
     threshold = warehouse.settings.major_outage_threshold

@@ -38,6 +38,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for field in actual.schema:
         got, wanted = actual[field.name], expected[field.name]
+        if got.equals(wanted):
+            continue
         if pa.types.is_floating(field.type):
             same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12)
             same |= got.is_null().to_numpy() & wanted.is_null().to_numpy()

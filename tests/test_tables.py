@@ -63,6 +63,13 @@ def test_an_upsert_rewrites_only_its_months_and_only_once(table):
     assert table.scan([202301]).inputFiles() == january_files
 
 
+def test_a_table_that_was_stored_whole_takes_no_upsert(spark, table):
+    table.replace(frame(spark, "day date, amount bigint", [(JANUARY, 1)]))
+    with pytest.raises(ValueError, match="month by month"):
+        add(table, [(JANUARY, 2)], 0)
+    assert values(table.read()) == [(JANUARY, 1)]
+
+
 def test_replaced_rows_are_listed_but_not_deleted(table):
     add(table, [(JANUARY, 1), (FEBRUARY, 2)], 0)
     (february_file,) = (Path(urlparse(uri).path) for uri in table.scan([202302]).inputFiles())
