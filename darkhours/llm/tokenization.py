@@ -9,7 +9,8 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 400_000
+# A full cache takes about 200 MB in a Python worker.
+_CACHED_WORDS = 1_300_000
 _LONGEST_CACHED = 64
 _PRINTABLE_LATIN = re.compile(r"[!-~\xa1-\xff]+")
 
@@ -86,11 +87,11 @@ class Encoder:
             re.fullmatch(r"<\|\w+\|>", token["content"]) for token in added
         )
         self._split = regex.compile(_WORD_PATTERN).findall
-        self._words, self._parts = _Cache(self._word), _Cache(self._part)
+        self._remembered = _Cache(self._word).__getitem__
 
     def __call__(self, text: bytes) -> bytes:
         if self._by_word:
-            return b"".join(map(self._words.__getitem__, text.split()))
+            return b"".join(map(self._remembered, text.split()))
         return self._in_full(text.decode(errors="replace"))
 
     def _in_full(self, text: str) -> bytes:
@@ -98,16 +99,13 @@ class Encoder:
 
     def _word(self, written: bytes) -> bytes:
         word = written.decode(errors="replace")
-        if "<|" in word or not _PRINTABLE_LATIN.fullmatch(word):
-            return self._in_full(word)
-        if word.isalpha():
-            return self._parts[word.lower()]
-        return b"".join(map(self._parts.__getitem__, self._split(word.lower())))
-
-    def _part(self, part: str) -> bytes:
-        if not part.isascii():
-            part = part.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-        return packed_ids([token.id for token in self._model.tokenize(part)])
+        if not (written.isalpha() and written.islower()):
+            if "<|" in word or not _PRINTABLE_LATIN.fullmatch(word):
+                return self._in_full(word)
+            if (parts := self._split(word.lower())) != [word]:
+                return b"".join(map(self._remembered, map(str.encode, parts)))
+            word = written.decode("latin-1").translate(_BYTE_SYMBOLS)
+        return packed_ids([token.id for token in self._model.tokenize(word)])
 
 
 @lru_cache(maxsize=1)
