@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darkhours.llm.arrays import GOLDEN, SubstringHasher, mix
+from darkhours.llm.arrays import GOLDEN, SubstringHasher, chain
 from darkhours.llm.columns import doc_id, text_bytes
 from darkhours.llm.labelled import Examples, labelled_sample
 from darkhours.llm.runtime import prepare_workers
@@ -37,9 +37,11 @@ def _features(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np
     hasher = SubstringHasher(codes)
     starts, ends = stretches(codes != ord(" "))
     words, bounds = hasher(starts - 1, ends + 1), np.searchsorted(starts, text_starts)
+    # A word that repeats the one before it is hashed as an echo, whichever word it is.
+    echoes = np.setdiff1d(np.flatnonzero(words[1:] == words[:-1]) + 1, bounds)
+    words[echoes] = GOLDEN
     yield buckets(words), bounds[:-1], bounds[1:]
-    # A pair is hashed by its difference, so all doubled words share a vector, seen before or not.
-    yield buckets(mix(np.diff(words) + GOLDEN)), bounds[:-1], bounds[1:] - 1
+    yield buckets(chain(words[:-1], words[1:])), bounds[:-1], bounds[1:] - 1
     for length in CHAR_GRAM_LENGTHS:
         count = max(len(codes) - length + 1, 0)
         grams = hasher(slice(count), slice(length, length + count))
