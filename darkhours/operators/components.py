@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.functions.shaping import one_row_each
-from darkhours.session import materialize
+from darkhours.session import materialize_afresh
 
 
 def _distinct_links(links: DataFrame, one: str, other: str) -> DataFrame:
-    return materialize(
+    return materialize_afresh(
         links.where(F.col(one) != F.col(other))
         .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
         .distinct()
@@ -25,7 +25,7 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours draws lowest in this step."""
     lowest = F.when(F.xxhash64(F.lit(step), "a") < F.xxhash64(F.lit(step), "b"), F.col("a"))
     lowest = lowest.otherwise(F.col("b"))
-    return materialize(
+    return materialize_afresh(
         links.select(one_row_each({"node": F.col(end), "choice": lowest} for end in ("a", "b")))
         .groupBy("node")
         .agg(F.min_by("choice", F.xxhash64(F.lit(step), "choice")).alias("component"))

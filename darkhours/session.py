@@ -104,6 +104,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_afresh(rows: DataFrame) -> DataFrame:
+    """``materialize``, forgetting the plan's estimate of its size, so that only measures count.
+
+    A checkpoint inherits the estimate, and a join multiplies those of its sides. In a loop of
+    joins that number soon has millions of digits, and computing it takes longer than the work.
+    """
+    spark, stored = rows.sparkSession, materialize(rows)._jdf
+    content = stored.queryExecution().logical().rdd()
+    plain = spark._jsparkSession.internalCreateDataFrame(content, stored.schema(), False)
+    return DataFrame(plain, spark)
+
+
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few records, such as fitted weights, that needs no Python worker."""
     struct = StructType.fromDDL(schema)
