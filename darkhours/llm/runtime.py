@@ -6,7 +6,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from darkhours.session import configured, fresh_folder, materialize, prepare
+from darkhours.session import configured, fresh_folder, materialize_afresh, prepare
 from darkhours.sources.files import Files
 
 _ARCHIVE = "darkhours-code.zip"
@@ -38,8 +38,11 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` and let Spark free the shuffles behind them, which nothing needs now."""
+    """Checkpoint ``rows`` and let Spark free the shuffles behind them, which nothing needs now.
+
+    The result carries no size estimate, so Spark broadcasts it only after measuring it as small.
+    """
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with configured(rows.sparkSession, cleanup):
         # The setting is read when a plan is made, hence the new projection.
-        return materialize(rows.select("*"))
+        return materialize_afresh(rows.select("*"))
