@@ -5,16 +5,18 @@ tables, markup and keyword lists don't. Each document's two histograms are compa
 the languages by Jensen-Shannon distance, in bits, so from 0 to 1. A short text's histogram is
 noisy, so the allowed distance grows as the text shrinks, and texts below a minimum length fail.
 
-The references are counted over the whole corpus. Copies count once, and the character shares are
-medians, so neither junk nor a much-copied text decides what is normal.
+The references are counted over the whole corpus. Every distinct text counts once, however long, and
+the character shares are medians, so neither junk nor a much-copied text decides what is normal.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from darkhours.functions.shaping import evaluated_once
 from darkhours.llm.columns import doc_id, let, positions, total, whole_text
 from darkhours.llm.runtime import settle
 
@@ -25,7 +27,7 @@ MIN_REFERENCE_DOCUMENTS = 3
 _WORD = r"[^\x20\x09-\x0D]+"
 # Each class is counted among the characters that the earlier ones leave; the rest is a class too.
 _CHARACTER_CLASSES = {
-    "small_letters": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
+    "small_letters": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
     "spaces": r"[\x20\x09-\x0D]+",
     "capitals": r"\p{L}+",
     "digits": r"\p{N}+",
@@ -53,7 +55,11 @@ class Limits:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(_WORD), 0)
+    """The matches of ``_WORD``, found without the cost of a regular expression."""
+    spaced = whole_text()
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _language(documents: DataFrame) -> Column:
@@ -84,26 +90,38 @@ def common_words(documents: DataFrame) -> dict[str, list[str]]:
     return dict(lists.collect())
 
 
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that share their ``key``, which must be what they sort by first."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            return key(value).isin(*(key(F.get(ordered, rank + by)) for by in (-1, 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), of_sorted)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in three-word windows that the text has more than once."""
-    windows = F.transform(
+    """How many words lie in three-word windows that the text has more than once.
+
+    Sorting numbers, each a window's hash above its place, leaves few windows to compare as words.
+    """
+    marks = F.transform(
         F.slice(words, 3, F.size(words)),
-        lambda third, at: F.struct(
-            F.xxhash64(words[at], words[at + 1], third).alias("hash"), at.alias("at")
-        ),
+        lambda third, at: F.shiftleft(F.xxhash64(words[at], words[at + 1], third), 32) + at,
     )
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            return window["hash"].isin(*(F.get(ordered, rank + by)["hash"] for by in (-1, 1)))
-
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+    def window(mark: Column) -> Column:
+        at = mark.bitwiseAND((1 << 32) - 1)
+        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("text"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda at, n: F.least(at - F.get(starts, n - 1), F.lit(3)))
         return total(fresh)
 
-    return let(let(F.sort_array(windows), repeated), covered)
+    suspects = F.transform(_with_twins(marks, lambda mark: F.shiftright(mark, 32)), window)
+    return let(F.sort_array(_with_twins(suspects, lambda found: found["text"])["at"]), covered)
 
 
 def _histogram(values: Column) -> Column:
@@ -131,8 +149,11 @@ def _profiles(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
         _words().alias("words"),
         lines.alias("lines"),
     )
-    for n, pattern in enumerate(_CHARACTER_CLASSES.values()):
-        rows = rows.withColumn(f"rest_{n + 1}", F.regexp_replace(f"rest_{n}", pattern, ""))
+    # Most characters are a to z, which a plain range removes far sooner than Unicode classes do.
+    rest = F.regexp_replace("rest_0", "[a-z]+", "")
+    for n, pattern in enumerate(_CHARACTER_CLASSES.values(), start=1):
+        rows = rows.withColumn(f"rest_{n}", F.regexp_replace(rest, pattern, ""))
+        rest = F.col(f"rest_{n}")
     left = [F.length(f"rest_{n}").cast("bigint") for n in _CLASS_NUMBERS.values()]
     return rows.select(
         "doc_id",
@@ -154,21 +175,26 @@ def _references(profiles: DataFrame, listed: dict[str, list[str]]) -> list[Colum
     shares = (F.round(F.col("classes")[n] / F.col("n_chars"), 3) for n in _CLASS_NUMBERS.values())
     languages = (
         distinct.groupBy("lang")
-        .agg(F.array(*map(F.median, shares)), F.sum("n_words"), F.count("*").alias("documents"))
+        .agg(F.array(*map(F.median, shares)), F.count("*").alias("documents"))
         .where(F.col("documents") >= MIN_REFERENCE_DOCUMENTS)
     )
-    counted = distinct.select("lang", F.explode("common")).groupBy("lang", "key").sum("value")
     own = F.create_map(*(F.lit(part) for entry in listed.items() for part in entry))
-    counted = counted.where(F.array_contains(own[F.col("lang")], F.col("key")))
-    counts = {(lang, word): count for lang, word, count in counted.collect()}
+    # Decimals add up to the same in any order.
+    summed = (
+        distinct.select("lang", "n_words", F.explode("common").alias("word", "count"))
+        .where(F.array_contains(own[F.col("lang")], F.col("word")))
+        .groupBy("lang", "word")
+        .agg(F.sum((F.col("count") / F.col("n_words")).cast("decimal(8,7)")).cast("double"))
+    )
+    sums = {(lang, word): share for lang, word, share in summed.collect()}
     return [
         F.struct(
             F.lit(lang).alias("lang"),
             F.lit([share / (sum(medians) or 1) for share in medians]).alias("classes"),
             F.lit(listed[lang]).alias("words"),
-            F.lit([counts.get((lang, word), 0) / size for word in listed[lang]]).alias("shares"),
+            F.lit([sums.get((lang, word), 0) / size for word in listed[lang]]).alias("shares"),
         )
-        for lang, medians, size, _ in sorted(languages.collect())
+        for lang, medians, size in sorted(languages.collect())
     ]
 
 
@@ -196,7 +222,7 @@ def _chance_distance(bins: int, size: Column) -> Column:
 
 
 def _nearest(references: list[Column], limits: Limits) -> Column:
-    """The comparison in which a profile uses up the least of its allowed distances."""
+    """The comparison with a profile's own language if it passes, else its most favourable one."""
     if not references:
         return F.lit(None).cast("struct<excess double, lang string, chars double, words double>")
     n_chars, n_words = F.col("n_chars"), F.col("n_words")
@@ -220,8 +246,13 @@ def _nearest(references: list[Column], limits: Limits) -> Column:
         fields = (found[name].alias(name) for name in ("lang", "chars", "words"))
         return F.struct(excess.alias("excess"), *fields)
 
-    compared = F.transform(F.transform(F.array(*references), distances), rated)
-    return F.when(n_words > 0, F.array_min(compared))
+    def best(among: Column) -> Column:
+        return F.array_min(F.transform(F.transform(among, distances), rated))
+
+    languages = F.array(*references)
+    own = best(F.filter(languages, lambda reference: reference["lang"] == F.col("lang")))
+    found = let(own, lambda first: F.when(first["excess"] <= 1, first).otherwise(best(languages)))
+    return F.when(n_words > 0, found)
 
 
 def check_quality(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -243,7 +274,7 @@ def check_quality(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     )
     references = _references(profiles.where("NOT base_failed"), listed) if listed else []
     is_typical = F.coalesce(F.col("nearest.excess") <= 1, F.lit(True))
-    return profiles.withColumn("nearest", _nearest(references, limits)).select(
+    return profiles.withColumn("nearest", evaluated_once(_nearest(references, limits))).select(
         "doc_id",
         "n_words",
         (F.col("n_chars") - F.col("classes")[_CLASS_NUMBERS["spaces"]]).alias("word_chars"),
