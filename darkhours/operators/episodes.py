@@ -12,7 +12,6 @@ from darkhours.operators.county_days import with_county_code
 
 RUN_MINUTES = 15
 _RUN_HOURS = RUN_MINUTES / 60
-_RUN_MICROS = RUN_MINUTES * 60 * 1_000_000
 
 
 def _highest_then_earliest(level: str, moment: str) -> Column:
@@ -51,17 +50,22 @@ def _join_touching(stretches: DataFrame, *group: str) -> DataFrame:
 
 
 def episodes(silver: DataFrame) -> DataFrame:
-    """One row per unbroken outage of a county, with its extent, peak and customer-hours.
+    """One row per unbroken outage of a county, with its extent, peak and customer-hours."""
+    return joined_runs(outage_runs(silver))
+
+
+def joined_runs(runs: DataFrame, pause_minutes: int = 0) -> DataFrame:
+    """Runs as outages that outlast pauses of ``pause_minutes``, and end that long after the last.
 
     Runs are joined within each day first and the results across midnight afterwards, so no task
-    holds more than a day of one county's runs, however long an episode lasts.
+    holds more than a day of one county's runs, however long an outage lasts.
     """
-    moment = F.col("event_timestamp")
-    runs = outage_runs(silver).select(
+    moment, reach = F.col("event_timestamp"), (RUN_MINUTES + pause_minutes) * 60_000_000
+    runs = runs.select(
         "fips_code",
         utc_date(moment).alias("day"),
         moment.alias("started_at"),
-        F.timestamp_micros(F.unix_micros(moment) + _RUN_MICROS).alias("ended_at"),
+        F.timestamp_micros(F.unix_micros(moment) + reach).alias("ended_at"),
         F.lit(1).alias("runs"),
         F.col("level").alias("peak_customers_out"),
         moment.alias("peak_at"),
@@ -86,9 +90,12 @@ def yearly_customer_hours(silver: DataFrame, counties: DataFrame) -> DataFrame:
 
 
 def daily_state_peaks(silver: DataFrame) -> DataFrame:
-    """Per state and day: the most customers that were without power at the same moment."""
+    """Per state and day: the most customers that were without power at the same moment.
+
+    A total beyond 64 bits is still the peak, but its size is given as null.
+    """
     moment = F.struct(
-        F.col("total").alias("peak_customers_out"),
+        F.col("total").try_cast("bigint").alias("peak_customers_out"),
         F.col("event_timestamp").alias("peak_at"),
         F.col("counties").alias("counties_at_peak"),
     )
@@ -96,9 +103,9 @@ def daily_state_peaks(silver: DataFrame) -> DataFrame:
         with_county_code(silver)
         .where(F.col("customers_out").isNotNull())
         .groupBy("state", "event_timestamp", "fips_code")
-        .agg(F.max("customers_out").alias("level"))
+        .agg(F.max("customers_out").cast("decimal(19,0)").alias("level"))
         .groupBy("state", "event_timestamp")
-        .agg(F.try_sum("level").alias("total"), F.count("*").alias("counties"))
+        .agg(F.sum("level").alias("total"), F.count("*").alias("counties"))
         .groupBy("state", utc_date("event_timestamp").alias("event_date"))
         .agg(F.max_by(moment, _highest_then_earliest("total", "event_timestamp")).alias("peak"))
         .select("state", "event_date", "peak.*")

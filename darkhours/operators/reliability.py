@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from darkhours.functions.times import utc_date
-from darkhours.operators.episodes import RUN_MINUTES, episodes, outage_runs
+from darkhours.operators.county_days import with_county_code
+from darkhours.operators.episodes import RUN_MINUTES, joined_runs, outage_runs
+from darkhours.session import materialize
 from darkhours.settings import MAJOR_OUTAGE_THRESHOLD
 
 RESTORED_PERCENTS = (50, 90, 100)
+QUIET_MINUTES = 180
 
 # The "2.5 beta" method of IEEE Std 1366: standard deviations of the logarithm of a day's outage
 # minutes per customer beyond which it is a major event day, and the years that they are taken from.
@@ -15,29 +18,38 @@ MAJOR_EVENT_BETAS = 2.5
 BASELINE_YEARS = 5
 
 
-def restoration_profile(silver: DataFrame, threshold: int = MAJOR_OUTAGE_THRESHOLD) -> DataFrame:
-    """Per major episode: the minutes from its peak until 50%, 90% and all had power for good.
+def restoration_profile(
+    silver: DataFrame, threshold: int = MAJOR_OUTAGE_THRESHOLD, quiet_minutes: int = QUIET_MINUTES
+) -> DataFrame:
+    """Per major outage: the minutes from its peak until 50%, 90% and all had power for good.
 
-    A relapse restarts the wait. Episodes are spread over their days so that they meet their runs
-    in an equality join, in which a busy county is divided among many tasks.
+    An outage is over only after more than ``quiet_minutes`` without one, so a run that is missing
+    restores nobody, and a relapse restarts the wait. A run without a count restores nobody either.
+    If the readings end sooner, the outage ``is_ongoing`` and its minutes are null. Outages are
+    spread over their days to meet their runs in an equality join that divides a busy county.
     """
-    described = ("fips_code", "started_at", "peak_at", "peak_customers_out")
-    moment = F.col("event_timestamp")
+    described = ("fips_code", "started_at", "peak_at", "peak_customers_out", "is_ongoing")
+    moment, level = F.col("event_timestamp"), F.col("level")
+    per_run = with_county_code(silver).groupBy("fips_code", "event_timestamp")
+    runs = materialize(per_run.agg(F.max("customers_out").alias("level")))
+    last_run = F.lit(runs.agg(F.max(F.unix_micros(moment))).first()[0])
+    runs = runs.where(~level.eqNullSafe(0))
     recoveries = (
-        episodes(silver)
+        joined_runs(runs, quiet_minutes)
         .where(F.col("peak_customers_out") >= threshold)
+        .withColumn("is_ongoing", F.unix_micros("ended_at") > last_run)
         .withColumn("day", F.explode(F.sequence(utc_date("peak_at"), utc_date("ended_at"))))
     )
 
     def minutes_until(percent: int) -> Column:
-        unrestored = F.col("level") * 100.0 > F.col("peak_customers_out") * (100.0 - percent)
+        too_many = level * 100.0 > F.col("peak_customers_out") * (100.0 - percent)
+        unrestored = (level.isNull() | too_many) & ~F.col("is_ongoing")
         since_peak = F.timestamp_diff("MINUTE", "peak_at", moment)
         minutes = F.max(F.when(unrestored, since_peak)) + RUN_MINUTES
         return minutes.alias(f"minutes_to_{percent}_percent")
 
     return (
-        outage_runs(silver)
-        .withColumn("day", utc_date(moment))
+        runs.withColumn("day", utc_date(moment))
         .join(recoveries, ["fips_code", "day"])
         .where((moment >= F.col("peak_at")) & (moment < F.col("ended_at")))
         .groupBy(*described)

@@ -10,7 +10,7 @@ import pytest
 from darkhours.operators.cleaning import clean_readings
 from darkhours.operators.clusters import regional_clusters
 from darkhours.operators.components import connected_components
-from darkhours.operators.episodes import episodes
+from darkhours.operators.episodes import daily_state_peaks, episodes
 from darkhours.operators.reliability import exceptional_days, restoration_profile
 from darkhours.plans import events
 from tests.builders import at, day, feed, frame, reading, write_tables
@@ -46,7 +46,26 @@ def test_a_relapse_delays_restoration(spark):
         *runs("2023-01-02 12:00", [4999]),
     ]
     profile = restoration_profile(silver(spark, rows)).drop("fips_code", "started_at")
-    assert values(profile) == [(at("2023-01-01 23:45"), 8000, 45, 60, 90)]
+    assert values(profile) == [(at("2023-01-01 23:45"), 8000, False, 45, 60, 90)]
+
+
+def test_missing_runs_and_counts_restore_nobody_and_the_last_outage_is_ongoing(spark):
+    rows = [
+        *runs("2023-01-01 10:00", [8000]),
+        *runs("2023-01-01 10:30", [7000, 100, None, 100, 0]),
+        *runs("2023-01-02 10:00", [6000, 10]),
+    ]
+    profile = restoration_profile(silver(spark, rows)).drop("fips_code", "started_at")
+    assert values(profile) == [
+        (at("2023-01-01 10:00"), 8000, False, 75, 75, 90),
+        (at("2023-01-02 10:00"), 6000, True, None, None, None),
+    ]
+
+
+def test_a_total_beyond_64_bits_is_still_the_days_peak(spark):
+    rows = [reading("2023-01-01 10:00:00", 2**62, code) for code in "ab"]
+    peaks = daily_state_peaks(silver(spark, [*rows, reading("2023-01-01 09:00:00", 5)]))
+    assert values(peaks) == [("VESNA", day(0), None, at("2023-01-01 10:00"), 2)]
 
 
 def test_major_event_days_are_judged_by_earlier_years_only(spark):
