@@ -33,7 +33,9 @@ FOREST_SETTINGS = {
 BOOSTING_SETTINGS = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.2, "seed": SEED}
 
 # Every task of a tree fit sends out statistics for all open nodes, whatever its number of rows.
-# So there is one task per core, within these limits on the rows per task.
+# So there are few tasks, within these limits on their rows. Their number decides the bootstrap
+# draws, so it follows from the rows alone and never from the size of the cluster.
+_USUAL_TASKS = 8
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 500_000
 
@@ -88,10 +90,8 @@ def fit_logistic(train: DataFrame, features: Sequence[str], **settings) -> Logis
 
 def _fit_trees(kind: type, train: DataFrame, features: Sequence[str], **settings) -> TreeEnsemble:
     profile = _profile(train)
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, ceil(profile.size / _MIN_ROWS_PER_TASK)), ceil(profile.size / _MAX_ROWS_PER_TASK)
-    )
+    most, fewest = (ceil(profile.size / rows) for rows in (_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK))
+    tasks = max(min(_USUAL_TASKS, most), fewest)
     # Bootstrap draws follow the position of a row. Fixing it makes the seed decide the model,
     # and gives a task that is run again after a failure the same sample. Rows with a similar peak
     # take similar paths through the trees, so keeping them together spares cache misses.
