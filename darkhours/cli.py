@@ -21,12 +21,24 @@ from darkhours.plans import (
     silver,
     streams,
     training,
+    upkeep,
 )
 from darkhours.session import build_session, configured
 from darkhours.settings import Settings
 from darkhours.sources.warehouse import Warehouse
 
-JOB_MODULES = (ingestion, silver, features, risk, training, evaluation, dashboard, events, streams)
+JOB_MODULES = (
+    ingestion,
+    silver,
+    features,
+    risk,
+    training,
+    evaluation,
+    dashboard,
+    events,
+    streams,
+    upkeep,
+)
 LEARNERS = {learner.name: learner for learner in (LOGISTIC, FOREST, BOOSTING)}
 
 
@@ -69,19 +81,25 @@ def setup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take newly landed files through all six tables."""
-    options = {"pathGlobFilter": args.only_files, "maxFilesPerTrigger": args.files_per_batch}
-    medallion.refresh(_warehouse(spark), **{key: value for key, value in options.items() if value})
+    options = {"pathGlobFilter": args.only_files} if args.only_files else {}
+    medallion.refresh(_warehouse(spark), **options)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the candidates on the feature table, register the winner and score with it."""
     candidates = [(name, LEARNERS[learner]) for name in FEATURE_SETS for learner in args.learners]
     settings = medallion.retrain(_warehouse(spark), candidates).settings
-    print("To keep scoring with the new model, run later refreshes with:")
-    print(
-        f"--enable-model-scoring true --model-uri {settings.model_uri} "
-        f"--high-risk-threshold {settings.high_risk_threshold}"
-    )
+    print(f"Refreshes now use {settings.model_uri} and flag from {settings.alert_threshold}.")
+
+
+def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Relabel the features by --label-rule, fit a model for it, and republish the gold tables."""
+    medallion.adopt_label_rule(_warehouse(spark))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that refreshes leave; run it while no refresh does."""
+    medallion.compact(_warehouse(spark))
 
 
 def rescore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,12 +140,13 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="the Spark master, unless spark-submit names it")
     settings = common.add_argument_group("settings", "See darkhours.Settings.")
     for field in fields(Settings):
-        settings.add_argument(f"--{field.name.replace('_', '-')}", metavar=field.type.upper())
+        kind = field.type.removesuffix(" | None").upper()
+        settings.add_argument(f"--{field.name.replace('_', '-')}", metavar=kind)
 
     parser = argparse.ArgumentParser(prog="darkhours", description=__doc__)
     subparsers = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
     of = {}
-    for command in (setup, refresh, train, rescore, tables, superseded, sql, run):
+    for command in (setup, refresh, train, rescore, relabel, compact, tables, superseded, sql, run):
         of[command] = subparsers.add_parser(
             command.__name__,
             parents=[common],
@@ -138,7 +157,6 @@ def _parser() -> argparse.ArgumentParser:
         of[command].set_defaults(command=command)
 
     of[refresh].add_argument("--only-files", metavar="GLOB", help="leave other files for later")
-    of[refresh].add_argument("--files-per-batch", type=int, metavar="N", help="ingest in steps")
     of[train].add_argument(
         "--learners", nargs="+", choices=LEARNERS, default=[LOGISTIC.name, FOREST.name]
     )

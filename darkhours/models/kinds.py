@@ -15,11 +15,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkhours.columns import FEATURES
+from darkhours.columns import FEATURES, OUTAGE_MEASURES
 from darkhours.sources.files import Files
 
 NO_PROBABILITIES = "no_probabilities"
 NOT_BINARY = "not_binary"
+TOO_LARGE = "too_large"
+MISSING_INPUT = "missing_input"
+EXAMPLE_ROWS = 5
 # The largest Python model, once pickled, that is broadcast to the executors.
 MAX_PICKLED_BYTES = 512 << 20
 
@@ -42,9 +45,11 @@ class RiskModel(ABC):
     """Gives rows their probability of a major outage.
 
     ``always_in_range`` tells whether that is within [0, 1] for any input, by construction.
+    A row has no probability if it is null in one of the ``required`` columns.
     """
 
     always_in_range = True
+    required: Sequence[str] = OUTAGE_MEASURES
 
     @abstractmethod
     def score(self, rows: DataFrame, output: str) -> DataFrame:
@@ -135,14 +140,16 @@ class _Pickled:
 class PythonModel(RiskModel):
     """Any Python object with ``predict_proba``, applied to Arrow batches inside the tasks.
 
-    The object gets a pandas frame of the 18 features without nulls, and returns one column of
-    probabilities per entry of its ``classes_``, which are taken to be 0 and 1 if it lists none.
+    The object gets a pandas frame of its ``inputs``, as doubles in that order and without nulls. It
+    returns a column of probabilities per entry of its ``classes_``, or for 0 and 1 if it has none.
     The positive class is 1, or the last one if none is 1. Each Python worker loads it only once.
 
     It is saved as a pickle, so load it only from a folder whose writers you trust.
     """
 
-    def __init__(self, estimator: Any, always_in_range: bool = False):
+    def __init__(
+        self, estimator: Any, always_in_range: bool = False, inputs: Sequence[str] = FEATURES
+    ):
         if not callable(getattr(estimator, "predict_proba", None)):
             raise UnusableModel(NO_PROBABILITIES, "the model has no predict_proba method")
         self.classes = list(getattr(estimator, "classes_", (0, 1)))
@@ -150,10 +157,17 @@ class PythonModel(RiskModel):
             raise UnusableModel(NOT_BINARY, f"the model knows only the classes {self.classes}")
         self._pickled = cloudpickle.dumps(estimator)
         if len(self._pickled) > MAX_PICKLED_BYTES:
-            raise ValueError(f"the model takes more than {MAX_PICKLED_BYTES} bytes")
+            raise UnusableModel(TOO_LARGE, f"the model takes more than {MAX_PICKLED_BYTES} bytes")
         self.always_in_range = always_in_range
+        self.required = tuple(inputs)
+
+    def _inputs(self, rows: DataFrame) -> list[Column]:
+        if missing := [name for name in self.required if name not in rows.columns]:
+            raise UnusableModel(MISSING_INPUT, f"there is no input {', '.join(missing)}")
+        return [F.col(name).cast("double").alias(name) for name in self.required]
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
+        inputs = F.struct(*self._inputs(rows))
         estimator = rows.sparkSession.sparkContext.broadcast(_Pickled(self._pickled))
         width = len(self.classes)
         positive = self.classes.index(1) if 1 in self.classes else -1
@@ -168,12 +182,17 @@ class PythonModel(RiskModel):
                 raise ValueError(f"expected {width} probabilities per row, got shape {table.shape}")
             return pd.Series(table[:, positive], complete.index).reindex(batch.index)
 
-        inputs = F.struct(*(F.col(name).cast("double").alias(name) for name in FEATURES))
         return rows.withColumn(output, predict(inputs))
 
     def save(self, spark: SparkSession, address: str) -> None:
         Files(spark).write(f"{address}/{_PICKLE}", self._pickled)
-        _write_card(spark, address, kind="python")
+        inputs = [{"name": name, "type": "double"} for name in self.required]
+        _write_card(spark, address, kind="python", inputs=inputs, output="double")
+
+    def save_example(self, rows: DataFrame, address: str) -> None:
+        """Keep a few complete input rows with the saved model, to show what it expects."""
+        example = rows.select(*self._inputs(rows)).dropna().limit(EXAMPLE_ROWS)
+        example.write.parquet(f"{address}/input_example")
 
 
 def load_saved_model(spark: SparkSession, address: str) -> RiskModel:
@@ -185,5 +204,6 @@ def load_saved_model(spark: SparkSession, address: str) -> RiskModel:
     if card["kind"] == "logistic":
         return LogisticModel(card["intercept"], tuple(Term(**term) for term in card["terms"]))
     if card["kind"] == "python":
-        return PythonModel(pickle.loads(Files(spark).read(f"{address}/{_PICKLE}")))
+        inputs = [entry["name"] for entry in card["inputs"]] if "inputs" in card else FEATURES
+        return PythonModel(pickle.loads(Files(spark).read(f"{address}/{_PICKLE}")), inputs=inputs)
     return TreeEnsemble(_ENSEMBLES[card["kind"]].load(f"{address}/trees"), tuple(card["features"]))

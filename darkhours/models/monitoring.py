@@ -7,9 +7,7 @@ from darkhours.columns import COUNTY_DAY_KEY, LABEL
 from darkhours.functions.shaping import one_row_each
 from darkhours.models import metrics
 from darkhours.models.kinds import LogisticModel, RiskModel
-from darkhours.models.scoring import Scorer
-from darkhours.operators.history import scoring_frame
-from darkhours.operators.timeline import county_timeline
+from darkhours.operators.timeline import along_timeline, county_timeline
 
 REASONS_SHOWN = 3
 
@@ -50,19 +48,20 @@ def flag_reasons(risk_scores: DataFrame, model: RiskModel, shown: int = REASONS_
     )
 
 
-def monthly_hit_rates(county_days: DataFrame, scorer: Scorer) -> DataFrame:
-    """Per month: how the published flags compare with what each county's next row turned out as.
+def monthly_hit_rates(risk_scores: DataFrame) -> DataFrame:
+    """Per month and model: how a risk table's flags compare with each county's next row.
 
-    Unlike the holdout metrics, this uses the features exactly as scoring saw them. Rows without a
-    score, or whose outcome isn't known, are left out.
+    The flags are taken as they were published. Rows without one, or whose outcome isn't known,
+    are left out.
     """
-    outcome = F.lead("major_outage").over(county_timeline()).alias("label")
-    scores = scorer.risk_table(scoring_frame(county_days, outcome)).select(
+    flags = along_timeline(
+        risk_scores,
         F.trunc("event_date", "month").alias("month_start"),
-        "label",
-        F.col("risk_probability").alias("probability"),
+        "model_uri",
+        F.lead("major_outage").over(county_timeline()).alias("label"),
+        F.col("high_risk_flag").alias("probability"),
     )
-    return metrics.alert_outcomes(scores.dropna(), ["month_start"], scorer.threshold)
+    return metrics.alert_outcomes(flags.dropna(), ["month_start", "model_uri"], threshold=1)
 
 
 def compare_with_baselines(test: DataFrame, model: RiskModel, name: str) -> DataFrame:

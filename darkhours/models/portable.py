@@ -79,3 +79,15 @@ class RuleOfThumb:
         )
         risk = 1 / (1 + np.exp(-log_odds))
         return np.column_stack([risk, 1 - risk])
+
+
+class LinearOdds:
+    """A hand-set logistic model that takes its inputs by position, one for each divisor."""
+
+    def __init__(self, intercept: float, *divisors: float):
+        self._intercept, self._divisors = intercept, np.array(divisors)
+
+    def predict_proba(self, inputs: pd.DataFrame) -> np.ndarray:
+        log_odds = self._intercept + (inputs.to_numpy() / self._divisors).sum(axis=1)
+        risk = np.exp(-np.logaddexp(0, -log_odds))
+        return np.column_stack([1 - risk, risk])

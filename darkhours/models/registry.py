@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from darkhours.models.kinds import (
     NO_PROBABILITIES,
     NOT_BINARY,
+    TOO_LARGE,
     LogisticModel,
     PythonModel,
     RiskModel,
@@ -48,7 +49,7 @@ def _fetch(rows: DataFrame, what: str) -> pa.Table:
     """``rows`` as an Arrow table, or an error if they are too many to hold."""
     fetched = rows.limit(MAX_ROWS_IN_MEMORY + 1).toArrow()
     if len(fetched) > MAX_ROWS_IN_MEMORY:
-        raise ValueError(f"{what} has more than {MAX_ROWS_IN_MEMORY} rows")
+        raise UnusableModel(TOO_LARGE, f"{what} has more than {MAX_ROWS_IN_MEMORY} rows")
     return fetched
 
 
@@ -79,6 +80,10 @@ class ModelRegistry:
                 return self.load_entry(entry)
         raise LookupError(f"{address} is not registered in {self.folder}")
 
+    def selected_threshold(self, address: str) -> float | None:
+        """The alert threshold that a model was registered with, if any."""
+        return {entry.model_uri: entry.selected_threshold for entry in self.entries()}.get(address)
+
     def load_entry(self, entry: Row) -> RiskModel:
         """The model of one of the ``entries``; raises ``UnusableModel`` if it can't score."""
         readers = {"logistic_regression": self.logistic_model, "random_forest": self._forest}

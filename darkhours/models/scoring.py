@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ class Scorer:
         if not settings.scoring_is_on:
             return cls()
         model = registry.load(settings.model_uri)
-        return cls(model, settings.model_uri, settings.high_risk_threshold)
+        return cls(model, settings.model_uri, settings.alert_threshold)
 
     def risk_table(self, frame: DataFrame) -> DataFrame:
         """``frame`` with probability, flag and model address.
@@ -49,10 +51,11 @@ class Scorer:
             complaint = F.lit(f"{self.address} gave a value outside [0, 1]:")
             failure = F.raise_error(F.concat_ws(" ", complaint, value))
             checked = F.when(value.between(0, 1), value).otherwise(failure)
+            has_inputs = reduce(and_, map(F.isnotnull, self.model.required))
             scored = (
                 self.model.score(frame, "model_output")
                 .withColumn("model_output", evaluated_once(value))
-                .select(*frame.columns, F.when(is_complete(), checked).alias("risk_probability"))
+                .select(*frame.columns, F.when(has_inputs, checked).alias("risk_probability"))
             )
         return scored.withColumns(
             {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -79,29 +79,32 @@ def holdout_predictions(split: Split, model: RiskModel) -> DataFrame:
     )
 
 
+def run_of(split: Split, candidate: Candidate, measured: Mapping | None = None, **more) -> Run:
+    """A candidate's entry for the run log: its address, how it was fitted, and any metrics."""
+    return Run(
+        run_id=candidate.run_id,
+        run_name=f"{candidate.learner.name} on {candidate.feature_set}",
+        model_uri=candidate.address,
+        parameters={
+            "model_name": candidate.learner.name,
+            "feature_set": candidate.feature_set,
+            "features": ",".join(FEATURE_SETS[candidate.feature_set]),
+            "target": LABEL,
+            "validation_strategy": split.strategy,
+            "split_date": split.split_date,
+            **candidate.learner.settings,
+            **more,
+        },
+        metrics={name: measured[name] for name in _METRICS} if measured else {},
+    )
+
+
 def evaluate(split: Split, candidates: Sequence[Candidate], scores: DataFrame) -> list[Run]:
     """A run for each candidate, from its ``scores`` on the test side, which carry its run_id."""
     cards = {card.run_id: card for card in metrics.scorecard(scores, ["run_id"]).collect()}
     if not cards:
         raise ValueError("there are no test rows to evaluate on")
-    return [
-        Run(
-            run_id=candidate.run_id,
-            run_name=f"{candidate.learner.name} on {candidate.feature_set}",
-            model_uri=candidate.address,
-            parameters={
-                "model_name": candidate.learner.name,
-                "feature_set": candidate.feature_set,
-                "features": ",".join(FEATURE_SETS[candidate.feature_set]),
-                "target": LABEL,
-                "validation_strategy": split.strategy,
-                "split_date": split.split_date,
-                **candidate.learner.settings,
-            },
-            metrics={name: cards[candidate.run_id][name] for name in _METRICS},
-        )
-        for candidate in candidates
-    ]
+    return [run_of(split, candidate, cards[candidate.run_id].asDict()) for candidate in candidates]
 
 
 def _log_selection(runs: Sequence[Run], best: Run, scores: DataFrame, log: RunLog) -> None:
@@ -155,20 +158,26 @@ def select_model(
     return Selection(candidates[runs.index(best)], best.metrics["best_threshold"], comparison)
 
 
-def rank_registered(county_days: DataFrame, registry: ModelRegistry, log: RunLog) -> DataFrame:
-    """Evaluate every usable registered model on the time holdout, log it and rank it."""
+def usable_with_holdout(
+    county_days: DataFrame, registry: ModelRegistry
+) -> tuple[dict[str, RiskModel], DataFrame]:
+    """The registered models that give probabilities on these days, and the days' time holdout."""
     county_days = materialize(county_days)
-    entries = registry.entries()
-    loaded, _ = load_usable(registry, entries)
+    loaded, _ = load_usable(registry, registry.entries())
     models = passing_trial(scoring_frame(county_days), loaded)
-    holdout = time_split(materialize(labelled_frame(county_days))).test
+    return models, time_split(materialize(labelled_frame(county_days))).test
+
+
+def rank_registered(county_days: DataFrame, registry: ModelRegistry, log: RunLog) -> DataFrame:
+    """Evaluate every usable registered model on the time holdout, log it and rank it."""
+    models, holdout = usable_with_holdout(county_days, registry)
     cards = metrics.scorecard(labelled_scores(holdout, models, "model_uri"), ["model_uri"])
 
     described = ("model_uri", "model_name", "feature_set")
     measured = ("roc_auc", "average_precision", *_BEST_THRESHOLD_METRICS)
     listing = small_frame(
         log.spark,
-        (entry.asDict() for entry in entries),
+        (entry.asDict() for entry in registry.entries()),
         "model_uri string, model_name string, feature_set string, registered_at timestamp",
     )
     best_first = Window.orderBy(F.desc("best_threshold_f1"), "registered_at", "model_uri")

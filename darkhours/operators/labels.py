@@ -1,6 +1,9 @@
 """Other definitions of a major outage than one nationwide number of customers."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +43,34 @@ def population_threshold(percent: int, default: int) -> Column:
     return F.when(population > 0, percent_rounded_up(population, percent)).otherwise(default)
 
 
+@dataclass(frozen=True)
+class LabelRule:
+    """A number of ``customers``, a ``state_percentile`` of peaks, or a ``population_percent``."""
+
+    scheme: str
+    level: int
+
+    @classmethod
+    def named(cls, name: str) -> LabelRule:
+        scheme, _, level = name.rpartition("_")
+        is_known = scheme in ("customers", "state_percentile", "population_percent")
+        if not (is_known and level.isdecimal()):
+            raise ValueError(f"{name!r} is not a label rule such as state_percentile_95")
+        return cls(scheme, int(level))
+
+    @property
+    def name(self) -> str:
+        return f"{self.scheme}_{self.level}"
+
+    def threshold(self, default: int | None) -> Column:
+        """Customers from which a row is major; ``default`` where the rule has nothing to go by."""
+        return {
+            "customers": F.lit(self.level),
+            "state_percentile": F.coalesce(f"state_p{self.level}", F.lit(default)),
+            "population_percent": population_threshold(self.level, default),
+        }[self.scheme]
+
+
 def label_by_state(county_days: DataFrame, percent: int = STATE_PERCENTILE) -> DataFrame:
     """County-days labelled against a percentile of their own state's daily peaks."""
     peaks = materialize(county_days.select(*_SHOWN))

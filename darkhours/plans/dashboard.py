@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from darkhours.operators import panels, summaries
 from darkhours.operators.quality import record_reconciliation
 from darkhours.plans.job import Job
+from darkhours.plans.medallion import RISK_TABLE
 from darkhours.plans.silver import cleaned_reports
 
 
@@ -15,9 +16,14 @@ def gold_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_county_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored table of outage severity and mean predicted risk per county."""
+    """Replace the stored table of outage severity and mean predicted risk per county.
+
+    It follows the stored risk table if there is one, whichever model that was scored with.
+    """
     job = Job(spark, data_dir)
-    return job.publish("gold_county_rankings", summaries.county_rankings(job.risk_scores()))
+    stored = job.warehouse().table(RISK_TABLE)
+    scores = stored.read() if stored.exists() else job.risk_scores()
+    return job.publish("gold_county_rankings", summaries.county_rankings(scores))
 
 
 def state_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from darkhours.columns import COUNTY_DAY_KEY, FEATURES, LABEL
 from darkhours.models import metrics
 from darkhours.models.fitting import LOGISTIC
+from darkhours.models.importance import permutation_importance
 from darkhours.models.monitoring import compare_with_baselines
 from darkhours.models.scoring import labelled_scores
-from darkhours.models.selection import rank_registered
+from darkhours.models.selection import rank_registered, usable_with_holdout
 from darkhours.models.splits import time_split
 from darkhours.models.tracking import RunLog, new_run_id
 from darkhours.plans.job import Job
@@ -82,7 +83,7 @@ def holdout_metrics_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     keys = [*_PER_MODEL, "state"]
     quality = metrics.alert_quality(
-        _logistic_scores(job, ["state"]), keys, job.settings.high_risk_threshold
+        _logistic_scores(job, ["state"]), keys, job.settings.alert_threshold
     )
     return quality.select(
         *keys, "row_count", "positives", "flagged_count", "precision", "recall", "roc_auc"
@@ -101,3 +102,10 @@ def registered_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFram
     """Rank all usable registered models for promotion, and add their metrics to the run log."""
     job = Job(spark, data_dir)
     return rank_registered(job.county_days(), job.registry, RunLog(job.warehouse()))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each usable model relies on, by the ROC area lost when a feature is shuffled."""
+    job = Job(spark, data_dir)
+    models, holdout = usable_with_holdout(job.county_days(), job.registry)
+    return permutation_importance(holdout, models)

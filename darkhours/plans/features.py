@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from darkhours.columns import COUNTY_DAY_KEY
 from darkhours.operators import labels, weather
+from darkhours.operators.canonical import canonical_county_days
+from darkhours.operators.cleaning import clean_outages
 from darkhours.operators.county_days import daily_peaks, multi_source_features
 from darkhours.operators.history import calendar_days
 from darkhours.plans.job import Job
@@ -14,7 +16,7 @@ from darkhours.streaming.county_days import update_features
 def gold_county_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stream of readings into the stored table of county-days and their labels."""
     job = Job(spark, data_dir)
-    return update_features(job.silver_stream(), job.warehouse("readings"))
+    return update_features(job.silver_stream(), job.warehouse())
 
 
 def multi_source_county_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +26,15 @@ def multi_source_county_day_features(spark: SparkSession, data_dir: str) -> Data
     return multi_source_features(sources, job.settings.major_outage_threshold)
 
 
+def canonical_county_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store county-days under the register's names, with repaired codes and each report once."""
+    job = Job(spark, data_dir)
+    itemized = clean_outages(job.feed("utility_readings"), keep=("utility_id", "received_at"))
+    threshold = job.settings.major_outage_threshold
+    county_days = canonical_county_days(job.silver(), itemized, job.feed("counties"), threshold)
+    return job.publish("gold_canonical_county_days", county_days)
+
+
 def calendar_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the days without outages, so that history and label follow the calendar."""
     job = Job(spark, data_dir)

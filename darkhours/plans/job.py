@@ -4,6 +4,7 @@ from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from darkhours.models.registry import ModelRegistry
 from darkhours.models.scoring import Scorer
@@ -14,6 +15,7 @@ from darkhours.session import prepare
 from darkhours.settings import Settings
 from darkhours.sources.feeds import read_feed, stream_feed
 from darkhours.sources.warehouse import Warehouse
+from darkhours.streaming.county_days import FEATURE_TABLE, update_features
 
 # The model that jobs score with unless the session names another.
 CURRENT_MODEL = "models:/county_risk/1"
@@ -23,7 +25,8 @@ class Job:
     """The input tables in ``data_dir``, and the layers that are derived from them.
 
     The layers are lazy plans, so a job reads only the columns that it needs and stores nothing
-    that it doesn't publish. ``defaults`` are settings that apply unless the session sets them.
+    that it doesn't publish. With a base path, all jobs share one stored feature table instead.
+    ``defaults`` are settings that apply unless the session sets them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, **defaults):
@@ -32,12 +35,13 @@ class Job:
         self.data_dir = str(data_dir).rstrip("/")
         scoring = {
             "registry_path": self.data_dir,
+            "county_register": f"{self.data_dir}/counties.parquet",
             "enable_model_scoring": True,
             "model_uri": CURRENT_MODEL,
         }
         self.settings = Settings.from_session(spark, **(scoring | defaults))
 
-    def warehouse(self, name: str = "published") -> Warehouse:
+    def warehouse(self, name: str = "readings") -> Warehouse:
         """Where the job stores tables: ``<base_path>/<name>``, from which a later run resumes.
 
         Without a base path, every call gives a new and empty warehouse.
@@ -47,7 +51,7 @@ class Job:
             for setting in ("base_path", "progress_path")
             if (folder := getattr(self.settings, setting))
         }
-        return Warehouse(self.spark, replace(self.settings, **folders))
+        return Warehouse(self.spark, replace(self.settings, source_path="", **folders))
 
     def empty_warehouse(self) -> Warehouse:
         """A new warehouse with its own landing folder, whatever folders are configured."""
@@ -66,7 +70,8 @@ class Job:
         return read_feed(self.spark, self.data_dir, name)
 
     def reading_stream(self) -> DataFrame:
-        return stream_feed(self.spark, self.data_dir, "outage_readings")
+        batch = self.settings.files_per_batch
+        return stream_feed(self.spark, self.data_dir, "outage_readings", batch)
 
     def silver(self) -> DataFrame:
         return clean_readings(self.feed("outage_readings"))
@@ -74,7 +79,31 @@ class Job:
     def silver_stream(self) -> DataFrame:
         return clean_readings(self.reading_stream())
 
+    def deliveries(self) -> list[tuple[DataFrame, int]]:
+        """The silver rows of each delivery in turn, with its time of receipt as a batch number."""
+        times = F.sort_array(F.collect_set(F.unix_micros("received_at")))
+        silver = self.silver()
+        return [
+            (silver.where(F.col("received_at") == F.timestamp_micros(F.lit(time))), time)
+            for time in self.feed("outage_readings").agg(times).first()[0]
+        ]
+
+    def before_and_last_delivery(self) -> list[tuple[DataFrame, int]]:
+        """Like ``deliveries``, but with all that come before the last one as a single batch."""
+        last = self.feed("outage_readings").agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+        silver, is_last = self.silver(), F.col("received_at") >= F.timestamp_micros(F.lit(last))
+        return [(silver.where(~is_last), last - 1), (silver.where(is_last), last)]
+
+    @cached_property
+    def with_features(self) -> Warehouse:
+        """The job's warehouse, once its feature table has taken all readings that are new."""
+        warehouse = self.warehouse()
+        update_features(self.silver_stream(), warehouse)
+        return warehouse
+
     def county_days(self) -> DataFrame:
+        if self.settings.base_path or self.settings.label_rule:
+            return self.with_features.table(FEATURE_TABLE).read()
         return county_day_features(self.silver(), self.settings.major_outage_threshold)
 
     def training_rows(self) -> DataFrame:

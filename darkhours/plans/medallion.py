@@ -7,20 +7,29 @@ The first three tables take only what is new. The other three are replaced. Each
 repeated, so a refresh that was stopped anywhere is simply started again.
 """
 
-from dataclasses import replace
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
+from darkhours.models.fitting import LOGISTIC, SingleLabel
 from darkhours.models.registry import ModelRegistry
 from darkhours.models.scoring import Scorer
-from darkhours.models.selection import CANDIDATES, select_model
+from darkhours.models.selection import CANDIDATES, run_of, select_model, train_candidates
+from darkhours.models.splits import validation_split
 from darkhours.models.tracking import RunLog
 from darkhours.operators import summaries
 from darkhours.operators.cleaning import clean_outages
-from darkhours.operators.history import scoring_frame
+from darkhours.operators.history import labelled_frame, scoring_frame
+from darkhours.session import materialize
+from darkhours.sources.files import Files
 from darkhours.sources.landing import stream_landed_rows
 from darkhours.sources.warehouse import Warehouse
-from darkhours.streaming.county_days import FEATURE_TABLE, update_features
+from darkhours.streaming.county_days import (
+    FEATURE_TABLE,
+    follow_label_rule,
+    label_rule,
+    update_features,
+)
 from darkhours.streaming.flows import append_new_rows
 
 RISK_TABLE = "gold_county_risk_scores"
@@ -29,20 +38,22 @@ RISK_TABLE = "gold_county_risk_scores"
 def ingest_bronze(warehouse: Warehouse, **source_options) -> DataFrame:
     """Append the lines of the landed files that haven't been ingested yet."""
     warehouse.create_folders()
-    lines = stream_landed_rows(warehouse.spark, warehouse.landing, **source_options)
+    batch = warehouse.settings.files_per_batch
+    lines = stream_landed_rows(warehouse.spark, warehouse.landing, batch, **source_options)
     return append_new_rows(lines, warehouse, "bronze_outages")
 
 
 def clean_silver(warehouse: Warehouse) -> DataFrame:
     """Append the valid ones among the bronze rows that haven't been cleaned yet."""
-    bronze = warehouse.table("bronze_outages").stream()
+    bronze = warehouse.table("bronze_outages").stream(warehouse.settings.files_per_batch)
     cleaned = clean_outages(bronze, keep=("source_file", "processing_time"))
     return append_new_rows(cleaned, warehouse, "silver_outages")
 
 
 def merge_features(warehouse: Warehouse) -> DataFrame:
     """Merge the silver rows that haven't been counted yet into their county-days."""
-    return update_features(warehouse.table("silver_outages").stream(), warehouse)
+    silver = warehouse.table("silver_outages").stream(warehouse.settings.files_per_batch)
+    return update_features(silver, warehouse)
 
 
 def publish_risk_scores(warehouse: Warehouse, county_days: DataFrame | None = None) -> DataFrame:
@@ -50,7 +61,7 @@ def publish_risk_scores(warehouse: Warehouse, county_days: DataFrame | None = No
     if county_days is None:
         county_days = warehouse.table(FEATURE_TABLE).read()
     registry = ModelRegistry(warehouse.spark, warehouse.registry)
-    scorer = Scorer.from_settings(warehouse.settings, registry)
+    scorer = Scorer.from_settings(warehouse.scoring_settings(), registry)
     return warehouse.table(RISK_TABLE).replace(scorer.risk_table(scoring_frame(county_days)))
 
 
@@ -66,13 +77,14 @@ def refresh_county_rankings(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("gold_county_rankings").replace(summaries.county_rankings(risk_scores))
 
 
-STEPS_AFTER_INGESTION = (
-    clean_silver,
-    merge_features,
+GOLD_STEPS = (
+    follow_label_rule,
     publish_risk_scores,
     refresh_state_summary,
     refresh_county_rankings,
+    Warehouse.list_in_catalog,
 )
+STEPS_AFTER_INGESTION = (clean_silver, merge_features, *GOLD_STEPS)
 
 
 def refresh(warehouse: Warehouse, **source_options) -> None:
@@ -82,24 +94,61 @@ def refresh(warehouse: Warehouse, **source_options) -> None:
         step(warehouse)
 
 
-def switch_model(warehouse: Warehouse, model_uri: str, threshold: float) -> Warehouse:
+def refresh_gold(warehouse: Warehouse) -> None:
+    """Bring the labels, and all tables that are built on the stored features, up to date."""
+    for step in GOLD_STEPS:
+        step(warehouse)
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Merge every table's small files, and drop the superseded copies that this run wrote."""
+    tables = warehouse.stored_tables().values()
+    for table in tables:
+        table.compact()
+    warehouse.list_in_catalog()
+    for table in tables:
+        table.drop_own_superseded()
+
+
+def switch_model(warehouse: Warehouse, model_uri: str, threshold: float | None = None) -> Warehouse:
     """Regenerate the risk table and the rankings with another model; upstream tables stay.
 
-    Returns the same warehouse with the settings that later refreshes need to keep that model.
+    Without a ``threshold``, the one noted for the model applies, or else the one that it was
+    registered with. Once it has scored, the model is the active one for later refreshes. Returns
+    the same warehouse with the settings that were applied.
     """
-    settings = replace(
-        warehouse.settings,
-        base_path=warehouse.base,
-        enable_model_scoring=True,
-        model_uri=model_uri,
-        high_risk_threshold=threshold,
-    )
-    switched = Warehouse(warehouse.spark, settings)
+    chosen = {"enable_model_scoring": True, "model_uri": model_uri}
+    given = warehouse.reopened(**chosen, high_risk_threshold=threshold)
+    if (threshold := given.scoring_settings().high_risk_threshold) is None:
+        threshold = ModelRegistry(warehouse.spark, warehouse.registry).selected_threshold(model_uri)
+    switched = warehouse.reopened(**chosen, high_risk_threshold=threshold)
     publish_risk_scores(switched)
+    switched.activate(model_uri, {model_uri: switched.settings.alert_threshold})
     refresh_county_rankings(switched)
+    switched.list_in_catalog()
     return switched
 
 
+def adopt_label_rule(warehouse: Warehouse) -> Warehouse:
+    """Relabel the stored features by the configured rule, fit a model for it, and republish.
+
+    The model is the logistic one on all features. It is saved and logged with its rule, and
+    activated. If the train rows lack a label under the rule, scoring is switched off instead.
+    """
+    follow_label_rule(warehouse)
+    log, rule, address = RunLog(warehouse), label_rule(warehouse).name, ""
+    split = validation_split(materialize(labelled_frame(warehouse.table(FEATURE_TABLE).read())))
+    with suppress(SingleLabel):
+        (fitted,) = train_candidates(split, [("temporal_history", LOGISTIC)], log)
+        Files(warehouse.spark).write(f"{fitted.address}/label_rule.txt", rule.encode())
+        log.record([run_of(split, fitted, label_rule=rule)])
+        address = fitted.address
+    warehouse.activate(address, {})
+    ruled = warehouse.reopened(enable_model_scoring=None, model_uri="")
+    refresh_gold(ruled)
+    return ruled
+
+
 def retrain(warehouse: Warehouse, candidates=CANDIDATES) -> Warehouse:
     """Train on the feature table, register the winner, and ``switch_model`` to it."""
     spark, settings = warehouse.spark, warehouse.settings

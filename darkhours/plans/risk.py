@@ -1,23 +1,39 @@
 """Jobs that score county-days."""
 
+import logging
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, RISK_COLUMNS
-from darkhours.models.kinds import PythonModel
+from darkhours.models.kinds import PythonModel, UnusableModel, load_saved_model
 from darkhours.models.monitoring import flag_reasons, monthly_hit_rates
-from darkhours.models.portable import RuleOfThumb
+from darkhours.models.portable import LinearOdds, RuleOfThumb
 from darkhours.models.scoring import Scorer, load_usable, score_changes, trial_report
+from darkhours.models.tracking import Run, RunLog, new_run_id
 from darkhours.operators.history import scoring_frame
+from darkhours.operators.weather import with_weather
 from darkhours.plans import medallion
 from darkhours.plans.job import Job
-from darkhours.streaming.county_days import FEATURE_TABLE
+from darkhours.session import materialize
 from darkhours.streaming.risk import LiveRiskTable
 
 # The registered forest that is set against the current model.
 CHALLENGER_MODEL = "models:/county_risk/2"
+# Hand-set models, each with the inputs that it takes. The feeds have no snow depth.
+EXAMPLE_MODELS = {
+    "severity": (
+        LinearOdds(-3, 4000, 50, -1_000_000, 8000),
+        ("max_customers_out", "outage_observations", "total_customers_out", "avg_customers_out"),
+    ),
+    "wind": (LinearOdds(-5, 6, 2), ("wind_gust_ms", "rolling_7_day_major_outages")),
+    "snow": (LinearOdds(-4, 10), ("snow_depth_cm",)),
+}
+
+_LOG = logging.getLogger(__name__)
 
 
 def gold_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +61,42 @@ def custom_model_scoring(spark: SparkSession, data_dir: str, model: Any = None)
     """
     job = Job(spark, data_dir)
     model = RuleOfThumb() if model is None else model
-    scorer = Scorer(PythonModel(model), type(model).__name__, job.settings.high_risk_threshold)
+    scorer = Scorer(PythonModel(model), type(model).__name__, job.settings.alert_threshold)
     scores = scorer.risk_table(scoring_frame(job.county_days()))
     return scores.select(*COUNTY_DAY_KEY, *RISK_COLUMNS)
 
 
+def score_by_model_signature(
+    spark: SparkSession,
+    data_dir: str,
+    models: Mapping[str, tuple[Any, Sequence[str]]] = EXAMPLE_MODELS,
+) -> DataFrame:
+    """Save each model with its inputs, reload it, and feed it just the outage or weather it names.
+
+    A model that names an unknown input is refused with a warning, and the others go on.
+    """
+    job = Job(spark, data_dir)
+    log, runs = RunLog(job.warehouse()), []
+    features = scoring_frame(job.county_days())
+    available = materialize(with_weather(features, job.feed("weather_days")))
+    scores = [Scorer().risk_table(available.limit(0))]
+    for name, (estimator, inputs) in models.items():
+        run_id = new_run_id()
+        address = log.artifact(run_id, "model")
+        try:
+            PythonModel(estimator, inputs=inputs).save(spark, address)
+            model = load_saved_model(spark, address)
+            model.save_example(available, address)
+        except UnusableModel as refusal:
+            _LOG.warning("the model %s is refused: %s", name, refusal)
+            continue
+        runs.append(Run(name, address, {"features": ",".join(inputs)}, {}, run_id))
+        scores.append(Scorer(model, name, job.settings.alert_threshold).risk_table(available))
+    log.record(runs)
+    model_name = F.col("model_uri").alias("model_name")
+    return reduce(DataFrame.unionByName, scores).select(model_name, *COUNTY_DAY_KEY, *RISK_COLUMNS)
+
+
 def risk_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the three features that did most to get each high-risk county-day flagged."""
     job = Job(spark, data_dir)
@@ -57,9 +104,13 @@ def risk_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_flag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each month's high-risk flags against what followed, to notice a model going stale."""
-    job = Job(spark, data_dir)
-    return monthly_hit_rates(job.county_days(), job.scorer)
+    """Check each month's published flags against what followed, to notice a model going stale.
+
+    The risk table is read as it is stored, and published first only if there is none.
+    """
+    stored = Job(spark, data_dir).warehouse().table(medallion.RISK_TABLE)
+    scores = stored.read() if stored.exists() else gold_risk_scores(spark, data_dir)
+    return monthly_hit_rates(scores)
 
 
 def scoring_model_guards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +125,9 @@ def rescore_with_new_model(
 ) -> DataFrame:
     """Switch the stored risk table to another model, and show what that changes per county."""
     job = Job(spark, data_dir)
-    warehouse = job.warehouse()
-    warehouse.table(FEATURE_TABLE).replace(job.county_days())
+    warehouse = job.with_features
     old = medallion.publish_risk_scores(warehouse)
-    medallion.switch_model(warehouse, new_model, job.settings.high_risk_threshold)
+    medallion.switch_model(warehouse, new_model, job.settings.alert_threshold)
     return score_changes(old, warehouse.table(medallion.RISK_TABLE).read())
 
 
@@ -87,11 +137,9 @@ def incremental_risk_score_upsert(spark: SparkSession, data_dir: str) -> DataFra
     A delivery's batch number is its time of receipt, so merging it again changes nothing.
     """
     job = Job(spark, data_dir)
-    silver, received = job.silver(), F.unix_micros("received_at")
-    last = job.feed("outage_readings").agg(F.max(received)).first()[0] or 0
-    last_received = F.timestamp_micros(F.lit(last))
+    earlier, (delivery, last) = job.before_and_last_delivery()
     table = LiveRiskTable(job.empty_warehouse(), job.scorer)
-    table.merge(silver.where(F.col("received_at") < last_received), batch_no=last - 1)
-    table.merge(silver.where(F.col("received_at") == last_received), batch_no=last)
+    table.merge(*earlier)
+    table.merge(delivery, last)
     change_type = F.when(F.col("merged_in") == last, F.col("change_type")).otherwise("unchanged")
     return table.read().select(*COUNTY_DAY_KEY, *RISK_COLUMNS, change_type.alias("change_type"))

@@ -23,7 +23,7 @@ def silver_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid readings to the silver table, with standard names, times and counts."""
     job = Job(spark, data_dir)
     cleaned = job.silver_stream().drop("received_at")
-    return append_new_rows(cleaned, job.warehouse("readings"), "silver_outages")
+    return append_new_rows(cleaned, job.warehouse(), "silver_outages")
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table has a stream and a checkpoint of its own, so each gets its rows exactly once.
     """
     job = Job(spark, data_dir)
-    warehouse = job.warehouse("readings")
+    warehouse = job.warehouse()
     flows = {
         "silver_outages": job.silver_stream().drop("received_at"),
         "silver_quarantine": rejected_rows(job.reading_stream()),

@@ -9,28 +9,28 @@ from darkhours.streaming import closing, county_days, readings
 def stream_county_day_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert county-days and log every delivery's revision, including labels that it flips."""
     job = Job(spark, data_dir)
-    return county_days.revise_features(job.silver_stream(), job.warehouse("readings"))
+    return county_days.revise_features(job.silver_stream(), job.warehouse())
 
 
 def stream_closed_county_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each county-day once, 24 hours of event time after it ends; drop what comes later."""
     job = Job(spark, data_dir)
-    return closing.close_county_days(job.silver(), job.warehouse("readings"))
+    return closing.close_county_days(job.silver_stream(), job.warehouse())
 
 
 def stream_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running totals of the readings per state, with an estimated number of counties."""
     job = Job(spark, data_dir)
-    return readings.update_live_state_summary(job.silver_stream(), job.warehouse("readings"))
+    return readings.update_live_state_summary(job.silver_stream(), job.warehouse())
 
 
 def stream_major_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per county and day, for the first reading that makes it a major outage."""
     job = Job(spark, data_dir)
-    return readings.raise_alerts(job.silver_stream(), job.warehouse("readings"))
+    return readings.raise_alerts(job.silver_stream(), job.warehouse())
 
 
 def stream_latest_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current reading per county and run, so that revised files replace earlier values."""
     job = Job(spark, data_dir)
-    return readings.update_latest_readings(job.silver_stream(), job.warehouse("readings"))
+    return readings.update_latest_readings(job.silver_stream(), job.warehouse())

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, LABEL, RISK_COLUMNS
 from darkhours.models import diagnostics, experiments, selection, splits
+from darkhours.models.calibration import recalibrated
 from darkhours.models.fitting import BOOSTING, FEATURE_SETS, FOREST, LOGISTIC
 from darkhours.models.label_search import search_label_rules
 from darkhours.models.tracking import RunLog
 from darkhours.plans import medallion
 from darkhours.plans.job import Job
 from darkhours.session import materialize, small_frame
-from darkhours.streaming.county_days import FEATURE_TABLE
 
 
 def _labels(job: Job) -> DataFrame:
@@ -63,8 +63,10 @@ def train_test_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a logistic model per feature set, and return their scaling and weights."""
     split, log = _split_and_log(Job(spark, data_dir))
+    fits = selection.train_candidates(split, [(name, LOGISTIC) for name in FEATURE_SETS], log)
+    log.record(selection.run_of(split, fit) for fit in fits)
     records = []
-    for fit in selection.train_candidates(split, [(name, LOGISTIC) for name in FEATURE_SETS], log):
+    for fit in fits:
         intercept = {"feature": "intercept", "weight": fit.model.intercept}
         terms = [intercept, *map(vars, fit.model.terms)]
         records += [{"feature_set": fit.feature_set, **term} for term in terms]
@@ -76,6 +78,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the random forest on all features, and return its holdout predictions."""
     split, log = _split_and_log(Job(spark, data_dir))
     (forest,) = selection.train_candidates(split, [("temporal_history", FOREST)], log)
+    log.record([selection.run_of(split, forest)])
     return selection.holdout_predictions(split, forest.model)
 
 
@@ -97,15 +100,17 @@ def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_register_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, register the winner, and publish risk scores with it and its own alert threshold."""
-    job = Job(spark, data_dir, registry_path="")
-    warehouse = job.warehouse()
-    warehouse.table(FEATURE_TABLE).replace(job.county_days())
-    warehouse = medallion.retrain(warehouse)
+    warehouse = medallion.retrain(Job(spark, data_dir, registry_path="").with_features)
     threshold = F.lit(warehouse.settings.high_risk_threshold).alias("high_risk_threshold")
     scores = warehouse.table(medallion.RISK_TABLE).read()
     return scores.select(*COUNTY_DAY_KEY, "major_outage", *RISK_COLUMNS, threshold, "model_uri")
 
 
+def recalibrated_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the balanced model's probabilities to observed rates, and compare the Brier scores."""
+    return recalibrated(materialize(Job(spark, data_dir).training_rows()))
+
+
 def weather_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether the day's weather improves the prediction for the next observed day."""
     job = Job(spark, data_dir)

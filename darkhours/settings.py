@@ -27,10 +27,16 @@ class Settings:
         registry_path: Folder of the model registry; ``<base_path>/registry`` if empty.
         feature_table: Catalog table to train on instead of the stored feature table.
         major_outage_threshold: Customers without power from which an outage is major.
-        enable_model_scoring: Switches scoring on, provided that ``model_uri`` is set too.
+        label_rule: Instead of that, ``state_percentile_<n>``, ``population_percent_<n>`` or
+            ``customers_<n>``; it decides the labels of the stored feature table.
+        county_register: Parquet table of the counties, for a rule by population.
+        enable_model_scoring: Switches scoring on or off. Like the next two, it follows the
+            warehouse's active model if it is unset.
         model_uri: ``models:/<name>/<version>``, or the folder of a saved model.
         high_risk_threshold: Probability from which a county-day is flagged.
         registered_model_name: Name under which training registers its winner.
+        files_per_batch: The most files that any stream takes in one batch; 0 for no limit.
+        catalog_database: Database of the session's catalog in which refreshes list the tables.
     """
 
     base_path: str = ""
@@ -39,13 +45,17 @@ class Settings:
     registry_path: str = ""
     feature_table: str = ""
     major_outage_threshold: int = MAJOR_OUTAGE_THRESHOLD
-    enable_model_scoring: bool = False
+    label_rule: str = ""
+    county_register: str = ""
+    enable_model_scoring: bool | None = None
     model_uri: str = ""
-    high_risk_threshold: float = HIGH_RISK_THRESHOLD
+    high_risk_threshold: float | None = None
     registered_model_name: str = "outage_risk_model"
+    files_per_batch: int = 0
+    catalog_database: str = ""
 
     def __post_init__(self) -> None:
-        if not 0 <= self.high_risk_threshold <= 1:
+        if not 0 <= self.alert_threshold <= 1:
             raise ValueError(f"high_risk_threshold {self.high_risk_threshold} is not within [0, 1]")
 
     @classmethod
@@ -57,12 +67,18 @@ class Settings:
             text = spark.conf.get(key, spark.conf.get(f"spark.{key}", None))
             if text is None:
                 continue
+            kind = field.type.removesuffix(" | None")
             try:
-                values[field.name] = _PARSERS[field.type](text.strip())
+                values[field.name] = _PARSERS[kind](text.strip())
             except ValueError as error:
-                raise ValueError(f"{key} must be of type {field.type}, not {text!r}") from error
+                raise ValueError(f"{key} must be of type {kind}, not {text!r}") from error
         return cls(**values)
 
     @property
     def scoring_is_on(self) -> bool:
-        return self.enable_model_scoring and bool(self.model_uri)
+        return bool(self.enable_model_scoring and self.model_uri)
+
+    @property
+    def alert_threshold(self) -> float:
+        """``high_risk_threshold``, or the usual one if it is unset."""
+        return HIGH_RISK_THRESHOLD if self.high_risk_threshold is None else self.high_risk_threshold

@@ -10,6 +10,10 @@ SCHEMAS = {
         "fips_code string, county string, state string, sum bigint, run_start_time string, "
         "source_file string, received_at timestamp"
     ),
+    "utility_readings": (
+        "utility_id bigint, fips_code string, county string, state string, sum bigint, "
+        "run_start_time string, source_file string, received_at timestamp"
+    ),
     "outage_csv_lines": "file_name string, line_no bigint, line_text string",
     "utility_reports": (
         "report_id bigint, county_fips string, event_timestamp string, state string, "
@@ -38,10 +42,12 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 0
+) -> DataFrame:
     """The same table as a stream that takes each of its files once."""
     path = f"{data_dir}/{name}.parquet"
     if Files(spark).is_file(path):
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
         path = f"{data_dir}/{{{name}}}.parquet"
-    return file_stream(spark, SCHEMAS[name]).parquet(path)
+    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(path)

@@ -6,14 +6,19 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+_FULL_FILE_BYTES = 128 << 20
 
-def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    """A reader that takes every file once.
+
+def file_stream(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int = 0
+) -> DataStreamReader:
+    """A reader that takes every file once, and at most ``files_per_batch`` at a time unless 0.
 
     By default Spark silently ignores a file that is a week older than the newest one it has
     seen, as a backfilled file often is.
     """
-    return spark.readStream.schema(schema).option("maxFileAge", "100000d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "100000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class Files:
@@ -51,10 +56,15 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def move(self, source: str, target: str) -> None:
-        system, location = self._locate(source)
-        if not system.rename(location, self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+    def full_files(self, folders: list[str]) -> int:
+        """How many files of a good size the content of some folders would make."""
+        located = map(self._locate, folders)
+        size = sum(system.getContentSummary(location).getLength() for system, location in located)
+        return size // _FULL_FILE_BYTES + 1
+
+    def remove_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.delete(location, True)
 
     def read(self, path: str) -> bytes | None:
         """The content of a small file, or None if there is no such file."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +14,24 @@ from pyspark.sql.types import StructType
 from darkhours.columns import BOOKKEEPING
 from darkhours.sources.files import Files, file_stream
 
+# True in a revised row whose key is gone.
+DELETED = f"{BOOKKEEPING}deleted"
+
+_VERSION = f"{BOOKKEEPING}version"
 _EDITION = "edition-"
 _MONTH = "month"
 _BATCH = "batch"
+_WITH_REVISIONS = f"""
+    SELECT {{columns}} FROM {{stored}} LEFT ANTI JOIN {{revised}} USING ({{key}})
+    UNION ALL
+    SELECT {{columns}} FROM (
+        SELECT *, row_number() OVER (PARTITION BY {{key}} ORDER BY {_VERSION} DESC) AS age
+        FROM {{revised}}
+    ) WHERE age = 1 AND {DELETED} IS NOT TRUE
+"""
+
+# The folders that this process has written, and so the only ones that it may remove.
+_own_editions: set[str] = set()
 
 
 def month_of(dated_by: str) -> Column:
@@ -31,7 +46,10 @@ class Card:
     Attributes:
         description: What the table holds, in a sentence.
         schema: The columns, as Spark writes them in JSON.
-        folders: Per part of the table, such as a month, the subfolder with its current rows.
+        folders: Per part of the table, such as a month, the subfolder with its rows.
+        revisions: Per month, the subfolders with rows that replace those of the same ``key``.
+        key, dated_by: The columns that identify a row, and the one that gives its month.
+        version: How often the card has been written.
         batch_no: The last numbered batch whose changes the rows include.
         properties: Settings that the rows depend on.
     """
@@ -39,16 +57,25 @@ class Card:
     description: str = ""
     schema: dict = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
+    revisions: dict[str, list[str]] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    dated_by: str = ""
+    version: int = 0
     batch_no: int | None = None
     properties: dict = field(default_factory=dict)
 
+    def subfolders(self, parts: Iterable[str]) -> tuple[list[str], list[str]]:
+        """The subfolders of some parts, and those of their revisions."""
+        parts = [part for part in parts if part in self.folders]
+        revised = [folder for part in parts for folder in self.revisions.get(part, ())]
+        return [self.folders[part] for part in parts], revised
+
 
 class Table:
     """A Parquet table with one writer at a time.
 
     Rows are replaced by writing a new subfolder and then pointing the card at it. A job that
-    fails therefore leaves the table as it was, a job can read the rows that it replaces, and a
-    running reader is never disturbed. Nothing is deleted; see ``superseded_folders``.
+    fails therefore leaves the table as it was, and a job can read the rows that it replaces.
     """
 
     def __init__(self, spark: SparkSession, path: str, description: str = ""):
@@ -67,6 +94,10 @@ class Table:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return Card(**json.loads(text))
 
+    def property(self, name: str, default=None):
+        """One of the card's ``properties``, or ``default`` if it or the table is missing."""
+        return self._card_or_blank().properties.get(name, default)
+
     def has_batch(self, batch_no: int) -> bool:
         """Whether the batch has been stored already. Batches come with rising numbers."""
         last = self._card_or_blank().batch_no
@@ -76,14 +107,33 @@ class Table:
         """The rows with their bookkeeping; if ``months`` are given, no other month is opened."""
         card = self.card()
         parts = card.folders if months is None else (f"{_MONTH}={month}" for month in months)
-        paths = [f"{self.path}/{card.folders[part]}" for part in parts if part in card.folders]
-        return self.spark.read.schema(StructType.fromJson(card.schema)).parquet(*paths)
+        return self._scan(card, parts)
 
     def read(self) -> DataFrame:
         """The current rows."""
         rows = self.scan()
         return rows.drop(*(name for name in rows.columns if name.startswith(BOOKKEEPING)))
 
+    def as_sql(self) -> str:
+        """A query for the current rows that names nothing but their folders."""
+        card = self.card()
+        fields = [f for f in StructType.fromJson(card.schema) if not f.name.startswith(BOOKKEEPING)]
+        stored, revised = card.subfolders(card.folders)
+
+        def source(folders: list[str]) -> str:
+            which = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
+            return f"(SELECT * FROM parquet.`{self.path}/{which}`)"
+
+        if not any(self._files.children(f"{self.path}/{folder}") for folder in stored):
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        return (_WITH_REVISIONS if revised else "SELECT {columns} FROM {stored}").format(
+            columns=", ".join(f"`{f.name}`" for f in fields),
+            key=", ".join(card.key),
+            stored=source(stored),
+            revised=source(revised),
+        )
+
     def declare(self, schema: StructType) -> None:
         """Create a table that is only ever appended to. Its files lie directly in ``path``."""
         if not self.exists():
@@ -93,42 +143,65 @@ class Table:
         self.declare(rows.schema)
         rows.write.mode("append").parquet(self.path)
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int = 0) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
         schema = StructType.fromJson(self.card().schema)
-        return file_stream(self.spark, schema).parquet(self.path)
+        return file_stream(self.spark, schema, files_per_batch).parquet(self.path)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **card) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        edition = _new_edition()
-        rows.write.parquet(f"{self.path}/{edition}")
-        self._commit(rows.schema, folders={"all": edition})
+        self._commit(rows.schema, folders={"all": self._write(rows)}, revisions={}, **card)
         return self.read()
 
     def append_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Add a numbered batch of rows, unless it has been added before."""
-        if self.has_batch(batch_no):
-            return
-        edition, folders = _new_edition(), self._folders_per(_BATCH)
-        rows.write.parquet(f"{self.path}/{edition}")
-        folders[f"{_BATCH}={batch_no}"] = edition
-        self._commit(rows.schema, folders=folders, batch_no=batch_no)
-
-    def replace_months(self, rows: DataFrame, dated_by: str, **card) -> None:
-        """Replace the months that ``rows`` fall in, and the fields in ``card`` along with them.
-
-        A large month is written by several tasks and a small one by a single task.
+        if not self.has_batch(batch_no):
+            folders = self._folders_per(_BATCH) | {f"{_BATCH}={batch_no}": self._write(rows)}
+            self._commit(rows.schema, folders=folders, batch_no=batch_no)
+
+    def remove_from_batches(self, unwanted: Column, **card) -> None:
+        """Take rows out of a table of batches, rewriting only the batches that hold any."""
+        stored, folders = self.card(), self._folders_per(_BATCH)
+        edition = F.element_at(F.split(F.input_file_name(), "/"), -2).alias("edition")
+        holding = self.scan().where(unwanted).select(edition).agg(F.collect_set("edition"))
+        editions = holding.first()[0]
+        if parts := [part for part, folder in folders.items() if folder in editions]:
+            rest = self._scan(stored, parts).where(~unwanted.eqNullSafe(True))
+            folders = {part: folders[part] for part in folders if part not in parts}
+            folders[parts[0]] = self._write(rest)
+        self._commit(StructType.fromJson(stored.schema), folders=folders, **card)
+
+    def revise(self, rows: DataFrame, key: Sequence[str], dated_by: str, **card) -> None:
+        """Insert or replace ``rows`` by their ``key``, or remove those marked as ``DELETED``.
+
+        Only these rows are written, beside their months, and the fields in ``card`` with them.
         """
-        edition, folders = _new_edition(), self._folders_per(_MONTH)
-        by_month = rows.withColumn(_MONTH, month_of(dated_by)).hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(f"{self.path}/{edition}")
-        written = self._files.children(f"{self.path}/{edition}")
-        folders |= {part: f"{edition}/{part}" for part in written}
-        self._commit(rows.schema, folders=folders, **card)
+        earlier, folders = self._card_or_blank(), self._folders_per(_MONTH)
+        marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        versioned = marked.withColumn(_VERSION, F.lit(earlier.version).cast("bigint"))
+        for part, folder in self._write_months(versioned, dated_by).items():
+            if folders.setdefault(part, folder) != folder:
+                earlier.revisions.setdefault(part, []).append(folder)
+        card |= {"revisions": earlier.revisions, "key": list(key), "dated_by": dated_by}
+        self._commit(rows.drop(DELETED).schema, folders=folders, **card)
+
+    def compact(self) -> None:
+        """Fold revisions into their months, or all batches into one, without changing a row."""
+        card = self.card()
+        if card.revisions:
+            rows = self._scan(card, card.revisions)
+            folders = {part: card.folders[part] for part in card.folders.keys() - card.revisions}
+            folders |= self._write_months(rows, card.dated_by)
+            self._commit(rows.schema, folders=folders, revisions={})
+        elif len(batches := [part for part in card.folders if part.startswith(_BATCH)]) > 1:
+            files = self._files.full_files([f"{self.path}/{f}" for f in card.folders.values()])
+            rows = self.scan().coalesce(files)
+            self._commit(rows.schema, folders={batches[0]: self._write(rows)})
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced rows and of failed writes, as long as no write is under way."""
-        current = set(self.card().folders.values())
+        card = self.card()
+        current = set().union(*card.subfolders(card.folders))
         partly_current = {folder.partition("/")[0] for folder in current} - current
         found = []
         for name in self._files.children(self.path):
@@ -138,6 +211,43 @@ class Table:
                 found.append(name)
         return [f"{self.path}/{folder}" for folder in found if folder not in current]
 
+    def drop_own_superseded(self) -> None:
+        """Remove the ``superseded_folders`` that this process wrote; no other is ever removed."""
+        for folder in self.superseded_folders():
+            if {folder, folder.rpartition("/")[0]} & _own_editions:
+                self._files.remove_folder(folder)
+
+    def data_files(self) -> int:
+        """The number of Parquet files in the table's storage, superseded ones included."""
+        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+        return listing.option("recursiveFileLookup", True).load(self.path).count()
+
+    def _scan(self, card: Card, parts: Iterable[str]) -> DataFrame:
+        def rows_in(folders: list[str], schema: StructType) -> DataFrame:
+            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+
+        stored, revised = card.subfolders(parts)
+        rows = rows_in(stored, StructType.fromJson(card.schema))
+        if not revised:
+            return rows
+        marked = StructType.fromJson(card.schema).add(_VERSION, "long").add(DELETED, "boolean")
+        names = {"columns": ", ".join(rows.columns), "key": ", ".join(card.key)}
+        query = _WITH_REVISIONS.format(**names, stored="{stored}", revised="{revised}")
+        return self.spark.sql(query, stored=rows, revised=rows_in(revised, marked))
+
+    def _write(self, rows: DataFrame, *partitioned_by: str) -> str:
+        edition = f"{_EDITION}{uuid.uuid4().hex}"
+        _own_editions.add(f"{self.path}/{edition}")
+        rows.write.partitionBy(*partitioned_by).parquet(f"{self.path}/{edition}")
+        return edition
+
+    def _write_months(self, rows: DataFrame, dated_by: str) -> dict[str, str]:
+        """A large month is written by several tasks and a small one by a single task."""
+        by_month = rows.withColumn(_MONTH, month_of(dated_by)).hint("rebalance", _MONTH)
+        edition = self._write(by_month, _MONTH)
+        written = self._files.children(f"{self.path}/{edition}")
+        return {part: f"{edition}/{part}" for part in written}
+
     def _card_or_blank(self) -> Card:
         return self.card() if self.exists() else Card()
 
@@ -148,10 +258,7 @@ class Table:
         return folders
 
     def _commit(self, schema: StructType, **changes) -> None:
+        card = self._card_or_blank()
         changes |= {"description": self.description, "schema": schema.jsonValue()}
-        card = replace(self._card_or_blank(), **changes)
+        card = replace(card, version=card.version + 1, **changes)
         self._files.write(self._card_path, json.dumps(asdict(card)).encode())
-
-
-def _new_edition() -> str:
-    return f"{_EDITION}{uuid.uuid4().hex}"

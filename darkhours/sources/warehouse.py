@@ -1,5 +1,11 @@
 """Where things are stored under a base folder, and what each table is for."""
 
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from darkhours.session import fresh_folder, prepare
@@ -19,6 +25,8 @@ DESCRIPTIONS = {
     "gold_revised_county_days": "The county-day features, each with the number of its revision.",
     "gold_county_day_revisions": "Each county-day as it stood after each delivery that touched it.",
     "gold_closed_county_days": "County-days as they stood when their day closed.",
+    "open_county_days": "County-days whose day hasn't closed yet.",
+    "gold_canonical_county_days": "County-days under the register's names, each report once.",
     "gold_county_day_weather": "County-days with the day's temperature, precipitation and wind.",
     "gold_county_risk_scores": "County-days with their recent history and predicted risk.",
     "gold_live_county_days": "The county-day features that the live risk table follows.",
@@ -28,7 +36,7 @@ DESCRIPTIONS = {
     "gold_live_state_summary": "Running totals of the reading stream per state.",
     "gold_county_rankings": "Outage severity and mean predicted risk per county.",
     "major_outage_alerts": "The first reading that made each county-day a major outage.",
-    "late_data_report": "Per delivery, the watermark that it met and what was dropped as late.",
+    "late_data_report": "Per delivery, the mark that it met and what was dropped as late.",
     "model_runs": "Parameters, metrics and model address of every training or evaluation run.",
 }
 
@@ -44,8 +52,34 @@ class Warehouse:
         self.landing = self.settings.source_path or f"{self.base}/landing"
         self.registry = self.settings.registry_path or f"{self.base}/registry"
         self.artifacts = f"{self.base}/artifacts"
+        self._active_model = f"{self.base}/active_model.json"
         self._progress = self.settings.progress_path or f"{self.base}/progress"
 
+    def reopened(self, **settings) -> Warehouse:
+        """The same folders under other settings."""
+        return Warehouse(self.spark, replace(self.settings, base_path=self.base, **settings))
+
+    def _activation(self) -> dict:
+        stored = Files(self.spark).read(self._active_model)
+        return json.loads(stored) if stored else {"model_uri": "", "thresholds": {}}
+
+    def activate(self, model_uri: str, thresholds: Mapping[str, float]) -> None:
+        """Have later refreshes score with a model, or with none, and note models' thresholds."""
+        known = self._activation()["thresholds"] | dict(thresholds)
+        content = json.dumps({"model_uri": model_uri, "thresholds": known})
+        Files(self.spark).write(self._active_model, content.encode())
+
+    def scoring_settings(self) -> Settings:
+        """The settings, with the active model and its threshold where they leave those unset."""
+        given, active = self.settings, self._activation()
+        model_uri = given.model_uri or active["model_uri"]
+        stored = {
+            "enable_model_scoring": bool(active["model_uri"]),
+            "high_risk_threshold": active["thresholds"].get(model_uri),
+        }
+        unset = {name: value for name, value in stored.items() if getattr(given, name) is None}
+        return replace(given, model_uri=model_uri, **unset)
+
     def create_folders(self) -> None:
         """Create the folders that must exist before the first file lands."""
         files = Files(self.spark)
@@ -66,6 +100,16 @@ class Warehouse:
         for name, table in self.stored_tables().items():
             table.read().createOrReplaceTempView(name)
 
+    def list_in_catalog(self) -> None:
+        """Point a described view in ``catalog_database``, if set, at each table's current rows."""
+        if not (database := self.settings.catalog_database):
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name, table in self.stored_tables().items():
+            comment = table.description.replace("'", "\\'")
+            view = f"VIEW `{database}`.{name} COMMENT '{comment}'"
+            self.spark.sql(f"CREATE OR REPLACE {view} AS {table.as_sql()}")
+
     def progress(self, name: str) -> str:
         """The checkpoint folder of the stream that feeds the table ``name``."""
         return f"{self._progress}/{name}"

@@ -1,130 +1,91 @@
-"""County-days that are emitted once, when an event-time watermark closes their day.
+"""County-days that are emitted once, when an event-time mark closes their day.
 
-A watermark moves between micro-batches, so what counts as late depends on how rows are batched.
-To make that a property of the data, deliveries are let into the stream's inbox one at a time,
-in the order in which they were received. That takes a file system that renames folders atomically.
+Spark's own watermark moves between micro-batches, so what it drops depends on how files happen to
+be batched. Here the mark moves between deliveries, however many of them a batch holds. The file
+stream's checkpoint alone decides what is new, and every new reading is either counted or reported.
 """
 
 import logging
-import uuid
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from darkhours.columns import COUNTY_DAY_KEY, OUTAGE_MEASURES
-from darkhours.operators.county_days import feature_columns, reading_totals, with_county_code
-from darkhours.session import configured, small_frame
-from darkhours.sources.files import Files, file_stream
+from darkhours.operators.county_days import feature_inputs, features_from_totals, reading_totals
+from darkhours.operators.ordering import with_preceding
+from darkhours.session import materialize
 from darkhours.sources.warehouse import Warehouse
-from darkhours.streaming.flows import checkpoint_for
+from darkhours.streaming.flows import handle_new_rows
 
 CLOSED_TABLE = "gold_closed_county_days"
-GRACE = "24 hours"
+OPEN_TABLE = "open_county_days"
+REPORT_TABLE = "late_data_report"
+GRACE = timedelta(hours=24)
 
 _LOG = logging.getLogger(__name__)
-_REPORT_SCHEMA = (
-    "batch_no bigint, watermark string, input_rows bigint, late_groups_dropped bigint, "
-    "open_county_days bigint"
-)
-_STREAM_CONF = {
-    # Judge lateness by the watermark that the previous batch left, not by the one before it.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    # The next delivery's batch emits what this one closed; only the last needs an extra batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-
-class DeliveryInbox:
-    """A folder into which whole deliveries are moved, each as a folder of any number of files."""
-
-    def __init__(self, warehouse: Warehouse):
-        self.path = f"{warehouse.base}/inbox"
-        self._staging = f"{warehouse.base}/staging/{uuid.uuid4().hex}"
-        self._files = Files(warehouse.spark)
-        self._files.make_folder(self.path)
-
-    def _deliveries(self, folder: str) -> list[int]:
-        names = (name.partition("delivery=")[2] for name in self._files.children(folder))
-        return sorted(int(name) for name in names if name)
-
-    def stage(self, rows: DataFrame) -> list[int]:
-        """Set aside the deliveries that are newer than all admitted ones; returns them in order."""
-        admitted = self._deliveries(self.path)
-        if admitted:
-            rows = rows.where(F.col("received_at") > F.timestamp_micros(F.lit(admitted[-1])))
-        rows = rows.withColumn("delivery", F.unix_micros("received_at"))
-        rows.write.partitionBy("delivery").parquet(self._staging)
-        return self._deliveries(self._staging)
-
-    def admit(self, delivery: int) -> None:
-        self._files.move(f"{self._staging}/delivery={delivery}", f"{self.path}/delivery={delivery}")
-
-    def admit_nothing(self, rows: DataFrame) -> None:
-        """Give the stream an empty file, and so a batch in which to act on its watermark."""
-        rows.limit(0).write.mode("append").parquet(f"{self.path}/empty")
-
-
-def closing_county_days(silver: DataFrame, threshold: int, grace: str = GRACE) -> DataFrame:
-    """A stream of county-days, each complete once event time is ``grace`` past its end."""
-    return (
-        silver.withWatermark("event_timestamp", grace)
-        .groupBy(F.window("event_timestamp", "1 day"), "fips_code", "state", "county")
-        .agg(*reading_totals())
-        .withColumn("event_date", F.to_date("window.start"))
-        .select(*COUNTY_DAY_KEY, *feature_columns(threshold))
-        .select(*COUNTY_DAY_KEY, *OUTAGE_MEASURES, "major_outage")
+_MICROSECOND = timedelta(microseconds=1)
+
+
+def _is_closed(latest_event: Column, grace: timedelta) -> Column:
+    """Whether a row's day ended ``grace`` or more before a time in microseconds, if any."""
+    day_end = (F.unix_date("event_date").cast("bigint") + 1) * (timedelta(days=1) // _MICROSECOND)
+    return (day_end + grace // _MICROSECOND <= latest_event).eqNullSafe(True)
+
+
+def _judged_totals(batch: DataFrame, latest_event: int | None, grace: timedelta) -> DataFrame:
+    """Totals per county-day and delivery, which ``is_late`` if something earlier closed the day."""
+    newest = F.max(F.unix_micros("event_timestamp")).alias("newest")
+    totals = materialize(
+        batch.groupBy(*COUNTY_DAY_KEY, "received_at").agg(*reading_totals(), newest)
+    )
+    deliveries = totals.groupBy("received_at").agg(F.max("newest").alias("newest"))
+    marks = with_preceding(deliveries, [], ["received_at"], {"newest": F.max})
+    seen = F.greatest("newest_before", F.lit(latest_event).cast("bigint")).alias("seen")
+    return totals.join(marks.select("received_at", seen), "received_at").withColumn(
+        "is_late", _is_closed(F.col("seen"), grace)
     )
 
 
-def _catch_up(query: StreamingQuery, reports: dict[int, dict]) -> None:
-    """Work off the inbox, and note what the batch dropped.
+def _report(totals: DataFrame, batch_no: int, grace: timedelta) -> DataFrame:
+    readings = F.col("outage_observations")
+    return totals.groupBy(F.lit(batch_no).cast("bigint").alias("batch_no"), "received_at").agg(
+        F.timestamp_micros(F.max("seen") - grace // _MICROSECOND).alias("mark"),
+        F.sum(readings).alias("input_rows"),
+        F.sum(F.when(F.col("is_late"), readings).otherwise(0)).alias("late_rows_dropped"),
+    )
 
-    Spark counts late rows after its partial aggregation, so the count is one of groups.
-    """
-    query.processAllAvailable()
-    for progress in query.recentProgress[-2:]:
-        if not progress.numInputRows or progress.batchId in reports:
-            continue
-        state = progress.stateOperators[0]
-        reports[progress.batchId] = {
-            "batch_no": progress.batchId,
-            "watermark": progress.eventTime.get("watermark"),
-            "input_rows": progress.numInputRows,
-            "late_groups_dropped": state.numRowsDroppedByWatermark,
-            "open_county_days": state.numRowsTotal,
-        }
-
-
-def close_county_days(silver: DataFrame, warehouse: Warehouse, grace: str = GRACE) -> DataFrame:
-    """Stream the deliveries in ``silver`` that haven't been seen yet; returns all closed days.
-
-    Closed days leave the state store, readings for them are dropped, and the table
-    ``late_data_report`` gets one row per delivery. A delivery counts as seen once it or a later
-    one has been streamed, so each must appear whole and in its turn.
+
+def close_county_days(
+    silver: DataFrame, warehouse: Warehouse, grace: timedelta = GRACE
+) -> DataFrame:
+    """Work off the unseen rows of a stream, and return all closed days.
+
+    A day closes once the latest event time is ``grace`` past its end. It then leaves the table of
+    open days, which is the job's only memory. Readings for it from a later delivery or a later run
+    are dropped, and counted per delivery in ``late_data_report``.
     """
-    spark, table = warehouse.spark, warehouse.table(CLOSED_TABLE)
-    rows = with_county_code(silver).drop("event_date", "utility", "source_file", "processing_time")
-    inbox = DeliveryInbox(warehouse)
-    pending = inbox.stage(rows)
-    arriving = file_stream(spark, rows.schema).parquet(inbox.path, recursiveFileLookup=True)
-    closed = closing_county_days(arriving, warehouse.settings.major_outage_threshold, grace)
-    checkpoint = checkpoint_for(warehouse, CLOSED_TABLE)
-    table.declare(closed.schema)
-    with configured(spark, _STREAM_CONF):
-        query = closed.writeStream.start(table.path, "parquet", checkpointLocation=checkpoint)
-    reports = {}
-    try:
-        _catch_up(query, reports)
-        for delivery in pending:
-            inbox.admit(delivery)
-            _catch_up(query, reports)
-        inbox.admit_nothing(rows)
-        query.processAllAvailable()
-    finally:
-        query.stop()
-        per_delivery = small_frame(spark, reports.values(), _REPORT_SCHEMA)
-        warehouse.table("late_data_report").append(per_delivery)
-    if late := sum(report["late_groups_dropped"] > 0 for report in reports.values()):
-        _LOG.warning("%d deliveries had readings for closed days; see late_data_report", late)
-    return table.read()
+    closed, still_open, report = map(warehouse.table, (CLOSED_TABLE, OPEN_TABLE, REPORT_TABLE))
+
+    def advance(batch: DataFrame, batch_no: int) -> None:
+        if still_open.has_batch(batch_no):
+            return
+        totals = _judged_totals(batch, still_open.property("latest_event"), grace)
+        latest, any_late = totals.agg(F.max(F.greatest("seen", "newest")), F.max("is_late")).first()
+        counted = totals.where("NOT is_late")
+        if still_open.exists():
+            counted = counted.unionByName(still_open.scan(), allowMissingColumns=True)
+        days = materialize(features_from_totals(counted, warehouse.settings.major_outage_threshold))
+        closes = _is_closed(F.lit(latest).cast("bigint"), grace)
+        emitted = days.where(closes).select(*COUNTY_DAY_KEY, *OUTAGE_MEASURES, "major_outage")
+        # The open days go last: while they are as they were, the batch can be worked out again.
+        closed.append_batch(emitted, batch_no)
+        report.append_batch(_report(totals, batch_no, grace), batch_no)
+        mark = {"latest_event": latest or still_open.property("latest_event", latest)}
+        still_open.replace(days.where(~closes), batch_no=batch_no, properties=mark)
+        if any_late:
+            _LOG.warning("batch %d had readings for closed days; see %s", batch_no, REPORT_TABLE)
+
+    readings = feature_inputs(silver, "event_timestamp", "received_at")
+    handle_new_rows(readings, warehouse, OPEN_TABLE, advance)
+    return closed.read()

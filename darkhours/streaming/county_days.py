@@ -9,95 +9,130 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from darkhours.columns import COUNTY_DAY_KEY, OUTAGE_MEASURES
+from darkhours.columns import BOOKKEEPING, COUNTY_DAY_KEY
 from darkhours.functions.numbers import reaches
 from darkhours.operators.county_days import (
-    MEAN_TOTALS,
     added_totals,
     county_day_totals,
     feature_columns,
     feature_inputs,
     features_from_totals,
 )
+from darkhours.operators.labels import LabelRule, state_thresholds
 from darkhours.session import materialize
 from darkhours.sources.tables import Table
 from darkhours.sources.warehouse import Warehouse
 from darkhours.streaming.flows import handle_new_rows
-from darkhours.streaming.merging import upsert, with_stored_rows
+from darkhours.streaming.merging import stored_rows, upsert
 
 FEATURE_TABLE = "gold_county_day_features"
 REVISED_TABLE = "gold_revised_county_days"
 REVISION_LOG = "gold_county_day_revisions"
 
+_KEY = list(COUNTY_DAY_KEY)
+_OWN_TOTALS = f"{BOOKKEEPING}delivery"
+
+
+def labelled_by(table: Table, threshold: int) -> dict[str, str]:
+    """The properties of a feature table after rows labelled by ``threshold`` have joined it."""
+    rule = LabelRule("customers", threshold).name
+    is_uniform = not table.exists() or table.property("label_rule") == rule
+    return {"label_rule": rule if is_uniform else "mixed"}
+
 
 def merge_totals(table: Table, totals: DataFrame, batch_no: int, threshold: int) -> None:
     """Add one batch's ``county_day_totals`` to a stored feature table."""
     combine = partial(features_from_totals, threshold=threshold)
-    upsert(table, totals, "event_date", combine, batch_no, threshold=threshold)
+    upsert(table, totals, _KEY, "event_date", combine, batch_no, **labelled_by(table, threshold))
+
+
+def label_rule(warehouse: Warehouse) -> LabelRule:
+    """The configured definition of a major outage."""
+    settings = warehouse.settings
+    return LabelRule.named(settings.label_rule or f"customers_{settings.major_outage_threshold}")
+
+
+def under_label_rule(county_days: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """All stored ``county_days``, each with its ``label_threshold`` under the configured rule."""
+    rule, settings, rows, default = label_rule(warehouse), warehouse.settings, county_days, None
+    if rule.scheme == "state_percentile":
+        rows = rows.join(state_thresholds(rows, [rule.level]), "state", "left")
+    elif rule.scheme == "population_percent":
+        if not settings.county_register:
+            raise ValueError(f"the label rule {rule.name} needs the setting county_register")
+        register = warehouse.spark.read.parquet(settings.county_register)
+        rows = rows.join(register.select("fips_code", "population"), "fips_code", "left")
+        default = settings.major_outage_threshold
+    threshold = rule.threshold(default).cast("bigint").alias("label_threshold")
+    return rows.select(*county_days.columns, threshold)
 
 
-def _follow_threshold(table: Table, threshold: int) -> None:
-    """Relabel all stored county-days if the threshold is no longer the one they were given."""
-    if table.exists() and table.card().properties.get("threshold") != threshold:
-        label = reaches(F.col("max_customers_out"), threshold)
-        relabelled = table.scan().withColumn("major_outage", label)
-        table.replace_months(relabelled, "event_date", properties={"threshold": threshold})
+def follow_label_rule(warehouse: Warehouse, name: str = FEATURE_TABLE) -> None:
+    """Rewrite the stored county-days whose label isn't what the configured rule gives."""
+    table, rule = warehouse.table(name), label_rule(warehouse).name
+    if table.property("label_rule") != rule:
+        label = reaches(F.col("max_customers_out"), F.col("label_threshold"))
+        rows = under_label_rule(table.scan(), warehouse)
+        changed = rows.where(label != F.col("major_outage")).withColumn("major_outage", label)
+        properties = {"label_rule": rule}
+        table.revise(changed.drop("label_threshold"), _KEY, "event_date", properties=properties)
 
 
 def update_features(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the stream's unseen silver rows into the feature table, and return that."""
     features, threshold = warehouse.table(FEATURE_TABLE), warehouse.settings.major_outage_threshold
-    _follow_threshold(features, threshold)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         merge_totals(features, county_day_totals(batch), batch_no, threshold)
 
-    return handle_new_rows(feature_inputs(silver), warehouse, FEATURE_TABLE, merge)
+    handle_new_rows(feature_inputs(silver), warehouse, FEATURE_TABLE, merge)
+    follow_label_rule(warehouse)
+    return features.read()
 
 
-def _running_features(steps: DataFrame, threshold: int) -> DataFrame:
-    """Each county-day after each of its ``steps``: its stored row, then each new delivery."""
-    in_order = Window.partitionBy(*COUNTY_DAY_KEY).orderBy("is_new", "received_at")
+def _revisions(totals: DataFrame, threshold: int) -> DataFrame:
+    """Each county-day after each of its deliveries, whose ``totals`` may come in several parts."""
+    in_order = Window.partitionBy(*_KEY).orderBy("received_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    step = (*COUNTY_DAY_KEY, "received_at", "is_new")
-    revision = F.sum("revision").over(so_far).cast("int").alias("revision")
+    deliveries = totals.groupBy(*_KEY, "received_at").agg(*added_totals())
+    own = F.struct(*deliveries.drop(*_KEY, "received_at").columns)
+    step = (*_KEY, "revision", "received_at")
     same_label = F.col("major_outage").eqNullSafe(F.lag("major_outage").over(in_order))
     return (
-        steps.select(*step, revision, *added_totals(lambda aggregate: aggregate.over(so_far)))
-        .select(*step, "revision", *feature_columns(threshold), *MEAN_TOTALS)
-        .withColumns(
-            {
-                "label_changed": (F.col("revision") > 1) & ~same_label,
-                "is_current": F.lead("revision").over(in_order).isNull(),
-            }
-        )
+        deliveries.withColumns({"revision": F.row_number().over(in_order), _OWN_TOTALS: own})
+        .select(*step, _OWN_TOTALS, *added_totals(lambda aggregate: aggregate.over(so_far)))
+        .select(*step, *feature_columns(threshold), _OWN_TOTALS)
+        .withColumn("label_changed", (F.col("revision") > 1) & ~same_label)
     )
 
 
 def revise_features(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep a feature table current, and log each county-day as each delivery leaves it.
 
-    A micro-batch may hold several deliveries, as it does after a pause. Each still gets its own
-    revision, while the table is rewritten only once. A delivery whose files come in different
-    batches gets a revision in each. Returns the log.
+    The log keeps every delivery's own totals. So a delivery gets one revision, in its place,
+    whether its files come together, in several runs, or after a later delivery. Returns the log.
     """
     features, log = warehouse.table(REVISED_TABLE), warehouse.table(REVISION_LOG)
     threshold = warehouse.settings.major_outage_threshold
-    logged = ("revision", "received_at", *OUTAGE_MEASURES, "major_outage", "label_changed")
-    _follow_threshold(features, threshold)
+    entry = [*_KEY, "received_at"]
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         if features.has_batch(batch_no):
             return
-        deliveries = county_day_totals(batch, "received_at").withColumn("revision", F.lit(1))
-        steps = with_stored_rows(features, deliveries, "event_date")
-        running = materialize(_running_features(steps, threshold))
-        # The log goes first: it can only be derived while the table is still as it was.
-        log.append_batch(running.where("is_new").select(*COUNTY_DAY_KEY, *logged), batch_no)
-        current = running.where("is_current").drop("is_new", "is_current", "label_changed")
-        features.replace_months(
-            current, "event_date", batch_no=batch_no, properties={"threshold": threshold}
-        )
+        totals = arrived = materialize(county_day_totals(batch, "received_at"))
+        if not log.has_batch(batch_no):
+            if log.exists():
+                logged = stored_rows(log, arrived, _KEY, "event_date")
+                totals = arrived.unionByName(logged.select(*entry, f"{_OWN_TOTALS}.*"))
+            since = arrived.groupBy(*_KEY).agg(F.min("received_at").alias("since"))
+            changed = _revisions(totals, threshold).join(since, _KEY).where("received_at >= since")
+            log.revise(changed.drop("since"), entry, "event_date", batch_no=batch_no)
+        newest = F.max("revision").over(Window.partitionBy(*_KEY))
+        logged = stored_rows(log, arrived, _KEY, "event_date").withColumn("newest", newest)
+        current = logged.where("revision = newest").drop("newest", "label_changed", _OWN_TOTALS)
+        properties = labelled_by(features, threshold)
+        features.revise(current, _KEY, "event_date", batch_no=batch_no, properties=properties)
 
     handle_new_rows(feature_inputs(silver, "received_at"), warehouse, REVISED_TABLE, merge)
-    return log.read()
+    follow_label_rule(warehouse, REVISED_TABLE)
+    return log.read().drop("avg_latitude", "avg_longitude")

@@ -1,11 +1,11 @@
-"""Upserts into tables that are stored month by month.
+"""Upserts that write only the rows that they change.
 
-A batch of changes is combined with the stored rows of the months that it touches, and those
-months are replaced. Other months aren't opened. The batch's number is stored in the same step
-as its rows, so a batch is merged exactly once however often it is offered.
+A batch of changes is combined with the stored rows of its own keys, for which only the months that
+it touches are opened. The result is stored beside those months until ``Table.compact`` folds it
+in. The batch's number is stored in the same step, so a batch is merged exactly once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,31 +14,31 @@ from darkhours.session import materialize
 from darkhours.sources.tables import Table, month_of
 
 
-def touched_months(table: Table, changes: DataFrame, dated_by: str) -> DataFrame:
-    """The stored rows of the months that ``changes`` fall in, whose number the calendar bounds."""
-    return table.scan(changes.agg(F.collect_set(month_of(dated_by))).first()[0])
+def months_of(rows: DataFrame, dated_by: str) -> list[int]:
+    """The months that ``rows`` fall in, whose number the calendar bounds."""
+    return rows.agg(F.collect_set(month_of(dated_by))).first()[0]
 
 
-def with_stored_rows(table: Table, changes: DataFrame, dated_by: str) -> DataFrame:
-    """``changes`` and the same columns of their ``touched_months``, told apart by ``is_new``."""
-    if not table.exists():
-        return changes.withColumn("is_new", F.lit(True))
-    changes = materialize(changes)
-    stored = touched_months(table, changes, dated_by).select(changes.columns)
-    return changes.withColumn("is_new", F.lit(True)).unionByName(
-        stored.withColumn("is_new", F.lit(False))
-    )
+def stored_rows(table: Table, changes: DataFrame, key: Sequence[str], dated_by: str) -> DataFrame:
+    """The stored rows that agree with one of the ``changes`` in ``key``."""
+    keys = changes.select(*key)
+    return table.scan(months_of(changes, dated_by)).join(keys, list(key), "left_semi")
 
 
 def upsert(
     table: Table,
     changes: DataFrame,
+    key: Sequence[str],
     dated_by: str,
     combine: Callable[[DataFrame], DataFrame],
     batch_no: int,
     **properties,
 ) -> None:
     """Merge a batch. ``combine`` turns a key's stored row and its changes into its new row."""
-    if not table.has_batch(batch_no):
-        merged = combine(with_stored_rows(table, changes, dated_by))
-        table.replace_months(merged, dated_by, batch_no=batch_no, properties=properties)
+    if table.has_batch(batch_no):
+        return
+    if table.exists():
+        changes = materialize(changes)
+        stored = stored_rows(table, changes, key, dated_by)
+        changes = changes.unionByName(stored.select(changes.columns))
+    table.revise(combine(changes), key, dated_by, batch_no=batch_no, properties=properties)

@@ -64,7 +64,8 @@ def update_latest_readings(silver: DataFrame, warehouse: Warehouse) -> DataFrame
     readings = with_county_code(silver).select(*_RUN_KEY, *_RUN_DETAILS)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        upsert(current, latest_readings(batch), "event_timestamp", latest_readings, batch_no)
+        changes = latest_readings(batch)
+        upsert(current, changes, _RUN_KEY, "event_timestamp", latest_readings, batch_no)
 
     return handle_new_rows(readings, warehouse, name, merge)
 

@@ -1,6 +1,9 @@
 """Keeping the risk table current without scoring all of it again."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, FEATURES
@@ -10,10 +13,11 @@ from darkhours.operators.county_days import county_day_totals, feature_inputs
 from darkhours.operators.history import scoring_frame
 from darkhours.operators.timeline import LOOK_BACK, county_timeline
 from darkhours.session import materialize
+from darkhours.sources.tables import Table, month_of
 from darkhours.sources.warehouse import Warehouse
 from darkhours.streaming.county_days import merge_totals
 from darkhours.streaming.flows import handle_new_rows
-from darkhours.streaming.merging import touched_months
+from darkhours.streaming.merging import stored_rows
 
 LIVE_FEATURE_TABLE = "gold_live_county_days"
 LIVE_RISK_TABLE = "gold_live_risk_scores"
@@ -21,36 +25,57 @@ LIVE_RISK_TABLE = "gold_live_risk_scores"
 _KEY = list(COUNTY_DAY_KEY)
 
 
+def _nearby_days(features: Table, touched: DataFrame) -> DataFrame:
+    """The stored county-days that the ``touched`` keys can affect, and those that these look at.
+
+    A code's rows are counted per month, from two columns alone. A month is needed if fewer than
+    ``LOOK_BACK`` rows lie between it and a touched month of that code.
+    """
+    place, month = ["fips_code", "month"], month_of("event_date").alias("month")
+    by_month = Window.partitionBy("fips_code").orderBy("month")
+    onward = by_month.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    start, end, is_touched = F.col("end") - F.col("count"), F.col("end"), F.col("touched")
+    rows_between = F.least(
+        start - F.max(F.when(is_touched, end)).over(by_month),
+        F.min(F.when(is_touched, start)).over(onward) - end,
+    )
+    marks = touched.select("fips_code", month, F.lit(True).alias("touched")).distinct()
+    sizes = features.read().groupBy("fips_code", month).count().join(marks, place, "left")
+    needed = materialize(
+        sizes.withColumn("end", F.sum("count").over(by_month))
+        .select(*place, rows_between.alias("rows_between"))
+        .where(F.col("rows_between") < LOOK_BACK)
+    )
+    days = features.scan(needed.agg(F.collect_set("month")).first()[0])
+    return days.withColumn("month", month).join(needed, place, "left_semi")
+
+
 def _within_reach(county_days: DataFrame, touched: DataFrame) -> DataFrame:
     """The scoring frame of the ``touched`` keys and of the rows that have one in their history."""
     looking_back = county_timeline().rowsBetween(-LOOK_BACK, 0)
-    touched_codes = touched.select("fips_code").distinct()
-    marked = county_days.join(touched_codes, "fips_code", "left_semi").join(
-        touched.select(*_KEY, F.lit(True).alias("touched")), _KEY, "left"
-    )
+    marked = county_days.join(touched.select(*_KEY, F.lit(True).alias("touched")), _KEY, "left")
     frame = scoring_frame(marked, F.max("touched").over(looking_back).alias("affected"))
     return frame.where("affected").drop("affected")
 
 
-def _updated(stored: DataFrame, rescored: DataFrame) -> DataFrame:
-    """The ``stored`` rows, with the ``rescored`` ones that are new or whose features differ."""
-    means = [name for name in FEATURES if "avg_" in name]
-    whole_numbers = F.struct(*(name for name in FEATURES if name not in means))
-    payload = F.struct(*rescored.drop(*_KEY).columns)
-    before, after = (
-        rows.select(*_KEY, payload.alias(side), whole_numbers.alias(f"{side}_numbers"))
-        for rows, side in ((stored, "old"), (rescored, "new"))
+def features_differ(old: Column, new: Column) -> Column:
+    """Whether two structs differ in any feature; means must do so by more than rounding."""
+    tests = (
+        differs(old[name], new[name]) if "avg_" in name else ~old[name].eqNullSafe(new[name])
+        for name in FEATURES
     )
-    old, new = F.col("old"), F.col("new")
-    changed = F.col("old_numbers") != F.col("new_numbers")
-    for name in means:
-        changed |= differs(old[name], new[name])
-    current = (
-        F.when(old.isNull(), new)
-        .when(new.isNotNull() & changed, new.withField("change_type", F.lit("updated")))
-        .otherwise(old)
+    return reduce(or_, tests)
+
+
+def _changed(stored: DataFrame, rescored: DataFrame) -> DataFrame:
+    """The ``rescored`` rows that are new, or whose features differ from the ``stored`` ones."""
+    old = F.col("old")
+    return (
+        rescored.join(stored.select(*_KEY, F.struct(*FEATURES).alias("old")), _KEY, "left")
+        .where(old.isNull() | features_differ(old, F.struct(*FEATURES)))
+        .withColumn("change_type", F.when(old.isNull(), "inserted").otherwise("updated"))
+        .drop("old")
     )
-    return before.join(after, _KEY, "full").withColumn("row", current).select(*_KEY, "row.*")
 
 
 class LiveRiskTable:
@@ -83,14 +108,14 @@ class LiveRiskTable:
         if self._scores.exists():
             totals = materialize(totals)
             merge_totals(self._features, totals, batch_no, self._threshold)
-            affected = _within_reach(self._features.read(), totals)
+            affected = _within_reach(_nearby_days(self._features, totals), totals)
             rescored = materialize(self._scored(affected, batch_no))
-            rows = _updated(touched_months(self._scores, rescored, "event_date"), rescored)
+            rows = _changed(stored_rows(self._scores, rescored, _KEY, "event_date"), rescored)
         else:
             merge_totals(self._features, totals, batch_no, self._threshold)
             rows = self._scored(scoring_frame(self._features.read()), batch_no)
-        self._scores.replace_months(
-            rows, "event_date", batch_no=batch_no, properties=self._properties
+        self._scores.revise(
+            rows, _KEY, "event_date", batch_no=batch_no, properties=self._properties
         )
 
     def follow(self, silver: DataFrame) -> DataFrame:

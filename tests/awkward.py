@@ -177,8 +177,10 @@ def _registry() -> dict[str, list[tuple]]:
 
 def tables(seed: int = 1) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
+    readings = _readings(chance)
     return {
-        "outage_readings": _readings(chance),
+        "outage_readings": readings,
+        "utility_readings": [(n % 3, *row) for n, row in enumerate(readings[::2] + readings[::6])],
         "outage_csv_lines": _archive(chance),
         "utility_reports": _reports(chance),
         "utility_exports": _exports(chance),

@@ -23,8 +23,13 @@ def test_from_an_empty_folder_to_scored_counties(tmp_path, capsys):
     assert "gold_county_rankings" in output("tables")
     assert output("superseded") == ""
 
-    options = output("train", "--learners", "logistic_regression").splitlines()[-1].split()
-    output("refresh", *options)
+    output("train", "--learners", "logistic_regression")
+    flags = "SELECT sum(high_risk_flag) FROM gold_county_risk_scores"
+    flagged = output("sql", flags)
+    output("rescore", "--model-uri", "models:/outage_risk_model/1")
+    assert output("sql", flags) == flagged
+    output("refresh")
+    assert output("sql", flags) == flagged
     models = output("sql", "SELECT DISTINCT model_uri FROM gold_county_risk_scores")
     assert "models:/outage_risk_model/1" in models
     assert "disabled" not in models

@@ -51,6 +51,7 @@ def test_unfit_lines_are_rescued_with_their_readable_fields(open_warehouse):
 def test_rescued_lines_are_kept_whole_however_long_or_wide(open_warehouse):
     warehouse = open_warehouse()
     unfit = [f"001,{'A' * 1_500_000},S,many,t", "002" + "," * 50_000, "  003,A  ", '""', "# note"]
+    unfit.append("004" + ",7" * 1_100_000)
     land(warehouse.landing, "long.csv", ",,,,", *unfit)
     assert values(medallion.ingest_bronze(warehouse), "_rescued_data") == [None, *sorted(unfit)]
 
@@ -140,3 +141,15 @@ def test_lost_progress_is_refused_instead_of_skipping_files(open_warehouse, tmp_
     medallion.ingest_bronze(open_warehouse())
     with pytest.raises(RuntimeError, match="progress"):
         medallion.ingest_bronze(open_warehouse(progress_path=str(tmp_path / "elsewhere")))
+
+
+def test_the_batch_size_reaches_every_stream_and_names_follow_refreshes(spark, open_warehouse):
+    warehouse = open_warehouse(files_per_batch=1, catalog_database="landed")
+    medallion.refresh(warehouse)
+    assert spark.table("landed.silver_outages").count() == 0
+    for name in "abc":
+        land(warehouse.landing, f"{name}.csv", LATE_LINE)
+    medallion.refresh(warehouse)
+    assert warehouse.table("gold_county_day_features").card().batch_no == 2
+    for name in SIX_TABLES:
+        assert_same_rows(spark.table(f"landed.{name}"), warehouse.table(name).read())

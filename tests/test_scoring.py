@@ -111,6 +111,13 @@ def test_a_model_too_large_to_send_to_every_task_is_refused(registry, monkeypatc
         registry.load("models:/county_risk/2")
 
 
+def test_an_oversized_model_leaves_the_others_checked(registry, monkeypatch):
+    monkeypatch.setattr("darkhours.models.kinds.MAX_PICKLED_BYTES", 10)
+    models, refusals = load_usable(registry, registry.entries())
+    assert list(models) == ["models:/county_risk/1", "models:/county_risk/3"]
+    assert refusals["models:/county_risk/2"] == "too_large"
+
+
 def test_a_damaged_model_does_not_stop_the_others_from_loading(spark, tmp_path):
     forests = ("cyclic", "gapped", "treeless", "whole")
     kinds = dict.fromkeys(forests, "random_forest") | {"misnamed": "logistic_regression"}

@@ -6,7 +6,7 @@ from darkhours.session import configured, fresh_folder, prepare
 
 def test_defaults(spark):
     settings = Settings.from_session(spark)
-    assert (settings.major_outage_threshold, settings.high_risk_threshold) == (5000, 0.70)
+    assert (settings.major_outage_threshold, settings.alert_threshold) == (5000, 0.70)
     assert not settings.scoring_is_on
 
 

@@ -12,7 +12,6 @@ from darkhours.plans import streams
 from darkhours.plans.job import Job
 from darkhours.session import configured
 from darkhours.sources.files import Files
-from darkhours.streaming.closing import close_county_days
 from darkhours.streaming.readings import latest_readings
 from darkhours.streaming.risk import LiveRiskTable
 from tests import awkward
@@ -153,7 +152,17 @@ def test_live_risk_table_survives_a_crash_between_its_tables(spark, data_dir, wa
         follow(model_uri="models:/county_risk/3")
 
 
-def test_a_day_closes_exactly_when_the_mark_reaches_its_end(spark, open_warehouse):
+def closed_after(spark, data_dir, *runs: list[tuple]) -> tuple[list, list]:
+    """The closed days' totals and the dropped rows per delivery, after a run for each file."""
+    for rows in runs:
+        write_tables(data_dir, {"outage_readings": rows})
+        closed = streams.stream_closed_county_days(spark, data_dir)
+    report = Job(spark, data_dir).warehouse().table("late_data_report").read()
+    dropped = values(report, "batch_no", "received_at", "late_rows_dropped")
+    return values(closed, "event_date", "total_customers_out"), [row[2] for row in dropped]
+
+
+def test_a_day_closes_exactly_when_the_mark_reaches_its_end(spark, data_dir):
     rows = [
         reading("2023-01-01 12:00:00", 1, received="2023-02-01"),
         reading("2023-01-02 23:59:59", 1, received="2023-02-01"),
@@ -161,12 +170,30 @@ def test_a_day_closes_exactly_when_the_mark_reaches_its_end(spark, open_warehous
         reading("2023-01-03 00:00:00", 1, received="2023-02-02"),
         reading("2023-01-01 14:00:00", 4, received="2023-02-03"),
     ]
-    warehouse = open_warehouse()
-    closed = close_county_days(clean_readings(feed(spark, "outage_readings", rows)), warehouse)
-    assert values(closed, "event_date", "total_customers_out") == [(day(0), 3)]
-    report = warehouse.table("late_data_report").read()
-    assert values(report, "batch_no", "late_groups_dropped", "open_county_days") == [
-        (0, 0, 2),
-        (1, 0, 3),
-        (2, 1, 2),
+    assert closed_after(spark, data_dir, rows) == ([(day(0), 3)], [0, 0, 1])
+    still_open = Job(spark, data_dir).warehouse().table("open_county_days").read()
+    assert values(still_open, "event_date") == [day(1), day(2)]
+
+
+def test_split_and_overtaken_deliveries_count_for_open_days_and_report_the_rest(spark, data_dir):
+    first_file = [
+        reading("1969-12-30 12:00:00", 7, received="2023-02-02"),
+        reading("2023-01-05 12:00:00", 1, received="2023-02-02"),
     ]
+    second_file = [reading("2023-01-05 13:00:00", 9000, received="2023-02-02")]
+    older_and_newer = [
+        reading("2023-01-05 14:00:00", 20, received="2023-02-01"),
+        *[reading("2023-01-01 14:00:00", 300, received="2023-02-01")] * 2,
+        reading("2023-01-09 00:00:00", 1, received="2023-02-03"),
+    ]
+    closed, dropped = closed_after(spark, data_dir, first_file, second_file, older_and_newer)
+    assert closed == [(at("1969-12-30").date(), 7), (day(4), 9021)]
+    assert dropped == [0, 0, 2, 0]
+
+
+def test_deliveries_split_across_runs_give_the_same_log_as_whole_ones(spark, data_dir):
+    readings = awkward.tables()["outage_readings"]
+    for part in (readings[::2], readings[1::2]):
+        write_tables(data_dir, {"outage_readings": part})
+        log = streams.stream_county_day_revisions(spark, data_dir)
+    assert_same_rows(log, stated_result("stream_county_day_revisions", data_dir))

@@ -22,7 +22,8 @@ def add(table: Table, rows: list[tuple], batch_no: int) -> None:
     def total(amounts):
         return amounts.groupBy("day").agg(F.sum("amount").alias("amount"))
 
-    upsert(table, frame(table.spark, "day date, amount bigint", rows), "day", total, batch_no)
+    changes = frame(table.spark, "day date, amount bigint", rows)
+    upsert(table, changes, ["day"], "day", total, batch_no)
 
 
 def test_a_missing_table_says_so(table):
@@ -75,5 +76,29 @@ def test_replaced_rows_are_listed_but_not_deleted(table):
     (february_file,) = (Path(urlparse(uri).path) for uri in table.scan([202302]).inputFiles())
     assert table.superseded_folders() == []
     add(table, [(FEBRUARY, 10)], 1)
-    assert table.superseded_folders() == [str(february_file.parent)]
+    (revision,) = table.card().revisions["month=202302"]
+    table.compact()
+    replaced = {february_file.parent, Path(table.path, revision).parent}
+    assert set(map(Path, table.superseded_folders())) == replaced
     assert february_file.exists()
+
+
+def test_a_small_delivery_over_many_months_writes_only_its_own_rows(spark, table):
+    def rows_in_storage() -> int:
+        return spark.read.parquet(table.path, recursiveFileLookup=True).count()
+
+    add(table, [(day(number), 1) for number in range(360)], 0)
+    add(table, [(day(number), 1) for number in range(0, 360, 30)], 1)
+    expected = [(day(number), 1 + (number % 30 == 0)) for number in range(360)]
+    assert (rows_in_storage(), values(table.read())) == (372, expected)
+    table.compact()
+    table.drop_own_superseded()
+    assert (rows_in_storage(), values(table.read())) == (360, expected)
+
+
+def test_folders_that_another_run_wrote_are_never_removed(spark, table):
+    table.replace(spark.range(3))
+    foreign = Path(table.path, "edition-of-another-run")
+    foreign.mkdir()
+    table.drop_own_superseded()
+    assert table.superseded_folders() == [str(foreign)]

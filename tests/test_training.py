@@ -14,6 +14,7 @@ from darkhours.models import fitting
 from darkhours.models.kinds import load_saved_model
 from darkhours.models.metrics import THRESHOLDS
 from darkhours.models.registry import ModelRegistry
+from darkhours.operators.history import label_date, labelled_frame
 from darkhours.plans import medallion, training
 from darkhours.plans.job import Job
 from darkhours.session import configured, materialize
@@ -76,7 +77,7 @@ def test_logistic_weights_reach_the_optimum(spark, stormy_dir, train, warehouse)
         assert np.allclose(fitted["spread"][list(features)], problem.spreads, rtol=1e-9)
         loss = problem.loss(fitted["weight"][["intercept", *features]].to_numpy())
         assert loss == pytest.approx(problem.loss(problem.optimum()), rel=1e-3)
-    addresses = Path(warehouse.artifacts).glob("*/model")
+    addresses = values(warehouse.table("model_runs").read(), "model_uri")
     saved = (load_saved_model(spark, str(address)) for address in addresses)
     weights = sorted(term.weight for model in saved for term in model.terms)
     assert weights == sorted(terms.query("term != 'intercept'")["weight"])
@@ -99,7 +100,7 @@ def test_trees_learn_and_reload_unchanged(spark, stormy_dir, holdout, warehouse,
     assert matched["probability"].between(0, 1).all()
     assert (matched["prediction"] == (matched["probability"] > 0.5)).all()
     assert by_hand.roc_auc(matched[LABEL], matched["probability"]) >= 0.7
-    (address,) = Path(warehouse.artifacts).glob("*/model")
+    (address,) = values(warehouse.table("model_runs").read(), "model_uri")
     assert np.array_equal(probabilities(spark, address, matched), matched["probability"])
     if job is training.fit_boosted_trees:
         (run,) = warehouse.table("model_runs").read().collect()
@@ -118,6 +119,18 @@ def test_the_seed_decides_the_forest_whatever_the_layout_of_its_rows(spark, awkw
     assert_same_rows(first, second)
 
 
+def test_the_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    columns = dict.fromkeys(COUNTY_DAY_KEY, F.col("id"))
+    columns |= {"max_customers_out": F.col("id") % 97, LABEL: F.pmod(F.hash("id"), F.lit(2))}
+    scores = []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(60_000, numPartitions=cores).withColumns(columns)
+        forest = fitting.fit_forest(rows, ["max_customers_out"], numTrees=3, maxDepth=3)
+        scores.append(forest.score(rows, "probability"))
+    assert_same_rows(*scores)
+
+
 def test_selection_follows_from_the_saved_models(spark, stormy_dir, train, holdout, warehouse):
     board = records(training.train_and_select_model(spark, stormy_dir))
     runs = {run.run_id: run for run in warehouse.table("model_runs").read().collect()}
@@ -224,13 +237,16 @@ def test_label_search_relabels_retrains_and_picks_a_useful_rule(spark, stormy_di
 
     # All counties have the same population, so a rule by population is one fixed threshold.
     job = Job(spark, stormy_dir, major_outage_threshold=STORMY_POPULATION // 10)
-    rows = records(job.training_rows())
+    rows = records(labelled_frame(job.county_days(), label_date()))
     dates = sorted(set(values(job.county_days().dropna(subset="major_outage"), "event_date")))
     test_start = len(dates) * 4 // 5
-    fitting_rows = rows[rows["event_date"] < dates[test_start * 4 // 5]]
+    choice_start = dates[test_start * 4 // 5]
+    is_fit = rows["label_date"] < choice_start
+    is_choice = (rows["event_date"] >= choice_start) & (rows["label_date"] < dates[test_start])
+    fitting_rows = rows[is_fit]
     is_test = rows["event_date"] >= dates[test_start]
     rule = result.loc["population_percent", 10]
-    assert rule["major_outage_rate"] == pytest.approx(rows[~is_test][LABEL].mean())
+    assert rule["major_outage_rate"] == pytest.approx(rows[is_fit | is_choice][LABEL].mean())
     assert (rule["test_roc_auc"], rule["test_average_precision"]) == pytest.approx(
         LogisticProblem(fitting_rows, FEATURES).best_ranking(rows[is_test]), abs=0.02
     )
