@@ -35,10 +35,10 @@ def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
 
 
-def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenized(documents: DataFrame, tokenizer_dir: str | None = None, **options) -> DataFrame:
     """The ``token_pieces`` under the tokenizer in a local folder, by default ``$TOKENIZER_DIR``."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).absolute()
-    return packing.token_pieces(documents, f"file://{path}", END_OF_DOCUMENT)
+    return packing.token_pieces(documents, f"file://{path}", END_OF_DOCUMENT, **options)
 
 
 def _in_fold(folds: int, fold: int) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from darkhours.llm.columns import doc_id, text_bytes
 from darkhours.llm.runtime import prepare_workers, settle
 from darkhours.llm.text import slabs
-from darkhours.llm.tokenization import packed_ids, worker_encoder
+from darkhours.llm.tokenization import CACHED_WORDS, packed_ids, worker_encoder
 from darkhours.sources.files import Files
 
 SEQUENCE_TOKENS = 4096
@@ -57,9 +57,13 @@ def first_fit(sizes: Sequence[int], capacity: int) -> list[tuple[int, int]]:
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, capacity: int
+    batches: Iterator[pa.RecordBatch],
+    definition: Broadcast,
+    end_id: int,
+    capacity: int,
+    cached_words: int,
 ) -> Iterator[pa.RecordBatch]:
-    encode, ending = worker_encoder(definition.value), packed_ids([end_id])
+    encode, ending = worker_encoder(definition.value, cached_words), packed_ids([end_id])
     for slab in (batch[rows] for batch in batches for rows in slabs(batch["text"])):
         pieces = []
         for row, text in enumerate(slab["text"].to_pylist()):
@@ -74,7 +78,11 @@ def _cut(
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Each row's token ids, followed by ``end_id``, in pieces of at most ``capacity``.
 
@@ -90,7 +98,9 @@ def token_pieces(
     if len(definition) > MAX_TOKENIZER_BYTES:
         raise ValueError(f"the tokenizer at {tokenizer_path} is too large to send to executors")
     shared = spark.sparkContext.broadcast(definition.decode())
-    cut = partial(_cut, definition=shared, end_id=end_id, capacity=capacity)
+    cut = partial(
+        _cut, definition=shared, end_id=end_id, capacity=capacity, cached_words=cached_words
+    )
     return documents.select(doc_id(), text_bytes().alias("text")).mapInArrow(cut, _PIECES)
 
 

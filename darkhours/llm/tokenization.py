@@ -9,8 +9,8 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-# A full cache takes about 200 MB in a Python worker.
-_CACHED_WORDS = 1_300_000
+# Each takes about 150 bytes in a Python worker. Fewer cost time, but change no id.
+CACHED_WORDS = 1_300_000
 _LONGEST_CACHED = 64
 _PRINTABLE_LATIN = re.compile(r"[!-~\xa1-\xff]+")
 
@@ -56,12 +56,12 @@ def packed_ids(ids: list[int]) -> bytes:
 class _Cache(dict):
     """Remembers the ids of short strings, and starts over when it is full."""
 
-    def __init__(self, encode: Callable):
-        self._encode = encode
+    def __init__(self, encode: Callable, limit: int):
+        self._encode, self._limit = encode, limit
 
     def __missing__(self, key) -> bytes:
         ids = self._encode(key)
-        if len(self) >= _CACHED_WORDS:
+        if len(self) >= self._limit:
             self.clear()
         if len(key) <= _LONGEST_CACHED:
             self[key] = ids
@@ -76,7 +76,7 @@ class Encoder:
     normalization; printable Latin-1 needs none of that and goes to its BPE model directly.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -87,7 +87,7 @@ class Encoder:
             re.fullmatch(r"<\|\w+\|>", token["content"]) for token in added
         )
         self._split = regex.compile(_WORD_PATTERN).findall
-        self._remembered = _Cache(self._word).__getitem__
+        self._remembered = _Cache(self._word, cached_words).__getitem__
 
     def __call__(self, text: bytes) -> bytes:
         if self._by_word:
@@ -109,6 +109,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
+def worker_encoder(definition: str, cached_words: int) -> Encoder:
     """One ``Encoder``, with the words that it has met, for all tasks of a Python worker."""
-    return Encoder(definition)
+    return Encoder(definition, cached_words)
