@@ -46,9 +46,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and return each piece's ``ids`` with its ``sequence_id`` and ``offset``.
 
-    A wordless text is just the end-of-document token.
+    A wordless text is just the end-of-document token. Few words are cached, since the workers
+    still hold the memory that the earlier stages took.
     """
-    return packing.pack_pieces(tokenized(docs))
+    return packing.pack_pieces(tokenized(docs, cached_words=340_000))
 
 
 STAGES = [
