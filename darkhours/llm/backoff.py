@@ -8,14 +8,19 @@ counts return to their slabs, where they are turned into scores and summed per d
 A Spark row per n-gram would be ten times the size of the text. So the n-grams that one slab sends
 to one shard travel as a single row of compressed columns. The most frequent n-gram appears once per
 slab, and no table is pruned, sampled or broadcast.
+
+A corpus of many terabytes has more shards than a slab has n-grams, which would leave one n-gram to
+a row after all. Nothing is therefore dealt out more than ``MAX_FANOUT`` ways at once: a relay adds
+up what some slabs have in a wide range of hashes, deals that out further, and hands the counts back.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,11 +32,13 @@ from darkhours.llm.text import Words, decoded, slabs
 ORDER = 3
 BACKOFF = 0.4
 GRAMS_PER_SHARD = 2_000_000
+MAX_FANOUT = 4096
 
 _SLAB_BYTES = 4 << 20
+_RELAY = ["relay", "shard"]
 _ENCODED = "doc_ids array<bigint>, n_words bigint, lengths binary, vocabulary binary, words binary"
-_GRAMS = "slab bigint, shard bigint, gaps binary, counts binary"
 _ANSWERS = pa.schema({"slab": pa.int64(), "shard": pa.int64(), "counts": pa.binary()})
+_PACKETS = _ANSWERS.append(pa.field("gaps", pa.binary()))
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -86,24 +93,27 @@ class _Slab:
         return ends, reduce(chain, (self._words[ends - back] for back in reversed(range(order))))
 
 
+def _packets(slab: int, grams: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.Table:
+    """Per shard: the gaps between its part of the sorted distinct ``grams``, and their counts."""
+    shards = ((grams >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
+    packets = [
+        {
+            "slab": slab,
+            "shard": shards[run.start],
+            "counts": pack_numbers(counts[run]),
+            "gaps": pack_numbers(np.diff(grams[run], prepend=np.uint64(0))),
+        }
+        for run in runs(shards)
+    ]
+    return pa.Table.from_pylist(packets, _PACKETS)
+
+
 def _explode(
     batches: Iterator[pa.RecordBatch], order: int, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per slab and shard: the gaps between its sorted distinct n-grams, and their counts."""
     for row in (row for batch in batches for row in batch.to_pylist()):
         grams, counts = np.unique(_Slab(row).grams(order)[1], return_counts=True)
-        shards = ((grams >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
-        packets = [
-            {
-                "slab": row["slab"],
-                "shard": shards[run.start],
-                "gaps": pack_numbers(np.diff(grams[run], prepend=np.uint64(0))),
-                "counts": pack_numbers(counts[run]),
-            }
-            for run in runs(shards)
-        ]
-        if packets:
-            yield pa.RecordBatch.from_pylist(packets)
+        yield from _packets(row["slab"], grams, counts, n_shards).to_batches()
 
 
 def _grams_in(packets: pa.Table) -> Iterator[np.ndarray]:
@@ -115,7 +125,7 @@ def _counts_in(packets: pa.Table) -> np.ndarray:
 
 
 def _count_table(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """One shard's sorted n-grams and their counts over the whole corpus."""
+    """The sorted distinct n-grams of some packets, and their summed counts."""
     grams = np.concatenate([np.zeros(0, np.uint64), *_grams_in(packets)])
     grams, entry = np.unique(grams, return_inverse=True)
     counts = np.zeros(len(grams), np.int64)
@@ -123,9 +133,8 @@ def _count_table(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return grams, counts
 
 
-def _join_counts(corpus: pa.Table, asked: pa.Table) -> pa.Table:
-    """For each packet of ``asked``, the corpus counts of its n-grams, in the same order."""
-    grams, counts = _count_table(corpus)
+def _answer(asked: pa.Table, grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """For each packet of ``asked``, what a count table has for its n-grams, in the same order."""
     answers = []
     for wanted in _grams_in(asked):
         found, entry = find(grams, wanted)
@@ -135,6 +144,49 @@ def _join_counts(corpus: pa.Table, asked: pa.Table) -> pa.Table:
     return pa.table([asked["slab"], asked["shard"], answers], schema=_ANSWERS)
 
 
+def shards_per_hop(n_shards: int, max_fanout: int = MAX_FANOUT) -> list[int]:
+    """How many hash ranges there are after each of the fewest hops that reach ``n_shards``."""
+    hops = 1
+    while max_fanout**hops < n_shards:
+        hops += 1
+    fanout = min(math.ceil(n_shards ** (1 / hops)), max_fanout)
+    return [fanout**hop for hop in range(1, hops + 1)]
+
+
+def _corpus_counts(known: DataFrame, asked: DataFrame, hops: Sequence[int]) -> DataFrame:
+    """Answer the ``asked`` packets from the ``known`` ones. Both have made the first of ``hops``."""
+    answer_schema, packet_schema = map(from_arrow_schema, (_ANSWERS, _PACKETS))
+
+    def join(corpus: pa.Table, packets: pa.Table) -> pa.Table:
+        return _answer(packets, *_count_table(corpus))
+
+    def deal_further(key: tuple, packets: pa.Table) -> pa.Table:
+        return _packets(key[0].as_py(), *_count_table(packets), hops[1])
+
+    def hand_back(packets: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answer(packets, _count_table(packets)[0], _counts_in(answers.sort_by("shard")))
+
+    def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+        # Two uses of one plan share its shuffle, but need columns of their own.
+        return rows.toDF(*rows.columns).groupBy(*keys)
+
+    if len(hops) == 1:
+        sides = grouped(known, "shard").cogroup(grouped(asked, "shard"))
+        return sides.applyInArrow(join, answer_schema)
+
+    # A relay gets as many n-grams as a shard does, and stands in for a slab on the next hop.
+    relay = F.pmod(F.xxhash64("slab"), F.lit(hops[-1] // hops[0]))
+    known, asked = (side.withColumn("relay", relay) for side in (known, asked))
+    onward = (
+        grouped(side, *_RELAY).applyInArrow(deal_further, packet_schema) for side in (known, asked)
+    )
+    returned = _corpus_counts(*onward, hops[1:]).withColumn(
+        "wide_shard", F.expr(f"shard DIV {hops[1] // hops[0]}")
+    )
+    sides = grouped(asked, *_RELAY).cogroup(grouped(returned, "slab", "wide_shard"))
+    return sides.applyInArrow(hand_back, answer_schema)
+
+
 def _sum_scores(
     encoded: pa.Table, answers: pa.Table, order: int, backoff: float, total: int, leave_out: bool
 ) -> pa.Table:
@@ -173,6 +225,7 @@ def backoff_scores(
     order: int = ORDER,
     backoff: float = BACKOFF,
     grams_per_shard: int = GRAMS_PER_SHARD,
+    max_fanout: int = MAX_FANOUT,
 ) -> DataFrame:
     """Score every row under the n-gram counts of ``corpus``, or else of all the other rows.
 
@@ -187,21 +240,21 @@ def backoff_scores(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
+    if max_fanout < 2:
+        raise ValueError(f"max_fanout must be at least 2, not {max_fanout}")
     prepare_workers(documents.sparkSession)
     scored = _encoded(documents)
     counted = scored if corpus is None else _encoded(corpus)
     total, leave_out = _word_count(counted), corpus is None
     n_shards = (total if leave_out else max(total, _word_count(scored))) // grams_per_shard + 1
+    hops = shards_per_hop(n_shards, max_fanout)
 
     answers = []
     for n in range(1, order + 1):
-        explode = partial(_explode, order=n, n_shards=n_shards)
-        asked = scored.drop("doc_ids").mapInArrow(explode, _GRAMS)
-        known = asked if leave_out else counted.drop("doc_ids").mapInArrow(explode, _GRAMS)
-        # If both sides are one plan, they share its shuffle but need columns of their own.
-        known, asked = (side.toDF(*side.columns).groupBy("shard") for side in (known, asked))
-        joined = known.cogroup(asked).applyInArrow(_join_counts, from_arrow_schema(_ANSWERS))
-        answers.append(settle(joined.withColumn("order", F.lit(n))))
+        explode, schema = partial(_explode, order=n, n_shards=hops[0]), from_arrow_schema(_PACKETS)
+        asked = scored.drop("doc_ids").mapInArrow(explode, schema)
+        known = asked if leave_out else counted.drop("doc_ids").mapInArrow(explode, schema)
+        answers.append(settle(_corpus_counts(known, asked, hops).withColumn("order", F.lit(n))))
 
     def score(encoded: pa.Table, counts: pa.Table) -> pa.Table:
         return _sum_scores(encoded, counts, order, backoff, total, leave_out)

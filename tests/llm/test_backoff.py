@@ -5,7 +5,7 @@ import pytest
 import regex
 
 from darkhours.llm import jobs
-from darkhours.llm.backoff import backoff_scores
+from darkhours.llm.backoff import backoff_scores, shards_per_hop
 from tests.llm.corpora import documents, odd_rows, prose, stated
 
 
@@ -53,6 +53,27 @@ def test_shards_and_slabs_do_not_change_scores(spark, many_partitions):
     assert [row.log10_score for row in scores] == pytest.approx(expected)
 
 
+def test_no_hop_deals_out_more_ways_than_allowed():
+    assert [shards_per_hop(n) for n in (1, 40, 4096)] == [[1], [40], [4096]]
+    assert shards_per_hop(4097) == [65, 4225]
+    assert shards_per_hop(9_000_000) == [3000, 9_000_000]
+    assert shards_per_hop(125, max_fanout=5) == [5, 25, 125]
+
+
+@pytest.mark.parametrize(("own_corpus", "max_fanout"), [(False, 2), (True, 3)])
+def test_relays_do_not_change_scores(spark, own_corpus, max_fanout):
+    texts = [prose(seed % 25, 30 + seed) for seed in range(40)] + [None, "one"]
+    counted = texts[10:30] if own_corpus else texts
+    rows = documents(spark, enumerate(texts)).repartition(7)
+    corpus = documents(spark, enumerate(counted)).repartition(2) if own_corpus else None
+    scores = backoff_scores(rows, corpus, order=2, grams_per_shard=300, max_fanout=max_fanout)
+    counts = gram_counts(counted, 2)
+    expected = [
+        plain_score(text, counts, gram_counts([] if own_corpus else [text], 2), 2) for text in texts
+    ]
+    assert [row.log10_score for row in sorted(scores.collect())] == pytest.approx(expected)
+
+
 def test_sample_scores_equal_their_sql(spark, sample_dir):
     rows = sorted(jobs.language_model_scores(spark, sample_dir).collect())
     expected = stated("language_model_scores", sample_dir)
