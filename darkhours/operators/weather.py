@@ -52,10 +52,10 @@ def with_complete_weather(county_days: DataFrame, observations: DataFrame) -> Da
 def severe_weather(county_days: DataFrame, observations: DataFrame) -> DataFrame:
     """Per county-day: which kinds of weather were extreme by that county's own standards.
 
-    The percentiles are exact. They are taken after stations have been merged, so the list that
-    is sorted for a county holds at most one number per calendar day.
+    The percentiles are exact. They are taken after stations have been merged, so a county's
+    list holds at most one entry per calendar day. The same list gives the days back, which spares
+    a second scan of the observations and a join.
     """
-    daily = daily_weather(observations)
     limits, flags = {}, {}
     for indicator, (name, percent) in SEVERE_BEYOND.items():
         position = percent_rounded_up(F.count(name), percent).cast("int")
@@ -63,8 +63,14 @@ def severe_weather(county_days: DataFrame, observations: DataFrame) -> DataFrame
         value, limit = F.col(name), F.col(f"{indicator}_limit")
         flags[indicator] = (value > limit if percent > 50 else value < limit).cast("int")
     flags["any_severe"] = F.greatest(*flags.values())
-    climates = daily.groupBy("fips_code").agg(*named(limits))
-    flagged = daily.join(climates, "fips_code").select(*_DAY, *named(flags))
+    days = F.collect_list(F.struct("event_date", *WEATHER_MEASURES)).alias("days")
+    flagged = (
+        daily_weather(observations)
+        .groupBy("fips_code")
+        .agg(*named(limits), days)
+        .select("fips_code", *limits, F.inline("days"))
+        .select(*_DAY, *named(flags))
+    )
     return county_days.join(flagged, _DAY, "left").select(
         *COUNTY_DAY_KEY, "major_outage", *INDICATORS
     )

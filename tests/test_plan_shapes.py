@@ -65,6 +65,11 @@ def test_logistic_scoring_stays_in_the_jvm_and_is_evaluated_once(job, plan):
     assert (text.count("FileScan"), text.count("Exchange"), text.count("Window [")) == (1, 3, 2)
 
 
+def test_severe_weather_scans_readings_and_observations_once_each(job, plan):
+    text = plan(weather.severe_weather(job.county_days(), job.feed("weather_days")))
+    assert (text.count("FileScan"), text.count("Join")) == (2, 1)
+
+
 def test_a_top_list_does_not_sort_all_counties(job, plan):
     text = plan(panels.most_severe_counties(summaries.county_severity(job.county_days())))
     assert "TakeOrderedAndProject" in text
