@@ -6,12 +6,13 @@ The train rows are read more than once; pass rows that are stored or materialize
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
+from threading import Lock
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, FEATURES, LABEL, OUTAGE_MEASURES
@@ -44,72 +45,98 @@ class SingleLabel(ValueError):
     """The train rows don't hold both labels, so there is nothing to learn."""
 
 
-def _profile(train: DataFrame, *more: Column) -> Row:
-    counts = (F.count("*").alias("size"), F.count_if(F.col(LABEL) == 1).alias("positives"))
-    profile = train.agg(*counts, *more).first()
-    if not 0 < profile.positives < profile.size:
-        raise SingleLabel(f"{profile.positives} of {profile.size} train rows are major outages")
-    return profile
-
-
-def _examples(train: DataFrame, values: Sequence[Column | str], profile: Row) -> DataFrame:
-    with_same_label = F.when(F.col(LABEL) == 1, profile.positives).otherwise(
-        profile.size - profile.positives
-    )
-    return train.select(
-        feature_vector(values).alias("features"),
-        F.col(LABEL).cast("double").alias("label"),
-        (profile.size / 2 / with_same_label).alias("weight"),
-    )
-
-
-def fit_logistic(train: DataFrame, features: Sequence[str], **settings) -> LogisticModel:
+class TrainRows:
+    """Train rows that are profiled and laid out once, for all fits on some of ``features``.
+
+    Raises:
+        SingleLabel: If the rows don't hold both labels.
+    """
+
+    def __init__(self, rows: DataFrame, features: Iterable[str]):
+        self.rows, self._features = rows, list(dict.fromkeys(features))
+        self.size, self._positives, centers, spreads = rows.agg(
+            F.count("*"),
+            F.count_if(F.col(LABEL) == 1),
+            F.array(*map(F.avg, self._features)),
+            F.array(*map(F.stddev_pop, self._features)),
+        ).first()
+        if not 0 < self._positives < self.size:
+            raise SingleLabel(f"{self._positives} of {self.size} train rows are major outages")
+        self.scales = {
+            name: (center, spread or 1.0)
+            for name, center, spread in zip(self._features, centers, spreads)
+        }
+        self._placed, self._placing = None, Lock()
+
+    @classmethod
+    def of(cls, train: DataFrame | TrainRows, features: Sequence[str]) -> TrainRows:
+        return train if isinstance(train, cls) else cls(train, features)
+
+    def examples(self, values: Sequence[Column | str]) -> list[Column]:
+        """The columns that Spark ML fits on: ``values`` as a vector, the label and the weight."""
+        with_same_label = F.when(F.col(LABEL) == 1, self._positives).otherwise(
+            self.size - self._positives
+        )
+        return [
+            feature_vector(values).alias("features"),
+            F.col(LABEL).cast("double").alias("label"),
+            (self.size / 2 / with_same_label).alias("weight"),
+        ]
+
+    def placed(self) -> DataFrame:
+        """The rows in an order and partitioning that follow from the rows alone.
+
+        Bootstrap draws follow the position of a row. Fixing it makes the seed decide the model,
+        and gives a task that is run again after a failure the same sample. Rows with a similar
+        peak take similar paths through the trees, so keeping them together spares cache misses.
+        """
+        most, fewest = (ceil(self.size / rows) for rows in (_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK))
+        with self._placing:
+            if self._placed is None:
+                self._placed = materialize(
+                    self.rows.repartition(max(min(_USUAL_TASKS, most), fewest), *COUNTY_DAY_KEY)
+                    .sortWithinPartitions("max_customers_out", *COUNTY_DAY_KEY)
+                    .select(*self._features, LABEL)
+                )
+        return self._placed
+
+
+def fit_logistic(
+    train: DataFrame | TrainRows, features: Sequence[str], **settings
+) -> LogisticModel:
     """Minimize the weighted logistic loss plus half the squared weights of the scaled features."""
-    profile = _profile(
-        train,
-        F.array(*map(F.avg, features)).alias("centers"),
-        F.array(*map(F.stddev_pop, features)).alias("spreads"),
-    )
-    scaling = [
-        (name, center, spread or 1.0)
-        for name, center, spread in zip(features, profile.centers, profile.spreads)
-    ]
+    train = TrainRows.of(train, features)
+    scaling = [(name, *train.scales[name]) for name in features]
     scaled = [(F.col(name) - center) / spread for name, center, spread in scaling]
     # Spark averages the loss over the rows' weights, which add up to the number of rows.
     estimator = LogisticRegression(
         weightCol="weight",
         standardization=False,
-        regParam=1 / profile.size,
+        regParam=1 / train.size,
         **(LOGISTIC_SETTINGS | settings),
     )
-    fitted = estimator.fit(_examples(train, scaled, profile))
+    fitted = estimator.fit(train.rows.select(train.examples(scaled)))
     weights = fitted.coefficients.toArray().tolist()
     terms = (Term(*scale, weight) for scale, weight in zip(scaling, weights))
     return LogisticModel(fitted.intercept, tuple(terms))
 
 
-def _fit_trees(kind: type, train: DataFrame, features: Sequence[str], **settings) -> TreeEnsemble:
-    profile = _profile(train)
-    most, fewest = (ceil(profile.size / rows) for rows in (_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK))
-    tasks = max(min(_USUAL_TASKS, most), fewest)
-    # Bootstrap draws follow the position of a row. Fixing it makes the seed decide the model,
-    # and gives a task that is run again after a failure the same sample. Rows with a similar peak
-    # take similar paths through the trees, so keeping them together spares cache misses.
-    placed = train.repartition(tasks, *COUNTY_DAY_KEY).sortWithinPartitions(
-        "max_customers_out", *COUNTY_DAY_KEY
-    )
+def _fit_trees(
+    kind: type, train: DataFrame | TrainRows, features: Sequence[str], **settings
+) -> TreeEnsemble:
+    train = TrainRows.of(train, features)
     estimator = kind(weightCol="weight", cacheNodeIds=True, **settings)
     estimator.setProbabilityCol("class_probabilities")
-    fitted = estimator.fit(materialize(_examples(placed, features, profile)))
+    fitted = estimator.fit(train.placed().select(train.examples(features)))
     return TreeEnsemble(fitted, tuple(features))
 
 
-def fit_forest(train: DataFrame, features: Sequence[str], **settings) -> TreeEnsemble:
+def fit_forest(train: DataFrame | TrainRows, features: Sequence[str], **settings) -> TreeEnsemble:
     """A random forest; ``settings`` override ``FOREST_SETTINGS``."""
     return _fit_trees(RandomForestClassifier, train, features, **(FOREST_SETTINGS | settings))
 
 
-def fit_boosting(train: DataFrame, features: Sequence[str], **settings) -> TreeEnsemble:
+def fit_boosting(train: DataFrame | TrainRows, features: Sequence[str], **settings) -> TreeEnsemble:
     """Gradient-boosted trees; ``settings`` override ``BOOSTING_SETTINGS``."""
     return _fit_trees(GBTClassifier, train, features, **(BOOSTING_SETTINGS | settings))
 

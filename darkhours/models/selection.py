@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, LABEL
 from darkhours.models import metrics
-from darkhours.models.fitting import FEATURE_SETS, FOREST, LOGISTIC, Learner
+from darkhours.models.fitting import FEATURE_SETS, FOREST, LOGISTIC, Learner, TrainRows
 from darkhours.models.kinds import RiskModel
 from darkhours.models.registry import ModelRegistry
 from darkhours.models.scoring import labelled_scores, load_usable, passing_trial
-from darkhours.models.splits import Split, time_split, validation_split
+from darkhours.models.splits import Split, time_holdout, validation_split
 from darkhours.models.tracking import Run, RunLog, new_run_id
 from darkhours.operators.history import labelled_frame, scoring_frame
 from darkhours.session import concurrently, materialize, small_frame
@@ -57,13 +57,14 @@ class Selection:
 
 
 def train_candidates(
-    split: Split, choices: Iterable[tuple[str, Learner]], log: RunLog
+    split: Split, choices: Sequence[tuple[str, Learner]], log: RunLog
 ) -> list[Candidate]:
     """Fit and save each pair of feature set and learner on the train side, side by side."""
+    rows = TrainRows(split.train, (name for chosen, _ in choices for name in FEATURE_SETS[chosen]))
 
     def train(choice: tuple[str, Learner]) -> Candidate:
         feature_set, learner = choice
-        model = learner.fit(split.train, FEATURE_SETS[feature_set], **learner.settings)
+        model = learner.fit(rows, FEATURE_SETS[feature_set], **learner.settings)
         run_id = new_run_id()
         address = log.artifact(run_id, "model")
         model.save(log.spark, address)
@@ -165,7 +166,7 @@ def usable_with_holdout(
     county_days = materialize(county_days)
     loaded, _ = load_usable(registry, registry.entries())
     models = passing_trial(scoring_frame(county_days), loaded)
-    return models, time_split(materialize(labelled_frame(county_days))).test
+    return models, materialize(time_holdout(county_days))
 
 
 def rank_registered(county_days: DataFrame, registry: ModelRegistry, log: RunLog) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, LABEL
+from darkhours.operators.history import labelled_frame, trainable_days
 from darkhours.operators.ordering import exact_percentiles
 
 SEED = 261
@@ -69,6 +70,25 @@ def time_split(frame: DataFrame) -> Split:
     return Split(frame.withColumn("side", side), BY_TIME, start)
 
 
+def time_holdout(county_days: DataFrame) -> DataFrame:
+    """The test side of the ``time_split`` of these days' training rows, without building the rest.
+
+    Every complete day but a code's last becomes a training row. So a date has one unless as many
+    codes end on it as it has rows, and the split date follows from counts alone.
+    """
+    days = trainable_days(county_days).select("fips_code", "event_date")
+    endings = days.groupBy("fips_code").agg(F.max("event_date").alias("event_date"))
+    labelled_dates = (
+        days.withColumn("rows", F.lit(1))
+        .unionByName(endings.withColumn("rows", F.lit(-1)))
+        .groupBy("event_date")
+        .agg(F.sum("rows").alias("rows"))
+        .where(F.col("rows") > 0)
+    )
+    start = holdout_start(labelled_dates)
+    return labelled_frame(county_days).where(F.col("event_date") >= F.lit(start))
+
+
 def stratified_split(frame: DataFrame, seed: int = SEED) -> Split:
     """Hold out a fifth of each label's rows, exact to one row; a label's only row is trained on.
 

@@ -60,15 +60,19 @@ def scoring_frame(county_days: DataFrame, *more: Column | str) -> DataFrame:
     return along_timeline(county_days, *COUNTY_DAY_KEY, *features, "major_outage", *more)
 
 
+def trainable_days(county_days: DataFrame) -> DataFrame:
+    """The county-days that have all outage measures and a label."""
+    return county_days.where(is_complete() & F.col("major_outage").isNotNull())
+
+
 def labelled_frame(county_days: DataFrame, *more: Column | str) -> DataFrame:
     """The training rows: features, and whether the county's next row is a major outage.
 
     Incomplete days are dropped first, so they take no place in any history. A county's last
     row has no label and is left out.
     """
-    complete = county_days.where(is_complete() & F.col("major_outage").isNotNull())
     label = F.lead("major_outage").over(county_timeline()).alias(LABEL)
-    return scoring_frame(complete, label, *more).where(F.col(LABEL).isNotNull())
+    return scoring_frame(trainable_days(county_days), label, *more).where(F.col(LABEL).isNotNull())
 
 
 def label_date() -> Column:

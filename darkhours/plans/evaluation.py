@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from darkhours.columns import COUNTY_DAY_KEY, FEATURES, LABEL
+from darkhours.columns import COUNTY_DAY_KEY
 from darkhours.models import metrics
 from darkhours.models.fitting import LOGISTIC
 from darkhours.models.importance import permutation_importance
 from darkhours.models.monitoring import compare_with_baselines
 from darkhours.models.scoring import labelled_scores
 from darkhours.models.selection import rank_registered, usable_with_holdout
-from darkhours.models.splits import time_split
+from darkhours.models.splits import time_holdout
 from darkhours.models.tracking import RunLog, new_run_id
 from darkhours.plans.job import Job
 from darkhours.session import materialize
@@ -19,9 +19,8 @@ from darkhours.session import materialize
 _PER_MODEL = ["model_uri"]
 
 
-def _holdout(job: Job, keep: Sequence[str]) -> DataFrame:
-    needed = dict.fromkeys(("event_date", *keep, *FEATURES, LABEL))
-    return time_split(materialize(job.training_rows().select(*needed))).test
+def _holdout(job: Job) -> DataFrame:
+    return time_holdout(materialize(job.county_days()))
 
 
 def _logistic_scores(job: Job, keep: Sequence[str] = ()) -> DataFrame:
@@ -30,7 +29,7 @@ def _logistic_scores(job: Job, keep: Sequence[str] = ()) -> DataFrame:
         for entry in job.registry.entries()
         if entry.model_name == LOGISTIC.name
     }
-    return labelled_scores(_holdout(job, keep), models, "model_uri", keep)
+    return labelled_scores(_holdout(job), models, "model_uri", keep)
 
 
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +93,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the model in use against forecasts that need no model, such as "the same as today"."""
     job = Job(spark, data_dir)
     address = job.settings.model_uri
-    holdout = _holdout(job, ["major_outage"])
-    return compare_with_baselines(holdout, job.registry.load(address), address)
+    return compare_with_baselines(_holdout(job), job.registry.load(address), address)
 
 
 def registered_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from darkhours.columns import LABEL
 from darkhours.models import splits
+from darkhours.operators.history import labelled_frame
 from darkhours.plans.training import stratified_fallback_split
-from tests.builders import day, frame
+from tests.builders import COUNTY_DAYS, county_day, day, frame
 from tests.compare import assert_same_rows, stated_result, values
 
 
@@ -31,6 +32,17 @@ def test_the_split_date_goes_by_dates_not_by_rows(spark, dates, position):
     assert all(date < split.split_date for date in values(split.train, "event_date"))
 
 
+@pytest.mark.parametrize("last_spellings", [0, 1, 2])
+def test_the_holdout_alone_starts_where_the_whole_split_does(spark, last_spellings):
+    rows = [county_day(number, 1000 * number) for number in range(10)]
+    rows += [county_day(20 + n, 5, code=f"only day {n}") for n in range(9)] + [county_day(40, None)]
+    rows += [county_day(50, 5, code="late", county=f"Name {n}") for n in range(last_spellings)]
+    days = frame(spark, COUNTY_DAYS, rows)
+    holdout = splits.time_holdout(days)
+    assert min(values(holdout, "event_date")) == day(8 if last_spellings == 2 else 7)
+    assert_same_rows(holdout, splits.time_split(labelled_frame(days)).test.drop("side"))
+
+
 def test_a_fifth_of_each_label_is_held_out_from_all_periods(early_positives, many_partitions):
     held_out = values(splits.stratified_split(early_positives).test, LABEL, "event_date")
     assert Counter(label for label, _ in held_out) == pytest.approx({0: 787.4, 1: 12.6}, abs=1)

@@ -1,6 +1,7 @@
 """Fitted models are checked on held-out rows, against exact optima, and by reloading them."""
 
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -119,6 +120,14 @@ def test_the_seed_decides_the_forest_whatever_the_layout_of_its_rows(spark, awkw
     assert_same_rows(first, second)
 
 
+def test_fits_that_share_their_train_rows_equal_fits_on_their_own(spark, awkward_dir):
+    rows, few = materialize(Job(spark, awkward_dir).training_rows()), FEATURES[:4]
+    sources = rows, fitting.TrainRows(rows, FEATURES)
+    assert sources[1].placed() is sources[1].placed()
+    for fit in (fitting.fit_logistic, partial(fitting.fit_forest, numTrees=5, maxDepth=4)):
+        assert_same_rows(*(fit(source, few).score(rows, "probability") for source in sources))
+
+
 def test_the_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     columns = dict.fromkeys(COUNTY_DAY_KEY, F.col("id"))
     columns |= {"max_customers_out": F.col("id") % 97, LABEL: F.pmod(F.hash("id"), F.lit(2))}
