@@ -30,6 +30,7 @@ DESCRIPTIONS = {
     "gold_county_day_weather": "County-days with the day's temperature, precipitation and wind.",
     "gold_county_risk_scores": "County-days with their recent history and predicted risk.",
     "gold_live_county_days": "The county-day features that the live risk table follows.",
+    "live_month_sizes": "How many live county-days each county code has in each month.",
     "gold_live_risk_scores": "The risk table, kept current by merging deliveries into it.",
     "gold_state_summary": "Outage frequency and severity per state.",
     "gold_state_period_summary": "The state summary by month, by year and for all time.",

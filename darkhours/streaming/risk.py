@@ -13,41 +13,59 @@ from darkhours.operators.county_days import county_day_totals, feature_inputs
 from darkhours.operators.history import scoring_frame
 from darkhours.operators.timeline import LOOK_BACK, county_timeline
 from darkhours.session import materialize
-from darkhours.sources.tables import Table, month_of
+from darkhours.sources.tables import Table
 from darkhours.sources.warehouse import Warehouse
 from darkhours.streaming.county_days import merge_totals
 from darkhours.streaming.flows import handle_new_rows
-from darkhours.streaming.merging import stored_rows
+from darkhours.streaming.merging import months_of, stored_rows
 
 LIVE_FEATURE_TABLE = "gold_live_county_days"
+LIVE_SIZE_TABLE = "live_month_sizes"
 LIVE_RISK_TABLE = "gold_live_risk_scores"
 
 _KEY = list(COUNTY_DAY_KEY)
+_PLACE = ["fips_code", "month_start"]
 
 
-def _nearby_days(features: Table, touched: DataFrame) -> DataFrame:
+def _month_start() -> Column:
+    return F.trunc("event_date", "month").alias("month_start")
+
+
+def _count_months(sizes: Table, features: Table, touched: DataFrame, batch_no: int) -> None:
+    """Store how many county-days each code has per month; only ``touched`` ones are recounted."""
+    if sizes.has_batch(batch_no):
+        return
+    if sizes.exists():
+        days = features.scan(months_of(touched, "event_date")).select("fips_code", _month_start())
+        days = days.join(touched.select("fips_code", _month_start()), _PLACE, "left_semi")
+    else:
+        days = features.scan().select("fips_code", _month_start())
+    sizes.revise(days.groupBy(*_PLACE).count(), _PLACE, "month_start", batch_no=batch_no)
+
+
+def _nearby_days(features: Table, sizes: Table, touched: DataFrame) -> DataFrame:
     """The stored county-days that the ``touched`` keys can affect, and those that these look at.
 
-    A code's rows are counted per month, from two columns alone. A month is needed if fewer than
-    ``LOOK_BACK`` rows lie between it and a touched month of that code.
+    A month is needed if, by the stored ``sizes``, fewer than ``LOOK_BACK`` rows lie between it and
+    a touched month of that code. No other month of ``features`` is opened.
     """
-    place, month = ["fips_code", "month"], month_of("event_date").alias("month")
-    by_month = Window.partitionBy("fips_code").orderBy("month")
+    by_month = Window.partitionBy("fips_code").orderBy("month_start")
     onward = by_month.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     start, end, is_touched = F.col("end") - F.col("count"), F.col("end"), F.col("touched")
     rows_between = F.least(
         start - F.max(F.when(is_touched, end)).over(by_month),
         F.min(F.when(is_touched, start)).over(onward) - end,
     )
-    marks = touched.select("fips_code", month, F.lit(True).alias("touched")).distinct()
-    sizes = features.read().groupBy("fips_code", month).count().join(marks, place, "left")
+    marks = touched.select("fips_code", _month_start(), F.lit(True).alias("touched")).distinct()
     needed = materialize(
-        sizes.withColumn("end", F.sum("count").over(by_month))
-        .select(*place, rows_between.alias("rows_between"))
+        sizes.read()
+        .join(marks, _PLACE, "left")
+        .withColumn("end", F.sum("count").over(by_month))
+        .select(*_PLACE, rows_between.alias("rows_between"))
         .where(F.col("rows_between") < LOOK_BACK)
     )
-    days = features.scan(needed.agg(F.collect_set("month")).first()[0])
-    return days.withColumn("month", month).join(needed, place, "left_semi")
+    days = features.scan(months_of(needed, "month_start"))
+    return days.select("*", _month_start()).join(needed, _PLACE, "left_semi")
 
 
 def _within_reach(county_days: DataFrame, touched: DataFrame) -> DataFrame:
@@ -91,6 +109,7 @@ class LiveRiskTable:
         self._scorer = scorer
         self._threshold = warehouse.settings.major_outage_threshold
         self._features = warehouse.table(LIVE_FEATURE_TABLE)
+        self._sizes = warehouse.table(LIVE_SIZE_TABLE)
         self._scores = warehouse.table(LIVE_RISK_TABLE)
         self._properties = {
             "model_uri": scorer.address,
@@ -107,12 +126,13 @@ class LiveRiskTable:
         totals = county_day_totals(silver)
         if self._scores.exists():
             totals = materialize(totals)
-            merge_totals(self._features, totals, batch_no, self._threshold)
-            affected = _within_reach(_nearby_days(self._features, totals), totals)
+        merge_totals(self._features, totals, batch_no, self._threshold)
+        _count_months(self._sizes, self._features, totals, batch_no)
+        if self._scores.exists():
+            affected = _within_reach(_nearby_days(self._features, self._sizes, totals), totals)
             rescored = materialize(self._scored(affected, batch_no))
             rows = _changed(stored_rows(self._scores, rescored, _KEY, "event_date"), rescored)
         else:
-            merge_totals(self._features, totals, batch_no, self._threshold)
             rows = self._scored(scoring_frame(self._features.read()), batch_no)
         self._scores.revise(
             rows, _KEY, "event_date", batch_no=batch_no, properties=self._properties

@@ -8,10 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from darkhours.cli import single_jobs
 from darkhours.operators.cleaning import clean_readings
+from darkhours.operators.county_days import county_day_features
+from darkhours.operators.history import scoring_frame
 from darkhours.plans import streams
 from darkhours.plans.job import Job
 from darkhours.session import configured
 from darkhours.sources.files import Files
+from darkhours.sources.tables import Table
 from darkhours.streaming.readings import latest_readings
 from darkhours.streaming.risk import LiveRiskTable
 from tests import awkward
@@ -135,7 +138,10 @@ def test_live_state_summary_counts_each_reading_once(spark, data_dir, waves, mon
     assert_same_rows(summary, exact.aggregate(measures).rename_columns(summary.columns))
 
 
-def test_live_risk_table_survives_a_crash_between_its_tables(spark, data_dir, waves, monkeypatch):
+@pytest.mark.parametrize("last_stored", ["gold_live_county_days", "live_month_sizes"])
+def test_live_risk_table_survives_a_crash_between_its_tables(
+    spark, data_dir, waves, monkeypatch, last_stored
+):
     def follow(**settings):
         job = Job(spark, data_dir, **settings)
         return LiveRiskTable(job.warehouse(), job.scorer).follow(job.silver_stream())
@@ -144,7 +150,7 @@ def test_live_risk_table_survives_a_crash_between_its_tables(spark, data_dir, wa
     write_tables(data_dir, waves[0] | registry)
     follow()
     write_tables(data_dir, waves[1])
-    with crash_after_storing(monkeypatch, "gold_live_county_days"):
+    with crash_after_storing(monkeypatch, last_stored):
         follow()
     stored = follow().drop("change_type", "merged_in")
     assert_same_rows(stored, stated_result("gold_risk_scores", data_dir))
@@ -152,6 +158,32 @@ def test_live_risk_table_survives_a_crash_between_its_tables(spark, data_dir, wa
         follow(model_uri="models:/county_risk/3")
 
 
+def test_a_late_reading_opens_only_the_months_around_it(spark, awkward_dir, monkeypatch):
+    job = Job(spark, awkward_dir)
+    live = LiveRiskTable(job.empty_warehouse(), job.scorer)
+    # July has only one observed day, so a change at the end of June reaches into August.
+    observed = [n for n in range(0, 365, 3) if n == 183 or day(n).month != 7]
+    history = [reading(str(day(n)), n) for n in observed]
+    late = [reading("2023-06-29", 9000)]
+    first, second, both = (
+        clean_readings(feed(spark, "outage_readings", rows))
+        for rows in (history, late, history + late)
+    )
+    live.merge(first, 1)
+    opened, scan = set(), Table.scan
+
+    def recording(table, months=None):
+        if table.path.endswith("gold_live_county_days"):
+            opened.update(months or ["all"])
+        return scan(table, months)
+
+    monkeypatch.setattr(Table, "scan", recording)
+    live.merge(second, 2)
+    assert opened == {202305, 202306, 202307, 202308}
+    rebuilt = job.scorer.risk_table(scoring_frame(county_day_features(both)))
+    assert_same_rows(live.read().drop("change_type", "merged_in"), rebuilt)
+
+
 def closed_after(spark, data_dir, *runs: list[tuple]) -> tuple[list, list]:
     """The closed days' totals and the dropped rows per delivery, after a run for each file."""
     for rows in runs:
