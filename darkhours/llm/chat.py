@@ -9,10 +9,10 @@ of the three marks, a backslash goes in after its ``<``, also if there are backs
 Nothing else is changed, and reading takes one backslash out again.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from darkhours.llm.columns import let, whole_text
+from darkhours.llm.columns import let
 from darkhours.llm.runtime import settle
 
 OPEN, SEPARATOR, CLOSE = "<turn>", "<text>", "</turn>\n"
@@ -21,6 +21,7 @@ TRAINED_ROLE = "assistant"
 _AFTER_BRACKET = r"(\\*+(?:/?turn|text)>)"
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "branch"]
+_LAST_TURN = 2**63 - 1
 
 
 def escaped(text: Column) -> Column:
@@ -31,24 +32,15 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_AFTER_BRACKET}", "<$1")
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """A flat log (``conv_id``, ``turn``, ``role``, ``text``) as trees without branches.
+def _turn_id() -> Column:
+    return F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("message_id")
 
-    Every row replies to the one before it. Rows of one turn, repeats included, all stay and are
-    ordered by role and text. Nulls come last, and the rows without ``conv_id`` are one log.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(
-        *map(F.asc_nulls_last, ("turn", "role", "text"))
-    )
-    number = F.row_number().over(in_order)
-    return turns.select(
-        "conv_id",
-        number.alias("message_id"),
-        F.nullif(number - 1, F.lit(0)).alias("parent_id"),
-        F.lit(0.0).alias("score"),
-        "role",
-        "text",
-    )
+
+def thread_turns(turns: DataFrame) -> DataFrame:
+    """The trees of a flat log, without texts: every ``turn`` replies to the one before it."""
+    previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    messages = turns.select("conv_id", _turn_id()).distinct()
+    return messages.withColumns({"parent_id": previous, "score": F.lit(0.0)})
 
 
 def _single_steps(messages: DataFrame) -> DataFrame:
@@ -131,6 +123,32 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     return members
 
 
+def _along_path() -> WindowSpec:
+    said = map(F.asc_nulls_last, ("found.role", "found.text"))
+    return Window.partitionBy(*_BRANCH).orderBy("depth", *said)
+
+
+def _written(turns: DataFrame) -> DataFrame:
+    """Per path: the ``found`` roles and texts under the template, and where the loss applies."""
+    role, body = (escaped(F.coalesce(f"found.{name}", F.lit(""))) for name in ("role", "text"))
+    head = F.concat(F.lit(OPEN), role, F.lit(SEPARATOR))
+    size = F.octet_length("body")
+    so_far = _along_path().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.sum(F.octet_length("head") + size + len(CLOSE)).over(so_far) - size - len(CLOSE)
+    span = F.when(F.col("found.role") == TRAINED_ROLE, F.struct("start", size.alias("size")))
+    turn = F.struct("start", F.concat("head", "body", F.lit(CLOSE)).alias("written"))
+    return (
+        turns.withColumns({"head": head, "body": body})
+        .withColumn("start", start)
+        .groupBy(*_BRANCH)
+        .agg(
+            F.max("branch_score").alias("branch_score"),
+            F.array_join(F.sort_array(F.collect_list(turn))["written"], "").alias("formatted"),
+            F.sort_array(F.collect_list(span)).alias("loss_spans"),
+        )
+    )
+
+
 def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """One formatted conversation for each of the ``best_paths``.
 
@@ -143,31 +161,21 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
     below a cycle, are on no path. Rows that share an id are one message, with their lowest parent,
     highest score, and first role and text. No messages give no rows.
     """
-    said = messages.select(
-        *_MESSAGE, F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text")
-    )
-    in_order = Window.partitionBy(*_BRANCH).orderBy("depth", "found")
-    head = F.concat(F.lit(OPEN), escaped(F.col("found.role")), F.lit(SEPARATOR))
-    turns = (
-        _look_up(best_paths(messages, branches), "message_id", said, "inner")
-        .withColumn("is_first", F.col("depth") != F.lag("depth", default=0).over(in_order))
-        .where("is_first")
-        .withColumns({"head": head, "body": escaped(F.col("found.text"))})
-    )
-    size = F.octet_length("body")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start = F.sum(F.octet_length("head") + size + len(CLOSE)).over(so_far) - size - len(CLOSE)
-    span = F.struct(start.alias("start"), size.alias("size"))
-    turn = F.struct("depth", F.concat("head", "body", F.lit(CLOSE)).alias("written"))
-    return (
-        turns.withColumn("span", F.when(F.col("found.role") == TRAINED_ROLE, span))
-        .groupBy(*_BRANCH)
-        .agg(
-            F.max("branch_score").alias("branch_score"),
-            F.array_join(F.sort_array(F.collect_list(turn))["written"], "").alias("formatted"),
-            F.sort_array(F.collect_list("span")).alias("loss_spans"),
-        )
-    )
+    said = messages.select(*_MESSAGE, "role", "text")
+    turns = _look_up(best_paths(messages, branches), "message_id", said, "inner")
+    is_first = F.col("depth") != F.lag("depth", default=0).over(_along_path())
+    return _written(turns.withColumn("is_first", is_first).where("is_first"))
+
+
+def format_log(turns: DataFrame) -> DataFrame:
+    """``format_conversations`` for a flat log with ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Turn numbers may have gaps. Rows of one turn, repeats included, all stay and are ordered by role
+    and text. Nulls come last, and the rows without ``conv_id`` are one log. Paths are found from the
+    numbers alone, so a text is shuffled only to meet its path and to join its conversation.
+    """
+    said = turns.select("conv_id", _turn_id(), "role", "text")
+    return _written(_look_up(best_paths(thread_turns(turns)), "message_id", said, "inner"))
 
 
 def read_turns(formatted: Column) -> Column:

@@ -52,7 +52,7 @@ def _predictions(scores: DataFrame, held_out: Column, *details: Column | str) ->
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format a flat chat log, and digest the turns and the loss mask read back from the result."""
-    formatted = chat.format_conversations(chat.thread_turns(turns))
+    formatted = chat.format_log(turns)
     masked = chat.texts_under_loss(F.col("formatted"), F.col("loss_spans"))
     read_back = formatted.withColumns(
         {"turns": chat.read_turns(F.col("formatted")), "masked": F.array_join(masked, "")}

@@ -105,5 +105,17 @@ def test_a_flat_log_keeps_every_row_and_masks_only_the_assistant(spark):
     }
 
 
+def test_a_flat_log_is_threaded_across_gaps_by_its_numbers_alone(spark):
+    rows = [(1, 700, "user", "c"), (1, -3, "user", "a"), (1, 4, "assistant", "b"), (2, 4, "x", "d")]
+    clashing = {name: F.lit(0) for name in ("message_id", "parent_id", "score", "found", "start")}
+    log = table(spark, rows, LOG).withColumns(clashing)
+    tree = chat.thread_turns(log.select("conv_id", "turn")).where("conv_id = 1").collect()
+    assert {row.message_id: row.parent_id for row in tree} == {-3: None, 4: -3, 700: 4}
+    assert read_back(chat.format_log(log)) == {
+        (1, 1): [("user", "a"), ("assistant", "b"), ("user", "c")],
+        (2, 1): [("x", "d")],
+    }
+
+
 def test_no_turns_give_no_conversations(spark):
     assert not tally(jobs.conversation_digests(table(spark, [], LOG)))
