@@ -171,11 +171,22 @@ def format_log(turns: DataFrame) -> DataFrame:
     """``format_conversations`` for a flat log with ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Turn numbers may have gaps. Rows of one turn, repeats included, all stay and are ordered by role
-    and text. Nulls come last, and the rows without ``conv_id`` are one log. Paths are found from the
-    numbers alone, so a text is shuffled only to meet its path and to join its conversation.
+    and text. Nulls come last, and the rows without ``conv_id`` are one log.
+
+    Paths are found from the numbers alone. All of a log's texts end up in one row, so they are
+    shuffled just once, by conversation, and meet their places on the path there.
     """
-    said = turns.select("conv_id", _turn_id(), "role", "text")
-    return _written(_look_up(best_paths(thread_turns(turns)), "message_id", said, "inner"))
+    said = turns.select("conv_id", _turn_id(), F.struct("role", "text").alias("found"))
+    places = best_paths(thread_turns(turns)).select(
+        *_MESSAGE, F.struct("branch", "branch_score", "depth").alias("place")
+    )
+    return _written(
+        said.unionByName(places, allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("place", F.max("place").over(Window.partitionBy(*_MESSAGE)))
+        .dropna(subset=["found", "place"])
+        .select("conv_id", "place.*", "found")
+    )
 
 
 def read_turns(formatted: Column) -> Column:
