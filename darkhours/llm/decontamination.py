@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.llm.arrays import GOLDEN, mix
-from darkhours.llm.columns import ROW_KEY, doc_id, keyed_rows, row_key, text_bytes
+from darkhours.llm.columns import ROW_KEY, doc_id, row_key, text_bytes
+from darkhours.llm.decisions import without_rows
 from darkhours.llm.runtime import prepare_workers, settle
 from darkhours.llm.text import Words, decoded, slabs
 
@@ -186,5 +187,4 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, unchanged."""
-    leaked = _overlaps(documents, benchmark).select(*ROW_KEY)
-    return keyed_rows(documents).join(leaked, ROW_KEY, "left_anti").select("row.*")
+    return without_rows(documents, _overlaps(documents, benchmark))

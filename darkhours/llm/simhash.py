@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 
 from darkhours.functions.shaping import one_row_each
 from darkhours.llm.columns import ROW_KEY, doc_id, keyed_rows, row_key, text_bytes
+from darkhours.llm.decisions import only_rows, without_rows
 from darkhours.llm.gray_index import GrayIndex, lowest_linked
 from darkhours.llm.runtime import prepare_workers, settle
 from darkhours.operators.components import connected_components
@@ -199,7 +200,17 @@ def drop_near_duplicates(
     It is the one with the smallest id, null counting as the greatest. Between rows that share that
     id, the hash of the text decides; of rows equal in id and text, any one stays.
     """
-    _, groups = _grouped(documents, shingle_words, max_distance, LEAF_SIZE)
+    rows, groups = _grouped(documents, shingle_words, max_distance, LEAF_SIZE)
     kept = groups.groupBy("group").agg(F.min("first").alias("first")).select("first.*")
-    rows = keyed_rows(documents).join(kept, ROW_KEY, "left_semi")
-    return rows.dropDuplicates(ROW_KEY).select("row.*")
+    surplus = settle(
+        rows.select(*ROW_KEY, F.lit(1).alias("present"), F.lit(0).alias("wanted"))
+        .union(kept.select(*ROW_KEY, F.lit(0), F.lit(1)))
+        .groupBy(*ROW_KEY)
+        .agg(F.sum("present").alias("present"), F.sum("wanted").alias("wanted"))
+        .where("present > wanted")
+    )
+    single, repeated = without_rows(documents, surplus), surplus.where("wanted = 1")
+    if repeated.isEmpty():
+        return single
+    once = keyed_rows(only_rows(documents, repeated)).dropDuplicates(ROW_KEY)
+    return single.union(once.select("row.*"))
