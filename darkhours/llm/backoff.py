@@ -11,7 +11,7 @@ slab, and no table is pruned, sampled or broadcast.
 
 A corpus of many terabytes has more shards than a slab has n-grams, which would leave one n-gram to
 a row after all. Nothing is therefore dealt out more than ``MAX_FANOUT`` ways at once: a relay adds
-up what some slabs have in a wide range of hashes, deals that out further, and hands the counts back.
+up what some slabs have in a wide hash range, deals that out further, and hands the counts back.
 """
 
 import math
@@ -154,7 +154,7 @@ def shards_per_hop(n_shards: int, max_fanout: int = MAX_FANOUT) -> list[int]:
 
 
 def _corpus_counts(known: DataFrame, asked: DataFrame, hops: Sequence[int]) -> DataFrame:
-    """Answer the ``asked`` packets from the ``known`` ones. Both have made the first of ``hops``."""
+    """Answer the ``asked`` packets from the ``known`` ones, which have both made the first hop."""
     answer_schema, packet_schema = map(from_arrow_schema, (_ANSWERS, _PACKETS))
 
     def join(corpus: pa.Table, packets: pa.Table) -> pa.Table:
