@@ -26,6 +26,7 @@ SEQUENCES_PER_GROUP = 1024
 MAX_TOKENIZER_BYTES = 64 << 20
 
 _ID_BYTES = 4
+_BATCH_PIECES = 256
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -128,11 +129,17 @@ def pack_pieces(
         F.struct("*").alias("piece"),
     )
 
-    def pack(key: tuple, group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("draw", "ascending")])
-        bins, offsets = np.array(first_fit(group["length"].to_pylist(), capacity)).T
+    def pack(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(list(batches))
+        lengths = group["length"].to_numpy()
+        order = np.lexsort((group["draw"].to_numpy(), -lengths))
+        # Only the lengths are put in order, so the pieces' tokens are never copied.
+        bins, offsets = np.array(first_fit(lengths[order].tolist(), capacity))[order.argsort()].T
         sequences = bins * n_groups + key[0].as_py()
-        return pa.table({"piece": group["piece"], "sequence_id": sequences, "offset": offsets})
+        placed = pa.table({"piece": group["piece"], "sequence_id": sequences, "offset": offsets})
+        yield from placed.to_batches(_BATCH_PIECES)
 
     schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     packed = dealt.groupBy("group").applyInArrow(pack, schema)

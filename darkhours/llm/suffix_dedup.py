@@ -12,6 +12,7 @@ The first sort takes about one suffix in 85 and still compares every window byte
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ _MAX_WINDOW = 2048
 _FRAGMENT_WINDOWS = 1 << 18
 _SAMPLES_PER_BUCKET = 64
 _BUFFERED_SUFFIXES = 100_000
+_BATCH_SUFFIXES = 4096
 _FINDINGS = "doc_no bigint, row_hash bigint, start bigint, end bigint, content binary"
 
 
@@ -80,30 +82,33 @@ def _splitters(fragments: DataFrame, layout: Layout, bucket_size: int) -> np.nda
     return np.sort(np.array(keys.to_pylist(), f"S{key_bytes}"))
 
 
-def _packets(suffixes: np.ndarray, layout: Layout, splitters: np.ndarray) -> pa.RecordBatch:
+def _packets(content: bytearray, layout: Layout, splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One packet per bucket, in small batches, since Arrow keeps the room that a batch took."""
+    suffixes = np.frombuffer(content, layout.dtype)
     buckets = np.searchsorted(splitters, layout.sort_keys(suffixes))
     order, compress = np.argsort(buckets, kind="stable"), zstandard.ZstdCompressor(1).compress
-    members = [order[run] for run in runs(buckets[order])]
-    return pa.record_batch(
-        {
-            "bucket": pa.array([buckets[rows[0]] for rows in members], pa.int32()),
-            "packet": [compress(suffixes.take(rows).tobytes()) for rows in members],
-        }
-    )
+    for _, together in groupby(runs(buckets[order]), lambda run: run.start // _BATCH_SUFFIXES):
+        members = [order[run] for run in together]
+        yield pa.record_batch(
+            {
+                "bucket": pa.array([buckets[rows[0]] for rows in members], pa.int32()),
+                "packet": [compress(suffixes.take(rows).tobytes()) for rows in members],
+            }
+        )
 
 
 def _deal(
     batches: Iterator[pa.RecordBatch], layout: Layout, splitters: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """Send the suffixes to their buckets, many to a compressed packet."""
-    waiting = []
+    waiting = bytearray()
     for suffixes in _suffixes(batches, layout):
-        waiting.append(suffixes)
-        if sum(map(len, waiting)) >= _BUFFERED_SUFFIXES:
-            yield _packets(np.concatenate(waiting), layout, splitters.value)
-            waiting = []
+        waiting += suffixes.tobytes()
+        if len(waiting) >= _BUFFERED_SUFFIXES * layout.dtype.itemsize:
+            yield from _packets(waiting, layout, splitters.value)
+            waiting = bytearray()
     if waiting:
-        yield _packets(np.concatenate(waiting), layout, splitters.value)
+        yield from _packets(waiting, layout, splitters.value)
 
 
 def _sort_bucket(

@@ -145,12 +145,14 @@ def multikey_quicksort(strings: np.ndarray) -> np.ndarray:
     return order
 
 
-def _shared_with_previous(strings: np.ndarray) -> np.ndarray:
-    """How many leading bytes each row has in common with the one before it; -1 for the first."""
-    differs = np.ones((len(strings), strings.shape[1] + 1), bool)
-    np.not_equal(strings[1:], strings[:-1], out=differs[1:, :-1])
-    shared = differs.argmax(axis=1).astype(np.int32)
-    shared[:1] = -1
+def _shared_with_previous(strings: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """How many leading bytes each row in ``order`` shares with the one before; -1 for the first."""
+    shared = np.full(len(order), -1, np.int32)
+    for at in range(1, len(order), _COMPARED_AT_ONCE):
+        rows = strings[order[at - 1 : at + _COMPARED_AT_ONCE]]
+        differs = np.ones((len(rows) - 1, rows.shape[1] + 1), bool)
+        np.not_equal(rows[1:], rows[:-1], out=differs[:, :-1])
+        shared[at : at + _COMPARED_AT_ONCE] = differs.argmax(axis=1)
     return shared
 
 
@@ -184,7 +186,7 @@ def compare_bucket(
     more, with its ``content``, to be compared with what the other buckets give.
     """
     order = multikey_quicksort(suffixes["after"])
-    ahead = _shared_with_previous(suffixes["after"][order])
+    ahead = _shared_with_previous(suffixes["after"], order)
     leads = np.ascontiguousarray(suffixes["after"][:, : layout.lead]).view(f"S{layout.lead}")
     at_boundary = np.isin(leads.ravel()[order], np.array(boundaries, leads.dtype))
     keys = suffixes[["doc_no", "row_hash"]].astype([("doc_no", "<i8"), ("row_hash", "<i8")])
@@ -197,7 +199,7 @@ def compare_bucket(
     rivals, ahead, at_boundary = order[has_rival], ahead[has_rival], at_boundary[has_rival]
     backward = suffixes["before"][rivals][:, ::-1]
     back_order = multikey_quicksort(backward)
-    back, back_rank = _shared_with_previous(backward[back_order]), np.argsort(back_order)
+    back, back_rank = _shared_with_previous(backward, back_order), np.argsort(back_order)
     farthest = suffixes["to_anchor"][rivals]
     nearest = farthest - suffixes["count"][rivals] + 1
     repeated, unsettled = np.zeros((2, layout.choices, len(rivals)), bool)

@@ -60,6 +60,14 @@ def test_spans_equal_brute_force_however_buckets_cut_the_order(spark, window, bu
     assert found(repeats) == tally(by_brute_force(rows, window))
 
 
+def test_a_task_with_more_suffixes_than_it_buffers_or_compares_at_once(spark):
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("abcde", k=40_000)) for _ in range(3)]
+    rows = list(enumerate([*texts, texts[0][:30_000]]))
+    repeats = find_repeats(documents(spark, rows).coalesce(1), min_bytes=8, bucket_size=30_000)
+    assert found(repeats) == tally(by_brute_force(rows, 8))
+
+
 def test_matches_need_the_full_length_and_never_cross_documents(spark):
     shared, other = prose(1).encode("ascii", "ignore").decode(), prose(2)
     texts = [shared[:200], f"<{shared[:200]}>", shared[:199], "z" * 201, "y" * 200]
