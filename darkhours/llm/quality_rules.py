@@ -5,24 +5,26 @@ tables, markup and keyword lists don't. Each document's two histograms are compa
 the languages by Jensen-Shannon distance, in bits, so from 0 to 1. A short text's histogram is
 noisy, so the allowed distance grows as the text shrinks, and texts below a minimum length fail.
 
-The references are counted over the whole corpus. Every distinct text counts once, however long, and
-the character shares are medians, so neither junk nor a much-copied text decides what is normal.
+Every language gets a reference, counted over all of its documents. In the shares, every distinct
+text counts once, however long, and those of the characters are medians, so neither junk nor a
+much-copied text decides what is normal.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from darkhours.functions.shaping import evaluated_once
+from darkhours.functions.shaping import evaluated_once, named
 from darkhours.llm.columns import doc_id, let, positions, total, whole_text
 from darkhours.llm.runtime import settle
 
 COMMON_WORDS = 32
-MAX_LANGUAGES = 200
+FALLBACK_LANGUAGES = 200
 MIN_REFERENCE_DOCUMENTS = 3
+MAX_BROADCAST_BYTES = 16 << 20
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # Each class is counted among the characters that the earlier ones leave; the rest is a class too.
@@ -67,27 +69,36 @@ def _language(documents: DataFrame) -> Column:
     return F.coalesce(declared.cast("string"), F.lit("")).alias("lang")
 
 
-def common_words(documents: DataFrame) -> dict[str, list[str]]:
-    """For the ``MAX_LANGUAGES`` largest languages, the lower-case words in the most documents."""
-    largest = (
-        documents.groupBy(_language(documents))
-        .count()
-        .orderBy(F.desc("count"), "lang")
-        .limit(MAX_LANGUAGES)
-    )
+def _beside_language(rows: DataFrame, languages: DataFrame) -> DataFrame:
+    """``rows`` with their entry in a stored table of ``languages``, if they have one.
+
+    The table is broadcast if it measures small. Otherwise adaptive execution splits the languages
+    that have too many rows for one task.
+    """
+    size = languages.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        languages = F.broadcast(languages)
+    return rows.join(languages, "lang", "left")
+
+
+def _largest_languages(documents: DataFrame, count: int) -> list[str]:
+    sizes = documents.groupBy(_language(documents)).count()
+    return [row.lang for row in sizes.orderBy(F.desc("count"), "lang").take(count)]
+
+
+def common_words(documents: DataFrame) -> DataFrame:
+    """Per ``lang``: the ``listed`` lower-case words, which are those in the most documents."""
     ranking = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    lists = (
+    return (
         documents.select(_language(documents), F.explode(F.array_distinct(_words())).alias("word"))
         .where(F.col("word").rlike(r"\A[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]{1,24}\z"))
-        .join(F.broadcast(largest), "lang", "left_semi")
         .groupBy("lang", "word")
         .count()
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= COMMON_WORDS)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list("word")))
+        .agg(F.sort_array(F.collect_list("word")).alias("listed"))
     )
-    return dict(lists.collect())
 
 
 def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
@@ -138,12 +149,23 @@ def _histogram(values: Column) -> Column:
     return let(F.sort_array(values), of_sorted)
 
 
-def _profiles(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Per row: its counts of words, lines, character ``classes`` and ``common`` words."""
+def _profiles(documents: DataFrame, lists: DataFrame, fallbacks: list[str]) -> DataFrame:
+    """Per row: its counts of words, lines, character ``classes`` and ``common`` words.
+
+    The latter are the words in the ``lists`` of its own language and of the ``fallbacks``.
+    """
+    is_fallback = F.col("lang").isin(fallbacks)
+    vocabulary = sorted({word for row in lists.where(is_fallback).collect() for word in row.listed})
+
+    def is_common(word: Column) -> Column:
+        return word.isin(vocabulary) | F.array_contains("listed", word)
+
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(_WORD))
-    rows = documents.select(
-        doc_id(),
-        _language(documents),
+    texts = documents.select(doc_id(), _language(documents), "text")
+    rows = _beside_language(texts, lists.where(~is_fallback)).select(
+        "doc_id",
+        "lang",
+        "listed",
         F.xxhash64(whole_text()).alias("text_hash"),
         whole_text().alias("rest_0"),
         _words().alias("words"),
@@ -164,48 +186,54 @@ def _profiles(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         _repeated_words(F.col("words")).alias("n_repeat_words"),
         F.array(*(more - fewer for more, fewer in zip(left, [*left[1:], 0]))).alias("classes"),
-        _histogram(F.filter("words", lambda word: word.isin(vocabulary))).alias("common"),
+        _histogram(F.filter("words", is_common)).alias("common"),
     )
 
 
-def _references(profiles: DataFrame, listed: dict[str, list[str]]) -> list[Column]:
-    """Per language with enough distinct texts: its shares of ``classes`` and of its ``words``."""
-    distinct = profiles.where(F.col("lang").isin(*listed)).dropDuplicates(["lang", "text_hash"])
+def _references(profiles: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per ``lang`` with enough distinct texts: a ``reference`` of class shares and word shares."""
+    distinct = profiles.dropDuplicates(["lang", "text_hash"])
     # Rounding leaves a median at most 1001 different values to keep count of.
     shares = (F.round(F.col("classes")[n] / F.col("n_chars"), 3) for n in _CLASS_NUMBERS.values())
     languages = (
         distinct.groupBy("lang")
-        .agg(F.array(*map(F.median, shares)), F.count("*").alias("documents"))
+        .agg(F.array(*map(F.median, shares)).alias("medians"), F.count("*").alias("documents"))
         .where(F.col("documents") >= MIN_REFERENCE_DOCUMENTS)
     )
-    own = F.create_map(*(F.lit(part) for entry in listed.items() for part in entry))
     # Decimals add up to the same in any order.
-    summed = (
+    summed = F.sum((F.col("count") / F.col("n_words")).cast("decimal(8,7)")).cast("double")
+    sums = (
         distinct.select("lang", "n_words", F.explode("common").alias("word", "count"))
-        .where(F.array_contains(own[F.col("lang")], F.col("word")))
         .groupBy("lang", "word")
-        .agg(F.sum((F.col("count") / F.col("n_words")).cast("decimal(8,7)")).cast("double"))
+        .agg(summed.alias("sum"))
+        .groupBy("lang")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "sum"))).alias("sums"))
     )
-    sums = {(lang, word): share for lang, word, share in summed.collect()}
-    return [
-        F.struct(
-            F.lit(lang).alias("lang"),
-            F.lit([share / (sum(medians) or 1) for share in medians]).alias("classes"),
-            F.lit(listed[lang]).alias("words"),
-            F.lit([sums.get((lang, word), 0) / size for word in listed[lang]]).alias("shares"),
-        )
-        for lang, medians, size in sorted(languages.collect())
-    ]
+    whole = F.coalesce(F.nullifzero(_added(F.col("medians"))), F.lit(1.0))
+    reference = F.struct(
+        "lang",
+        F.transform("medians", lambda median: median / whole).alias("classes"),
+        F.col("listed").alias("words"),
+        _shares(F.col("listed"), F.col("sums"), F.col("documents")).alias("shares"),
+    )
+    described = languages.join(lists, "lang").join(sums, "lang", "left")
+    return described.select("lang", reference.alias("reference"))
+
+
+def _added(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _shares(words: Column, amounts: Column, whole: Column) -> Column:
+    """What the map ``amounts`` has for each of the ``words``, over ``whole``."""
+    return F.transform(words, lambda w: F.coalesce(F.try_element_at(amounts, w), F.lit(0)) / whole)
 
 
 def jensen_shannon_distance(shares: Column, others: Column) -> Column:
     """The distance of two histograms. What an array of shares leaves of 1 is a bin of its own."""
 
-    def added(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
     def with_rest(values: Column) -> Column:
-        return let(values, lambda v: F.array_append(v, F.greatest(1 - added(v), F.lit(0.0))))
+        return let(values, lambda v: F.array_append(v, F.greatest(1 - _added(v), F.lit(0.0))))
 
     def surprise(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
@@ -213,7 +241,7 @@ def jensen_shannon_distance(shares: Column, others: Column) -> Column:
     terms = F.zip_with(
         with_rest(shares), with_rest(others), lambda p, q: (surprise(p, q) + surprise(q, p)) / 2
     )
-    return F.sqrt(F.greatest(added(terms), F.lit(0.0)))
+    return F.sqrt(F.greatest(_added(terms), F.lit(0.0)))
 
 
 def _chance_distance(bins: int, size: Column) -> Column:
@@ -221,20 +249,15 @@ def _chance_distance(bins: int, size: Column) -> Column:
     return F.sqrt((bins - 1) / (8 * math.log(2) * size))
 
 
-def _nearest(references: list[Column], limits: Limits) -> Column:
-    """The comparison with a profile's own language if it passes, else its most favourable one."""
-    if not references:
-        return F.lit(None).cast("struct<excess double, lang string, chars double, words double>")
+def _nearest(fallbacks: list[Row], limits: Limits) -> Column:
+    """The comparison with a profile's own ``reference`` if it passes, else its most favourable."""
     n_chars, n_words = F.col("n_chars"), F.col("n_words")
     char_limit = limits.max_char_distance + _chance_distance(len(_CLASS_NUMBERS), n_chars)
     word_limit = limits.max_word_distance + _chance_distance(COMMON_WORDS + 1, n_words)
 
     def distances(reference: Column) -> Column:
         classes = F.transform("classes", lambda count: count / n_chars)
-        words = F.transform(
-            reference["words"],
-            lambda word: F.coalesce(F.try_element_at("common", word), F.lit(0)) / n_words,
-        )
+        words = _shares(reference["words"], F.col("common"), n_words)
         return F.struct(
             reference["lang"].alias("lang"),
             jensen_shannon_distance(classes, reference["classes"]).alias("chars"),
@@ -249,32 +272,39 @@ def _nearest(references: list[Column], limits: Limits) -> Column:
     def best(among: Column) -> Column:
         return F.array_min(F.transform(F.transform(among, distances), rated))
 
-    languages = F.array(*references)
-    own = best(F.filter(languages, lambda reference: reference["lang"] == F.col("lang")))
-    found = let(own, lambda first: F.when(first["excess"] <= 1, first).otherwise(best(languages)))
+    own = F.array_compact(F.array("reference"))
+    every = F.concat(own, F.array(*(F.struct(*named(row.asDict())) for row in fallbacks)))
+    found = let(best(own), lambda first: F.when(first["excess"] <= 1, first).otherwise(best(every)))
     return F.when(n_words > 0, found)
 
 
-def check_quality(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def check_quality(
+    documents: DataFrame, limits: Limits = Limits(), fallback_languages: int = FALLBACK_LANGUAGES
+) -> DataFrame:
     """For every row: its statistics, its distances, and whether it is ``kept``.
 
     Words are parted by ASCII white space. ``base_failed`` says that a text is too short or too
-    repetitive. Any other is kept if it is within the limits of some language, ``reference_lang``,
-    so a wrong or missing ``lang`` doesn't condemn it. Rows without a ``lang`` count as the language
-    ``""``. If no language has ``MIN_REFERENCE_DOCUMENTS`` texts, ``base_failed`` alone decides.
+    repetitive. Any other is kept if it is within the limits of its own language or, since ``lang``
+    may be wrong, of one of the ``fallback_languages`` largest; ``reference_lang`` tells which. Rows
+    without a ``lang`` count as the language ``""``. If none of these languages has
+    ``MIN_REFERENCE_DOCUMENTS`` texts, ``base_failed`` alone decides.
 
     A null or wordless text has no words and null distances, and isn't kept. Rows with null or
     repeated ids are each judged by their own text.
     """
-    listed = common_words(documents)
+    lists = settle(common_words(documents))
+    largest = _largest_languages(documents, fallback_languages)
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
-    profiles = settle(_profiles(documents, sorted(set().union(*listed.values())))).withColumn(
+    profiles = settle(_profiles(documents, lists, largest)).withColumn(
         "base_failed", (n_words < max(limits.min_words, 1)) | too_repetitive
     )
-    references = _references(profiles.where("NOT base_failed"), listed) if listed else []
+    references = settle(_references(profiles.where("NOT base_failed"), lists))
+    fallbacks = [row.reference for row in references.where(F.col("lang").isin(largest)).collect()]
+    nearest = evaluated_once(_nearest(fallbacks, limits))
+    compared = _beside_language(profiles, references).withColumn("nearest", nearest)
     is_typical = F.coalesce(F.col("nearest.excess") <= 1, F.lit(True))
-    return profiles.withColumn("nearest", evaluated_once(_nearest(references, limits))).select(
+    return compared.select(
         "doc_id",
         "n_words",
         (F.col("n_chars") - F.col("classes")[_CLASS_NUMBERS["spaces"]]).alias("word_chars"),

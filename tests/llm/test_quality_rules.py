@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from darkhours.llm import jobs
+from darkhours.llm import jobs, quality_rules
 from darkhours.llm.quality_rules import check_quality, jensen_shannon_distance
 from tests.llm.corpora import documents, odd_rows, prose, stated, table, tally, words
 
@@ -51,6 +51,20 @@ def test_junk_diverges_and_prose_stays_even_beside_a_flood_of_copies(spark):
     assert kept == {doc: "en" if doc < 100 else "de" for doc, _, _ in rows if doc < 300}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [quality_rules.MAX_BROADCAST_BYTES, 0])
+def test_a_language_too_small_to_be_a_fallback_is_judged_by_its_own_reference(
+    spark, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(quality_rules, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [(n, prose(n, 900), "en") for n in range(20)]
+    rows += [(100 + n, prose(100 + n, 900, GERMAN), "de") for n in range(12)]
+    # A text under the wrong language, and shouting that is made up for the test.
+    rows += [(99, prose(99, 900), "de"), (300, "!! ".join(words(300, 600)).upper(), "de")]
+    verdicts = check_quality(table(spark, rows, WITH_LANGUAGE), fallback_languages=1).collect()
+    kept = {row.doc_id: row.reference_lang for row in verdicts if row.kept}
+    assert kept == {doc: "en" if doc < 100 else "de" for doc, _, _ in rows if doc < 300}
+
+
 def test_sample_statistics_equal_their_sql_and_verdicts_follow_the_labels(spark, data_root):
     folder = data_root / "sf0.01"
     rows = sorted(jobs.quality_verdicts(spark, folder).collect())
