@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from darkhours.llm.columns import let
 from darkhours.llm.runtime import settle
+from darkhours.operators.ordering import with_preceding
 
 OPEN, SEPARATOR, CLOSE = "<turn>", "<text>", "</turn>\n"
 TRAINED_ROLE = "assistant"
@@ -22,6 +23,8 @@ _AFTER_BRACKET = r"(\\*+(?:/?turn|text)>)"
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "branch"]
 _LAST_TURN = 2**63 - 1
+# Up to this rank, Spark keeps only the best rows of each group before it shuffles them.
+_FEW_BRANCHES = 1000
 
 
 def escaped(text: Column) -> Column:
@@ -88,6 +91,18 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         steps = settle(arrived.unionByName(doubled))
 
 
+def _ranked(leaves: DataFrame, branches: int | None) -> DataFrame:
+    """The best ``leaves`` with their ``branch``. No task gets all the leaves of a large tree."""
+    order = [F.desc("branch_score"), F.desc("depth"), "message_id"]
+    if branches is not None and branches <= _FEW_BRANCHES:
+        counted, rank = leaves, F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+    else:
+        counted = with_preceding(leaves.withColumn("n", F.lit(1)), ["conv_id"], order, {"n": F.sum})
+        rank = F.coalesce("n_before", F.lit(0)).cast("int") + 1
+    ranked = counted.select(*leaves.columns, rank.alias("branch"))
+    return ranked if branches is None else ranked.where(F.col("branch") <= branches)
+
+
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """One row per message on each conversation's best ``branches`` paths, or on all with None.
 
@@ -96,20 +111,12 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     paths, jumps = _climb(messages)
     answered = jumps[0].select("conv_id", F.col("above").alias("message_id"), "length").distinct()
-    ranking = Window.partitionBy("conv_id").orderBy(
-        F.desc("branch_score"), F.desc("depth"), "message_id"
-    )
-    members = (
-        _look_up(paths, "message_id", answered, "left_anti")
-        .select(
-            *_MESSAGE,
-            (F.col("score") / F.col("length")).alias("branch_score"),
-            F.col("length").alias("depth"),
-        )
-        .withColumn("branch", F.row_number().over(ranking))
+    leaves = _look_up(paths, "message_id", answered, "left_anti").select(
+        *_MESSAGE,
+        (F.col("score") / F.col("length")).alias("branch_score"),
+        F.col("length").alias("depth"),
     )
-    if branches is not None:
-        members = members.where(F.col("branch") <= branches)
+    members = _ranked(leaves, branches)
     for level, jump in reversed(list(enumerate(jumps))):
         higher = F.struct(
             F.col("found.above").alias("message_id"), (F.col("depth") - 2**level).alias("depth")
