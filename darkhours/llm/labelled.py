@@ -1,13 +1,35 @@
-"""The bounded sample of labelled documents that a classifier is fitted on."""
+"""What the classifiers share: a bounded sample of labelled documents, and a file format."""
 
-from dataclasses import dataclass
+import io
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkhours.llm.columns import doc_id, text_bytes
 from darkhours.llm.text import decoded
+from darkhours.sources.files import Files
+
+
+class Storable:
+    """A dataclass of arrays and numbers that is fitted once and used by later sessions.
+
+    It is kept as one ``.npz`` file, anywhere that Spark can write. Loading it runs no code.
+    """
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        content = io.BytesIO()
+        np.savez(content, **asdict(self))
+        Files(spark).write(path, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str):
+        content = Files(spark).read(path)
+        if content is None:
+            raise FileNotFoundError(f"there is no model at {path}")
+        with np.load(io.BytesIO(content), allow_pickle=False) as arrays:
+            return cls(**{name: array[()] for name, array in arrays.items()})
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from darkhours.llm.arrays import GOLDEN, SubstringHasher, chain
 from darkhours.llm.columns import doc_id, text_bytes
-from darkhours.llm.labelled import Examples, labelled_sample
+from darkhours.llm.labelled import Examples, Storable, labelled_sample
 from darkhours.llm.runtime import prepare_workers
 from darkhours.llm.text import code_points, decoded, slabs, stretches
 
@@ -66,7 +66,7 @@ def _bags(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Storable):
     """A vector per bucket, and the softmax layer. Its size doesn't depend on the data."""
 
     embeddings: np.ndarray

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from darkhours.llm.arrays import chain, find, run_starts, runs
 from darkhours.llm.columns import doc_id, text_bytes
-from darkhours.llm.labelled import Examples, labelled_sample
+from darkhours.llm.labelled import Examples, Storable, labelled_sample
 from darkhours.llm.runtime import prepare_workers
 from darkhours.llm.text import SLAB_BYTES, Words, decoded, slabs
 
@@ -86,7 +86,7 @@ class _CueFinder:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Storable):
     """At most ``MAX_CUES`` sorted feature hashes, their weights, and the bias of a sentence."""
 
     cues: np.ndarray

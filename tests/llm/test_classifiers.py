@@ -81,6 +81,17 @@ def test_quality_of_odd_rows_depends_on_each_text_alone(odd, nothing, quality):
     assert not tally(quality_model.score_quality(nothing, quality))
 
 
+def test_saved_models_score_as_they_did(spark, tmp_path, toxicity_model, quality):
+    texts, path = [insulting(1), prose(2), junk(3), ""], str(tmp_path / "model.npz")
+    with pytest.raises(FileNotFoundError, match="no model"):
+        toxicity.ToxicityModel.load(spark, path)
+    toxicity_model.save(spark, path)
+    assert toxicity.ToxicityModel.load(spark, path).judge(texts) == toxicity_model.judge(texts)
+    quality.save(spark, path)
+    reloaded = quality_model.QualityModel.load(spark, path)
+    assert reloaded.probabilities(texts).tolist() == quality.probabilities(texts).tolist()
+
+
 def test_without_labels_nothing_is_toxic_and_quality_is_even(spark, odd):
     labels = table(spark, [], LABELS)
     assert toxicity.drop_toxic(odd, toxicity.fit_toxicity(odd, labels)).count() == len(odd_rows())
