@@ -1,7 +1,8 @@
 """The operators applied, with production settings, to the tables in a folder.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``labels`` has
-``doc_id``, ``quality`` and ``toxic``; ``benchmark`` has ``item_id`` and ``text``.
+``doc_id``, ``quality`` and ``toxic``; ``benchmark`` has ``item_id`` and ``text``;
+``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 import os
@@ -68,6 +69,11 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def training_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every conversation under the chat template, with the spans that the loss covers."""
+    return chat.format_log(read_table(spark, data_dir, "conversations"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
