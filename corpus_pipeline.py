@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from darkhours.llm import decontamination, packing, simhash, suffix_dedup, toxicity
 from darkhours.llm.jobs import read_labels, read_table, tokenized
 from darkhours.session import fresh_folder
+from darkhours.sources.tables import Table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +62,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written to the shared folder and read back."""
-    docs, folder = read_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each written as a Parquet table and read back.
+
+    The tables go to a new place in the shared folder, or to ``folder``. A run that was stopped goes
+    on after the last stage that it finished there, so the input must not have changed in between.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), folder or fresh_folder(spark, "corpus")
+    source = str(sf_dir).rstrip("/")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table = Table(spark, f"{folder}/{name}")
+        if not table.exists():
+            table.replace(stage(spark, docs, sf_dir), properties={"source": source})
+        elif table.property("source") != source:
+            raise ValueError(f"{table.path} was made from {table.property('source')}, not {source}")
+        docs = table.scan()
     return docs
