@@ -1,6 +1,7 @@
 """The five stages on a corpus whose insults, copies and leaks are made up for the test."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -48,6 +49,25 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, tmp_pa
     assert tally(corpus_pipeline.run(spark, folder)) == tally(packed)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def halve(spark, docs, folder):
+        return docs.where("doc_id < 100")
+
+    def fail(spark, docs, folder):
+        return docs.withColumn("text", F.raise_error(F.lit("stopped")).cast("string"))
+
+    def run(source, *stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), stages)))
+        return corpus_pipeline.run(spark, source, str(tmp_path / "stages"))
+
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        run(folder, halve, fail)
+    assert run(folder, fail, halve).count() == 100
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="was made from"):
+        run(tmp_path, halve, halve)
+
+
 def test_odd_rows_pass_through_with_their_columns(spark, odd, folder, tmp_path):
     *filtered, packed = after_each_stage(spark, odd, folder, tmp_path)
     assert all(kept.dtypes == odd.dtypes for kept in filtered)
