@@ -6,8 +6,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-_FULL_FILE_BYTES = 128 << 20
-
 
 def file_stream(
     spark: SparkSession, schema: StructType | str, files_per_batch: int = 0
@@ -56,11 +54,10 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def full_files(self, folders: list[str]) -> int:
-        """How many files of a good size the content of some folders would make."""
-        located = map(self._locate, folders)
-        size = sum(system.getContentSummary(location).getLength() for system, location in located)
-        return size // _FULL_FILE_BYTES + 1
+    def size(self, folder: str) -> int:
+        """The bytes that a folder holds."""
+        system, location = self._locate(folder)
+        return system.getContentSummary(location).getLength()
 
     def remove_folder(self, path: str) -> None:
         system, location = self._locate(path)

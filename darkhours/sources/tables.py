@@ -16,6 +16,8 @@ from darkhours.sources.files import Files, file_stream
 
 # True in a revised row whose key is gone.
 DELETED = f"{BOOKKEEPING}deleted"
+# What compaction aims at. Files of less than a quarter of this count as small.
+FILE_BYTES = 128 << 20
 
 _VERSION = f"{BOOKKEEPING}version"
 _EDITION = "edition-"
@@ -153,11 +155,14 @@ class Table:
         self._commit(rows.schema, folders={"all": self._write(rows)}, revisions={}, **card)
         return self.read()
 
-    def append_batch(self, rows: DataFrame, batch_no: int) -> None:
-        """Add a numbered batch of rows, unless it has been added before."""
-        if not self.has_batch(batch_no):
-            folders = self._folders_per(_BATCH) | {f"{_BATCH}={batch_no}": self._write(rows)}
-            self._commit(rows.schema, folders=folders, batch_no=batch_no)
+    def append_batch(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Add a numbered batch and return it as stored; a known batch is only handed back."""
+        if self.has_batch(batch_no):
+            return rows
+        part = f"{_BATCH}={batch_no}"
+        folders = self._folders_per(_BATCH) | {part: self._write(rows)}
+        self._commit(rows.schema, folders=folders, batch_no=batch_no)
+        return self._scan(self.card(), [part])
 
     def remove_from_batches(self, unwanted: Column, **card) -> None:
         """Take rows out of a table of batches, rewriting only the batches that hold any."""
@@ -185,18 +190,19 @@ class Table:
         card |= {"revisions": earlier.revisions, "key": list(key), "dated_by": dated_by}
         self._commit(rows.drop(DELETED).schema, folders=folders, **card)
 
-    def compact(self) -> None:
-        """Fold revisions into their months, or all batches into one, without changing a row."""
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Fold revisions into their months, or merge batches of small files; no row changes.
+
+        Months without revisions and batches of large files are not rewritten.
+        """
         card = self.card()
         if card.revisions:
             rows = self._scan(card, card.revisions)
             folders = {part: card.folders[part] for part in card.folders.keys() - card.revisions}
             folders |= self._write_months(rows, card.dated_by)
             self._commit(rows.schema, folders=folders, revisions={})
-        elif len(batches := [part for part in card.folders if part.startswith(_BATCH)]) > 1:
-            files = self._files.full_files([f"{self.path}/{f}" for f in card.folders.values()])
-            rows = self.scan().coalesce(files)
-            self._commit(rows.schema, folders={batches[0]: self._write(rows)})
+        elif all(part.startswith(_BATCH) for part in card.folders):
+            self._merge_small_batches(card, file_bytes)
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced rows and of failed writes, as long as no write is under way."""
@@ -222,6 +228,17 @@ class Table:
         listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
         return listing.option("recursiveFileLookup", True).load(self.path).count()
 
+    def _merge_small_batches(self, card: Card, file_bytes: int) -> None:
+        paths = {part: f"{self.path}/{folder}" for part, folder in card.folders.items()}
+        sizes = {part: self._files.size(path) for part, path in paths.items()}
+        counts = {part: len(self._files.children(path)) for part, path in paths.items()}
+        small = [part for part in paths if 4 * sizes[part] < counts[part] * file_bytes]
+        needed = sum(sizes[part] for part in small) // file_bytes + 1
+        if needed < sum(counts[part] for part in small):
+            rows = self._scan(card, small).coalesce(needed)
+            folders = {part: card.folders[part] for part in card.folders.keys() - small}
+            self._commit(rows.schema, folders=folders | {small[0]: self._write(rows)})
+
     def _scan(self, card: Card, parts: Iterable[str]) -> DataFrame:
         def rows_in(folders: list[str], schema: StructType) -> DataFrame:
             return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))

@@ -54,6 +54,18 @@ def test_a_batch_is_appended_once(spark, table):
     assert values(table.read()) == [0, 1]
 
 
+def test_compaction_merges_small_batches_and_leaves_large_files_alone(spark, table):
+    large = table.append_batch(spark.range(0, 50_000, numPartitions=1), 0).inputFiles()
+    for batch_no, first in enumerate((50_000, 50_002), start=1):
+        table.append_batch(spark.range(first, first + 2, numPartitions=2), batch_no)
+    table.compact(file_bytes=100_000)
+    files, card = table.read().inputFiles(), table.card()
+    assert len(files) == 2 and set(large) < set(files)
+    assert values(table.read()) == list(range(50_004))
+    table.compact(file_bytes=100_000)
+    assert table.card() == card
+
+
 def test_an_upsert_rewrites_only_its_months_and_only_once(table):
     add(table, [(JANUARY, 1), (FEBRUARY, 2), (day(40), 3)], 0)
     january_files = table.scan([202301]).inputFiles()
