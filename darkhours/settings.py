@@ -28,7 +28,8 @@ class Settings:
         feature_table: Catalog table to train on instead of the stored feature table.
         major_outage_threshold: Customers without power from which an outage is major.
         label_rule: Instead of that, ``state_percentile_<n>``, ``population_percent_<n>`` or
-            ``customers_<n>``; it decides the labels of the stored feature table.
+            ``customers_<n>``; it decides the labels of the stored feature table. Like the next,
+            it follows the rule that the warehouse last adopted if it is empty.
         county_register: Parquet table of the counties, for a rule by population.
         enable_model_scoring: Switches scoring on or off. Like the next two, it follows the
             warehouse's active model if it is unset.
@@ -74,6 +75,11 @@ class Settings:
                 raise ValueError(f"{key} must be of type {kind}, not {text!r}") from error
         return cls(**values)
 
+    @property
+    def rule_name(self) -> str:
+        """``label_rule``, or else the rule that ``major_outage_threshold`` amounts to."""
+        return self.label_rule or f"customers_{self.major_outage_threshold}"
+
     @property
     def scoring_is_on(self) -> bool:
         return bool(self.enable_model_scoring and self.model_uri)

@@ -54,6 +54,7 @@ class Warehouse:
         self.registry = self.settings.registry_path or f"{self.base}/registry"
         self.artifacts = f"{self.base}/artifacts"
         self._active_model = f"{self.base}/active_model.json"
+        self._label_rule = f"{self.base}/label_rule.json"
         self._progress = self.settings.progress_path or f"{self.base}/progress"
 
     def reopened(self, **settings) -> Warehouse:
@@ -81,6 +82,18 @@ class Warehouse:
         unset = {name: value for name, value in stored.items() if getattr(given, name) is None}
         return replace(given, model_uri=model_uri, **unset)
 
+    def keep_label_rule(self) -> None:
+        """Have later refreshes label by the rule in these settings, or by none without one."""
+        register = self.label_settings().county_register
+        content = json.dumps({"label_rule": self.settings.label_rule, "county_register": register})
+        Files(self.spark).write(self._label_rule, content.encode())
+
+    def label_settings(self) -> Settings:
+        """The settings, with the kept label rule and its register where they leave those empty."""
+        kept = json.loads(Files(self.spark).read(self._label_rule) or "{}")
+        unset = {name: value for name, value in kept.items() if not getattr(self.settings, name)}
+        return replace(self.settings, **unset)
+
     def create_folders(self) -> None:
         """Create the folders that must exist before the first file lands."""
         files = Files(self.spark)

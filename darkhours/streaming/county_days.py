@@ -47,14 +47,14 @@ def merge_totals(table: Table, totals: DataFrame, batch_no: int, threshold: int)
 
 
 def label_rule(warehouse: Warehouse) -> LabelRule:
-    """The configured definition of a major outage."""
-    settings = warehouse.settings
-    return LabelRule.named(settings.label_rule or f"customers_{settings.major_outage_threshold}")
+    """The definition of a major outage that is configured, or else kept with the warehouse."""
+    return LabelRule.named(warehouse.label_settings().rule_name)
 
 
 def under_label_rule(county_days: DataFrame, warehouse: Warehouse) -> DataFrame:
     """All stored ``county_days``, each with its ``label_threshold`` under the configured rule."""
-    rule, settings, rows, default = label_rule(warehouse), warehouse.settings, county_days, None
+    rule, settings = label_rule(warehouse), warehouse.label_settings()
+    rows, default = county_days, None
     if rule.scheme == "state_percentile":
         rows = rows.join(state_thresholds(rows, [rule.level]), "state", "left")
     elif rule.scheme == "population_percent":
