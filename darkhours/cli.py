@@ -97,6 +97,12 @@ def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
     medallion.adopt_label_rule(_warehouse(spark))
 
 
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a bad file's readings out of silver and the gold tables, and keep them out."""
+    touched = medallion.withdraw(_warehouse(spark), args.file)
+    print(f"{args.file} is withdrawn. County-days that had readings from it: {touched.count()}")
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files that refreshes leave; run it while no refresh does."""
     medallion.compact(_warehouse(spark))
@@ -146,7 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="darkhours", description=__doc__)
     subparsers = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
     of = {}
-    for command in (setup, refresh, train, rescore, relabel, compact, tables, superseded, sql, run):
+    changing = (setup, refresh, train, rescore, relabel, withdraw, compact)
+    for command in (*changing, tables, superseded, sql, run):
         of[command] = subparsers.add_parser(
             command.__name__,
             parents=[common],
@@ -160,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     of[train].add_argument(
         "--learners", nargs="+", choices=LEARNERS, default=[LOGISTIC.name, FOREST.name]
     )
+    of[withdraw].add_argument("file", help="its name, as in the column source_file")
     of[sql].add_argument("query")
     jobs = single_jobs()
     of[run].add_argument("job", choices=jobs, metavar="job")

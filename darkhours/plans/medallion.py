@@ -24,12 +24,8 @@ from darkhours.session import materialize
 from darkhours.sources.files import Files
 from darkhours.sources.landing import stream_landed_rows
 from darkhours.sources.warehouse import Warehouse
-from darkhours.streaming.county_days import (
-    FEATURE_TABLE,
-    follow_label_rule,
-    label_rule,
-    update_features,
-)
+from darkhours.streaming.county_days import FEATURE_TABLE, follow_label_rule, label_rule
+from darkhours.streaming.deliveries import DeliveredTables
 from darkhours.streaming.flows import append_new_rows
 
 RISK_TABLE = "gold_county_risk_scores"
@@ -43,17 +39,11 @@ def ingest_bronze(warehouse: Warehouse, **source_options) -> DataFrame:
     return append_new_rows(lines, warehouse, "bronze_outages")
 
 
-def clean_silver(warehouse: Warehouse) -> DataFrame:
-    """Append the valid ones among the bronze rows that haven't been cleaned yet."""
+def clean_and_merge(warehouse: Warehouse) -> None:
+    """Append the valid ones among the new bronze rows to silver, and add them to their days."""
     bronze = warehouse.table("bronze_outages").stream(warehouse.settings.files_per_batch)
     cleaned = clean_outages(bronze, keep=("source_file", "processing_time"))
-    return append_new_rows(cleaned, warehouse, "silver_outages")
-
-
-def merge_features(warehouse: Warehouse) -> DataFrame:
-    """Merge the silver rows that haven't been counted yet into their county-days."""
-    silver = warehouse.table("silver_outages").stream(warehouse.settings.files_per_batch)
-    return update_features(silver, warehouse)
+    DeliveredTables(warehouse).follow(cleaned)
 
 
 def publish_risk_scores(warehouse: Warehouse, county_days: DataFrame | None = None) -> DataFrame:
@@ -84,7 +74,7 @@ GOLD_STEPS = (
     refresh_county_rankings,
     Warehouse.list_in_catalog,
 )
-STEPS_AFTER_INGESTION = (clean_silver, merge_features, *GOLD_STEPS)
+STEPS_AFTER_INGESTION = (clean_and_merge, *GOLD_STEPS)
 
 
 def refresh(warehouse: Warehouse, **source_options) -> None:
@@ -100,6 +90,16 @@ def refresh_gold(warehouse: Warehouse) -> None:
         step(warehouse)
 
 
+def withdraw(warehouse: Warehouse, source_file: str) -> DataFrame:
+    """Take a landed file out of silver and all that follows; returns the county-days it touched.
+
+    Bronze keeps its lines as the record of what arrived, and the file stays where it landed.
+    """
+    touched = DeliveredTables(warehouse).withdraw(source_file)
+    refresh_gold(warehouse)
+    return touched
+
+
 def compact(warehouse: Warehouse) -> None:
     """Merge every table's small files, and drop the superseded copies that this run wrote."""
     tables = warehouse.stored_tables().values()
@@ -129,18 +129,25 @@ def switch_model(warehouse: Warehouse, model_uri: str, threshold: float | None =
     return switched
 
 
+def _save_rule_with(warehouse: Warehouse, model_folder: str) -> None:
+    rule = label_rule(warehouse).name
+    Files(warehouse.spark).write(f"{model_folder}/label_rule.txt", rule.encode())
+
+
 def adopt_label_rule(warehouse: Warehouse) -> Warehouse:
     """Relabel the stored features by the configured rule, fit a model for it, and republish.
 
     The model is the logistic one on all features. It is saved and logged with its rule, and
     activated. If the train rows lack a label under the rule, scoring is switched off instead.
+    Later refreshes keep the rule as they keep the model. Adopting none returns to the threshold.
     """
-    follow_label_rule(warehouse)
-    log, rule, address = RunLog(warehouse), label_rule(warehouse).name, ""
+    log, rule, address = RunLog(warehouse), warehouse.settings.rule_name, ""
+    follow_label_rule(warehouse.reopened(label_rule=rule))
+    warehouse.keep_label_rule()
     split = validation_split(materialize(labelled_frame(warehouse.table(FEATURE_TABLE).read())))
     with suppress(SingleLabel):
         (fitted,) = train_candidates(split, [("temporal_history", LOGISTIC)], log)
-        Files(warehouse.spark).write(f"{fitted.address}/label_rule.txt", rule.encode())
+        _save_rule_with(warehouse, fitted.address)
         log.record([run_of(split, fitted, label_rule=rule)])
         address = fitted.address
     warehouse.activate(address, {})
@@ -158,6 +165,8 @@ def retrain(warehouse: Warehouse, candidates=CANDIDATES) -> Warehouse:
         county_days = warehouse.table(FEATURE_TABLE).read()
     selection = select_model(county_days, RunLog(warehouse), candidates)
     winner = selection.winner
+    if not settings.feature_table:
+        _save_rule_with(warehouse, winner.address)
     model_uri = ModelRegistry(spark, warehouse.registry).register(
         settings.registered_model_name,
         winner.address,

@@ -1,7 +1,7 @@
 """Silver and feature tables that are fed batch by batch, and from which a file can be withdrawn.
 
-Both tables are written from the arriving rows, not one from the other. Rewriting stored rows, to
-compact them or to take a file out, therefore never looks like new input.
+Both tables follow the numbers of the arriving batches; no stream watches silver's files. Rewriting
+stored rows, to compact them or to take a file out, therefore never looks like new input.
 """
 
 from pyspark.sql import DataFrame
@@ -33,8 +33,8 @@ class DeliveredTables:
         """Store cleaned readings, except those of withdrawn files. A known batch is skipped."""
         is_withdrawn = F.col("source_file").isin(self.silver.property("withdrawn_files", []))
         rows = readings.where(~is_withdrawn.eqNullSafe(True)).drop("received_at")
-        self.silver.append_batch(rows, batch_no)
-        merge_totals(self.features, county_day_totals(rows), batch_no, self._threshold)
+        stored = self.silver.append_batch(rows, batch_no)
+        merge_totals(self.features, county_day_totals(stored), batch_no, self._threshold)
 
     def follow(self, readings: DataFrame) -> None:
         """``take`` the unseen rows of a stream."""
@@ -45,7 +45,10 @@ class DeliveredTables:
 
         Only the county-days that it touched are counted again, and they are returned with their
         ``withdrawn_readings``. Silver changes last, so a withdrawal that stopped can be repeated.
+        It is refused while a batch has reached only silver, whose rows would then count twice.
         """
+        if not self.features.has_batch(self.silver.card().batch_no):
+            raise RuntimeError("a refresh stopped midway; run it again before withdrawing a file")
         is_from_file = F.col("source_file").eqNullSafe(source_file)
         readings, count = self.silver.read(), F.col("outage_observations")
         touched = county_day_totals(readings.where(is_from_file))

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from darkhours.cli import main
 from darkhours.plans import medallion
 from darkhours.sources.landing import restore_archive
 from tests.builders import HEADER, day, feed, land
 from tests.compare import assert_same_rows, values
+from tests.crashes import crash_after_storing
 
 SIX_TABLES = {
     "bronze_outages",
@@ -32,6 +34,11 @@ def features(warehouse) -> list[tuple]:
     return values(warehouse.table("gold_county_day_features").read(), *shown)
 
 
+def take_landed_files(warehouse) -> None:
+    medallion.ingest_bronze(warehouse)
+    medallion.clean_and_merge(warehouse)
+
+
 def test_unfit_lines_are_rescued_with_their_readable_fields(open_warehouse):
     warehouse = open_warehouse()
     unfit = ['002,A,S,"1,200",t', "003,A,S, 7 ,t", "004,A", "005,A,S,5,t,", HEADER]
@@ -113,12 +120,47 @@ def test_a_refresh_that_stops_between_tables_can_be_started_again(open_warehouse
 def test_a_new_threshold_relabels_days_that_get_no_new_rows(open_warehouse):
     warehouse = open_warehouse()
     land(warehouse.landing, "2023.csv", *FIRST_LINES)
-    for step in (medallion.ingest_bronze, medallion.clean_silver, medallion.merge_features):
-        step(warehouse)
-    medallion.merge_features(open_warehouse(major_outage_threshold=300))
+    take_landed_files(warehouse)
+    medallion.refresh(open_warehouse(major_outage_threshold=300))
     assert features(warehouse) == [(day(0), 2, 200.0, 1), (day(31), 1, 7000.0, 1)]
 
 
+def test_a_landed_file_is_withdrawn_for_good_and_silver_can_be_compacted(open_warehouse, capsys):
+    warehouse = open_warehouse()
+    silver, rankings = map(warehouse.table, ("silver_outages", "gold_county_rankings"))
+    land(warehouse.landing, "2023.csv", *FIRST_LINES)
+    land(warehouse.landing, "bad.csv", LATE_LINE, "01003,Birch,Vesna,9,2023-03-01")
+    take_landed_files(warehouse)
+    main(["withdraw", "bad.csv", "--base-path", warehouse.base])
+    assert capsys.readouterr().out.endswith(": 2\n")
+    assert features(warehouse) == [(day(0), 2, 200.0, 0), (day(31), 1, 7000.0, 1)]
+    assert values(rankings.read(), "county", "major_outage_rate") == [("Alder", 0.5)]
+
+    for name in ("second.csv", "third.csv"):
+        land(warehouse.landing, name, "01001,Alder,Vesna,1000,2023-02-01 01:00:00")
+        take_landed_files(warehouse)
+        medallion.compact(warehouse)
+    assert (values(silver.read(), "customers_out"), silver.data_files()) == (
+        [100, 300, 1000, 1000, 7000],
+        1,
+    )
+    assert features(warehouse) == [(day(0), 2, 200.0, 0), (day(31), 3, 3000.0, 1)]
+
+
+def test_a_batch_that_reached_only_silver_is_finished_before_any_withdrawal(
+    open_warehouse, monkeypatch
+):
+    warehouse = open_warehouse()
+    land(warehouse.landing, "late.csv", LATE_LINE)
+    with crash_after_storing(monkeypatch, "silver_outages"):
+        take_landed_files(warehouse)
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        medallion.withdraw(warehouse, "other.csv")
+    take_landed_files(warehouse)
+    assert warehouse.table("silver_outages").read().count() == 1
+    assert features(warehouse) == [(day(0), 1, 5600.0, 1)]
+
+
 def test_switching_models_leaves_the_features_alone(open_warehouse, awkward_dir):
     warehouse = open_warehouse(registry_path=str(awkward_dir))
     land(warehouse.landing, "2023.csv", *FIRST_LINES)

@@ -1,10 +1,8 @@
 """Streams give the same result when they are stopped, fed more, or made to repeat a batch."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from darkhours.cli import single_jobs
 from darkhours.operators.cleaning import clean_readings
@@ -13,13 +11,13 @@ from darkhours.operators.history import scoring_frame
 from darkhours.plans import streams
 from darkhours.plans.job import Job
 from darkhours.session import configured
-from darkhours.sources.files import Files
 from darkhours.sources.tables import Table
 from darkhours.streaming.readings import latest_readings
 from darkhours.streaming.risk import LiveRiskTable
 from tests import awkward
 from tests.builders import at, day, feed, reading, write_tables
 from tests.compare import assert_same_rows, stated_result, values
+from tests.crashes import crash_after_storing
 
 JOBS = single_jobs()
 
@@ -41,21 +39,6 @@ def waves() -> list[dict]:
     ]
 
 
-@contextmanager
-def crash_after_storing(monkeypatch, table: str) -> Iterator[None]:
-    """Expects a job to die just after it has updated ``table``, before Spark notes the batch."""
-    write = Files.write
-
-    def write_then_die(files, path, content):
-        write(files, path, content)
-        if f"/{table}/" in path:
-            raise OSError("a made-up crash")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(Files, "write", write_then_die)
-        yield
-
-
 @pytest.mark.parametrize("name", ["silver_quarantine", "stream_closed_county_days"])
 def test_appending_job_resumes_without_losing_or_doubling_rows(spark, data_dir, waves, name):
     for wave in (*waves, {}):

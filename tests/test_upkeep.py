@@ -1,14 +1,17 @@
 """Several refreshes in a row: lasting models, label rules, names, withdrawals, compaction."""
 
 import pandas as pd
+import pytest
 
 from darkhours.columns import COUNTY_DAY_KEY
+from darkhours.operators.cleaning import clean_readings
 from darkhours.plans import dashboard, medallion, risk, upkeep
 from darkhours.plans.job import Job
 from darkhours.session import configured
+from darkhours.streaming.county_days import follow_label_rule, label_rule
 from darkhours.streaming.deliveries import DeliveredTables
 from tests import awkward
-from tests.builders import day, reading, write_tables
+from tests.builders import day, feed, frame, reading, write_tables
 from tests.compare import assert_same_rows, stated_result, values
 
 KEY = list(COUNTY_DAY_KEY)
@@ -50,6 +53,29 @@ def test_each_label_rule_reaches_labels_history_and_model(spark, awkward_dir):
         assert days["risk_probability"].isna().equals(days["max_customers_out"].isna())
 
 
+def test_an_adopted_label_rule_lasts_until_another_is_adopted(spark, tmp_path, open_warehouse):
+    register = str(tmp_path / "register")
+    frame(spark, "fips_code string, population bigint", [("01001", 1000)]).write.parquet(register)
+    tables = DeliveredTables(open_warehouse())
+
+    def labels_after_a_day(number: int) -> list[int]:
+        readings = feed(spark, "outage_readings", [reading(str(day(number)), 60)])
+        tables.take(clean_readings(readings), number)
+        follow_label_rule(open_warehouse())
+        return values(tables.features.read(), "major_outage")
+
+    assert labels_after_a_day(0) == [0]
+    with pytest.raises(ValueError, match="county_register"):
+        medallion.adopt_label_rule(open_warehouse(label_rule="population_percent_5"))
+    assert label_rule(open_warehouse()).name == "customers_5000"
+    by_population = open_warehouse(label_rule="population_percent_5", county_register=register)
+    medallion.adopt_label_rule(by_population)
+    assert labels_after_a_day(1) == [1, 1]
+    assert label_rule(open_warehouse(label_rule="customers_70")).name == "customers_70"
+    medallion.adopt_label_rule(open_warehouse())
+    assert labels_after_a_day(2) == [0, 0, 0]
+
+
 def test_names_show_the_current_rows_with_their_descriptions(spark, awkward_dir):
     counts = upkeep.dashboard_tables_by_name(spark, awkward_dir).toArrow().to_pandas()
     sizes = counts.groupby(["table_name", "run_no"])["row_count"].sum()
