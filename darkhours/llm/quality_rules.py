@@ -27,16 +27,15 @@ MIN_REFERENCE_DOCUMENTS = 3
 MAX_BROADCAST_BYTES = 16 << 20
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Each class is counted among the characters that the earlier ones leave; the rest is a class too.
+# The classes within words. Each is counted among the characters that the earlier ones leave.
 _CHARACTER_CLASSES = {
     "small_letters": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
-    "spaces": r"[\x20\x09-\x0D]+",
     "capitals": r"\p{L}+",
     "digits": r"\p{N}+",
     "symbols": r"[#*$%&|<>]+",
     "punctuation": r"\p{P}+",
 }
-_CLASS_NUMBERS = {name: number for number, name in enumerate([*_CHARACTER_CLASSES, "others"])}
+_CLASS_NUMBERS = {name: n for n, name in enumerate(["spaces", *_CHARACTER_CLASSES, "others"])}
 
 
 @dataclass(frozen=True)
@@ -172,8 +171,10 @@ def _profiles(documents: DataFrame, lists: DataFrame, fallbacks: list[str]) -> D
         lines.alias("lines"),
     )
     # Most characters are a to z, which a plain range removes far sooner than Unicode classes do.
-    rest = F.regexp_replace("rest_0", "[a-z]+", "")
-    for n, pattern in enumerate(_CHARACTER_CLASSES.values(), start=1):
+    # With the spaces gone first, one match takes many words.
+    rows = rows.withColumn("rest_1", F.array_join("words", ""))
+    rest = F.regexp_replace("rest_1", "[a-z]+", "")
+    for n, pattern in enumerate(_CHARACTER_CLASSES.values(), start=2):
         rows = rows.withColumn(f"rest_{n}", F.regexp_replace(rest, pattern, ""))
         rest = F.col(f"rest_{n}")
     left = [F.length(f"rest_{n}").cast("bigint") for n in _CLASS_NUMBERS.values()]
