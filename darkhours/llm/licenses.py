@@ -3,8 +3,8 @@
 Every run of ``GRAM_WORDS`` words is hashed and joined to the places where templates have it. A hit
 votes for a diagonal: its place in the document less its place in the template. A verbatim copy
 puts all its votes on one diagonal, and each inserted or missing word moves the rest to the next,
-so neighbouring diagonals are merged into one span. The span's words are then lined up with the
-template's. Texts are read once and never shuffled; only the hits are.
+so neighbouring diagonals are merged into one band. The band's words are then lined up with the
+template's to find the spans that fit best. Texts are read once and never shuffled; only hits are.
 """
 
 import string
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from darkhours.llm.columns import ROW_KEY, doc_id, row_key, whole_text
+from darkhours.llm.columns import ROW_KEY, doc_id, let, row_key, whole_text
 from darkhours.llm.license_texts import KEY_PHRASES, NOTICES, Template
 from darkhours.session import small_frame
 
@@ -81,36 +81,116 @@ def _diagonals(documents: DataFrame, templates: Sequence[Template]) -> DataFrame
 
 
 def _merged(diagonals: DataFrame) -> DataFrame:
-    """Join diagonals within ``MAX_DRIFT`` of each other, unless a template must be verbatim."""
+    """Join diagonals within ``MAX_DRIFT`` of each other, unless a template must be verbatim.
+
+    A vote stands for at most ``GRAM_WORDS`` words, so bands with too few cannot hold a match.
+    """
     is_verbatim = F.col("template.min_similarity") >= 1
-    is_stray = ~is_verbatim & (F.size("votes") == 1) & (F.col("template.size") > 4 * GRAM_WORDS)
+    at_best = GRAM_WORDS * F.size("votes") / F.col("template.size")
     in_order = Window.partitionBy(*_ROW, "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
     return (
-        diagonals.where(F.isnull("template") | ~is_stray)
-        .repartition(*ROW_KEY)
+        diagonals.repartition(*ROW_KEY)
         .withColumn("opens", F.coalesce(is_verbatim | (gap > MAX_DRIFT), F.lit(True)).cast("int"))
         .withColumn("band", F.sum("opens").over(in_order))
         .groupBy(*_ROW, "template", "band")
         .agg(
-            F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"),
+            F.flatten(F.collect_list("votes")).alias("votes"),
             F.sum("copies").alias("copies"),
         )
+        .where(F.isnull("template") | (at_best >= F.col("template.min_similarity")))
     )
 
 
-def _lined_up(votes: Column) -> Column:
-    """The ``words`` that document and template have in the same order, and where they ``end``."""
+def _runs(votes: Column) -> Column:
+    """The unbroken runs of votes on a diagonal, as ``end``, ``template_end`` and ``words``."""
+
+    def placed(vote: Column) -> Column:
+        diagonal = vote["at"] - vote["template_at"]
+        return F.struct(diagonal.alias("diagonal"), vote["at"].alias("at"))
+
+    def edges(ordered: Column, step: int) -> Column:
+        def is_edge(vote: Column, n: Column) -> Column:
+            beside = F.struct(vote["diagonal"].alias("diagonal"), (vote["at"] + step).alias("at"))
+            return ~beside.eqNullSafe(F.get(ordered, n + step))
+
+        return F.filter(ordered, is_edge)
+
+    def run(first: Column, last: Column) -> Column:
+        end = last["at"] + GRAM_WORDS
+        return F.struct(
+            end.alias("end"),
+            (end - last["diagonal"]).alias("template_end"),
+            (end - first["at"]).alias("words"),
+        )
+
+    def of_sorted(ordered: Column) -> Column:
+        return F.sort_array(F.zip_with(edges(ordered, -1), edges(ordered, 1), run))
+
+    return let(F.sort_array(F.transform(votes, placed)), of_sorted)
+
+
+def _lined_up(first: Column, later: Column) -> Column:
+    """The runs that can follow ``first``, each with the most ``words`` in order up to its end."""
 
-    def extend(state: Column, vote: Column) -> Column:
-        end, template_end = vote["at"] + GRAM_WORDS, vote["template_at"] + GRAM_WORDS
-        fresh = F.least(end - state["end"], template_end - state["template_end"], F.lit(GRAM_WORDS))
-        words = (state["words"] + fresh).alias("words")
-        extended = F.struct(words, end.alias("end"), template_end.alias("template_end"))
-        return F.when(fresh > 0, extended).otherwise(state)
+    def extend(lines: Column, run: Column) -> Column:
+        def words(line: Column) -> Column:
+            ahead = (run[name] - line[name] for name in ("end", "template_end"))
+            fresh = F.least(*ahead, run["words"])
+            return F.when(fresh > 0, line["words"] + fresh)
 
-    nothing = F.struct(*(F.lit(0).alias(name) for name in ("words", "end", "template_end")))
-    return F.aggregate(votes, nothing, extend)
+        def with_run(most: Column) -> Column:
+            longer = F.array_append(lines, run.withField("words", most))
+            return F.when(F.isnull(most), lines).otherwise(longer)
+
+        return let(F.array_max(F.transform(lines, words)), with_run)
+
+    return F.aggregate(later, F.array(first), extend)
+
+
+def _matches(runs: Column) -> Column:
+    """The spans of a band that are similar enough; of overlapping ones, the fullest and tightest.
+
+    Any run may begin or end a span, so that chance hits beside a copy cannot dilute it.
+    """
+    size, least = F.col("template.size"), F.col("template.min_similarity")
+    # No match is longer than this, and at most ``size`` runs end at each of its words.
+    reach = F.ceil(F.try_divide(size, least))
+    count = F.least(reach * size, F.size(runs)).cast("int")
+
+    def best_from(first: Column, n: Column) -> Column:
+        start = first["end"] - first["words"]
+        later = F.filter(
+            F.slice(runs, n + 2, count), lambda run: size / (run["end"] - start) >= least
+        )
+
+        def span(line: Column) -> Column:
+            return F.struct(
+                line["words"].alias("words"),
+                (line["words"] / F.greatest(size, line["end"] - start)).alias("similarity"),
+                start.cast("bigint").alias("start"),
+                line["end"].cast("bigint").alias("end"),
+            )
+
+        spans = F.transform(_lined_up(first, later), span)
+        return F.array_max(F.filter(spans, lambda found: found["similarity"] >= least))
+
+    def add_if_apart(kept: Column, span: Column) -> Column:
+        overlaps = F.exists(kept, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+        return F.when(overlaps, kept).otherwise(F.array_append(kept, span))
+
+    def match(span: Column) -> Column:
+        return F.struct(
+            span["start"].alias("start"),
+            span["end"].alias("end"),
+            F.col("template.number").alias("template"),
+            "template.label",
+            span["similarity"].alias("similarity"),
+        )
+
+    ranked = F.sort_array(F.array_compact(F.transform(runs, best_from)), asc=False)
+    none = F.array().cast("array<struct<words int, similarity double, start bigint, end bigint>>")
+    return F.transform(F.aggregate(ranked, none, add_if_apart), match)
 
 
 def scan_licenses(
@@ -126,21 +206,12 @@ def scan_licenses(
     A null or empty text has no words and no matches. Rows with null or repeated ids are each
     scanned and returned by themselves.
     """
-    start, end = F.get("votes", 0)["at"], F.col("line.end")
-    similarity = F.col("line.words") / F.greatest("template.size", end - start)
-    match = F.struct(
-        start.cast("bigint").alias("start"),
-        end.cast("bigint").alias("end"),
-        F.col("template.number").alias("template"),
-        "template.label",
-        similarity.alias("similarity"),
-    )
-    verified = F.collect_list(F.when(similarity >= F.col("template.min_similarity"), match))
+    matches = F.sort_array(F.flatten(F.collect_list("matches")))
     return (
         _merged(_diagonals(documents, templates))
-        .withColumn("line", _lined_up(F.col("votes")))
+        .withColumn("matches", let(_runs(F.col("votes")), _matches))
         .groupBy(*_ROW)
-        .agg(F.sort_array(verified).alias("matches"), F.sum("copies").alias("copies"))
+        .agg(matches.alias("matches"), F.sum("copies").alias("copies"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select("doc_id", "n_words", "matches")
     )

@@ -45,6 +45,33 @@ def test_edits_shift_the_diagonal_but_leave_one_span(spark):
     ]
 
 
+def test_three_words_between_two_edits_count(spark):
+    isc = (
+        "Permission to use, copy, modify, and distribute this software and its documentation for "
+        "any purpose with or without fee is hereby granted"
+    )
+    assert matches(spark, [isc]) == [[("isc", 0, 22, round(19 / 22, 3))]]
+
+
+def test_single_votes_add_up_but_do_not_dilute_a_copy(spark):
+    # A made-up license, and copies of it that are deliberately broken up or set among fragments.
+    terms = [f"term{n}" for n in range(18)]
+    fragments = [*terms[:3], "x"] * 5
+    bridge = [word for at in (14, 13, 12, 11) for word in terms[at : at + 3]] + fragments[:12]
+    edited = [
+        [word for at in range(0, 18, 3) for word in (*terms[at : at + 3], "x")],
+        [*fragments, *terms],
+        [*terms, *bridge, *terms],
+        fragments * 3,
+    ]
+    assert matches(spark, map(" ".join, edited), [Template("own", " ".join(terms))]) == [
+        [("own", 0, 23, round(18 / 23, 3))],
+        [("own", 20, 38, 1)],
+        [("own", 0, 18, 1), ("own", 42, 60, 1)],
+        [],
+    ]
+
+
 def test_every_notice_is_found_in_prose(spark):
     found = matches(spark, [f"{prose(1)} {notice.text} {prose(2)}" for notice in NOTICES])
     for notice, spans in zip(NOTICES, found):
