@@ -7,7 +7,8 @@ noisy, so the allowed distance grows as the text shrinks, and texts below a mini
 
 Every language gets a reference, counted over all of its documents. In the shares, every distinct
 text counts once, however long, and those of the characters are medians, so neither junk nor a
-much-copied text decides what is normal.
+much-copied text decides what is normal. How far the common words may stray beyond chance is learned
+from the spread of the language's own texts.
 """
 
 import math
@@ -24,6 +25,8 @@ from darkhours.llm.runtime import settle
 COMMON_WORDS = 32
 FALLBACK_LANGUAGES = 200
 MIN_REFERENCE_DOCUMENTS = 3
+MIN_SPREAD_DOCUMENTS = 50
+ALLOWED_DEVIATIONS = 4
 MAX_BROADCAST_BYTES = 16 << 20
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -47,6 +50,7 @@ class Limits:
         max_repeat_percent: More of the words than this in repeated three-word windows fail.
         max_char_distance, max_word_distance: The distances allowed to a very long text.
             A shorter one is also allowed the distance that chance alone gives a text of its size.
+            For words this is a ceiling: a language whose texts vary less is held to its own spread.
     """
 
     min_words: int = 50
@@ -250,23 +254,59 @@ def _chance_distance(bins: int, size: Column) -> Column:
     return F.sqrt((bins - 1) / (8 * math.log(2) * size))
 
 
+def _word_distance(reference: Column) -> Column:
+    shares = _shares(reference["words"], F.col("common"), F.col("n_words"))
+    return jensen_shannon_distance(shares, reference["shares"])
+
+
+def _word_chance() -> Column:
+    return _chance_distance(COMMON_WORDS + 1, F.col("n_words"))
+
+
+def _with_margins(references: DataFrame, profiles: DataFrame, ceiling: float) -> DataFrame:
+    """Give each ``reference`` a ``margin``: the word distance that it allows beyond chance.
+
+    Each distinct text exceeds the chance distance of its length by some surplus. The margin lies
+    ``ALLOWED_DEVIATIONS`` standard deviations above the median surplus. The deviation is read off
+    the lower half, since junk widens the upper. A language with fewer than ``MIN_SPREAD_DOCUMENTS``
+    texts takes the margin of all languages together, or the ``ceiling`` if those are too few too.
+    """
+    surplus = F.round(_word_distance(F.col("reference")) - _word_chance(), 3)
+    low, median = F.col("quantiles")[0], F.col("quantiles")[1]
+    margins = settle(
+        _beside_language(profiles, references)
+        .where(F.isnotnull("reference"))
+        .select("lang", "text_hash", surplus.alias("surplus"))
+        .distinct()
+        .rollup("lang")
+        .agg(F.percentile("surplus", [0.16, 0.5]).alias("quantiles"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= MIN_SPREAD_DOCUMENTS)
+        .select("lang", (median + ALLOWED_DEVIATIONS * (median - low)).alias("margin"))
+    )
+    pooled = margins.where(F.isnull("lang")).first()
+    learned = F.coalesce("margin", F.lit(pooled.margin if pooled else ceiling))
+    margin = F.least(F.greatest(learned, F.lit(0.0)), F.lit(ceiling))
+    return references.join(margins, "lang", "left").select(
+        "lang", F.col("reference").withField("margin", margin).alias("reference")
+    )
+
+
 def _nearest(fallbacks: list[Row], limits: Limits) -> Column:
     """The comparison with a profile's own ``reference`` if it passes, else its most favourable."""
     n_chars, n_words = F.col("n_chars"), F.col("n_words")
     char_limit = limits.max_char_distance + _chance_distance(len(_CLASS_NUMBERS), n_chars)
-    word_limit = limits.max_word_distance + _chance_distance(COMMON_WORDS + 1, n_words)
 
     def distances(reference: Column) -> Column:
         classes = F.transform("classes", lambda count: count / n_chars)
-        words = _shares(reference["words"], F.col("common"), n_words)
         return F.struct(
             reference["lang"].alias("lang"),
             jensen_shannon_distance(classes, reference["classes"]).alias("chars"),
-            jensen_shannon_distance(words, reference["shares"]).alias("words"),
+            _word_distance(reference).alias("words"),
+            (reference["margin"] + _word_chance()).alias("word_limit"),
         )
 
     def rated(found: Column) -> Column:
-        excess = F.greatest(found["chars"] / char_limit, found["words"] / word_limit)
+        excess = F.greatest(found["chars"] / char_limit, found["words"] / found["word_limit"])
         fields = (found[name].alias(name) for name in ("lang", "chars", "words"))
         return F.struct(excess.alias("excess"), *fields)
 
@@ -300,7 +340,9 @@ def check_quality(
     profiles = settle(_profiles(documents, lists, largest)).withColumn(
         "base_failed", (n_words < max(limits.min_words, 1)) | too_repetitive
     )
-    references = settle(_references(profiles.where("NOT base_failed"), lists))
+    eligible = profiles.where("NOT base_failed")
+    references = settle(_references(eligible, lists))
+    references = settle(_with_margins(references, eligible, limits.max_word_distance))
     fallbacks = [row.reference for row in references.where(F.col("lang").isin(largest)).collect()]
     nearest = evaluated_once(_nearest(fallbacks, limits))
     compared = _beside_language(profiles, references).withColumn("nearest", nearest)

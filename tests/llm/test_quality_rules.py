@@ -51,6 +51,19 @@ def test_junk_diverges_and_prose_stays_even_beside_a_flood_of_copies(spark):
     assert kept == {doc: "en" if doc < 100 else "de" for doc, _, _ in rows if doc < 300}
 
 
+def test_short_keyword_lists_without_symbols_are_rejected(spark):
+    # Keyword lists that are made up for the test: the characters of prose without its fillers.
+    keywords = words(97, 5000, fillers=["bakori"])
+    rows = [(n, prose(n, 100 + 5 * n), "en") for n in range(100)]
+    rows += [(100 + n, prose(100 + n, 300, GERMAN), "de") for n in range(20)]
+    for count, lang in [(150, "en"), (200, "en"), (300, "en"), (250, "de")]:
+        rows.append((1000 + count, prose(1000 + count, count, sorted(set(keywords))), lang))
+    verdicts = check_quality(table(spark, rows, WITH_LANGUAGE)).collect()
+    assert not any(row.base_failed for row in verdicts)
+    assert all(row.char_distance < quality_rules.Limits().max_char_distance for row in verdicts)
+    assert {row.doc_id for row in verdicts if row.kept} == set(range(120))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [quality_rules.MAX_BROADCAST_BYTES, 0])
 def test_a_language_too_small_to_be_a_fallback_is_judged_by_its_own_reference(
     spark, monkeypatch, broadcast_bytes
