@@ -4,13 +4,16 @@ An overlap is a window of ``WINDOW`` words that equals a window of a benchmark i
 ``MAX_SUBSTITUTIONS`` words. Both sides are hashed through spaced seeds, masks that skip some words.
 Wherever the substitutions fall in a window, one of the masks fits between them, so joining the
 hashes misses no overlap. Each hit brings the words around it, on which the overlap is verified.
+An item shorter than a window is compared whole, but for ``MAX_SHORT_SUBSTITUTIONS`` words, through
+a lighter mask that is only applied if the benchmark has such items.
 
 A Bloom filter of the benchmark's hashes, of bounded size, keeps the training hashes that cannot
 join out of the shuffle. It has no false negatives.
 """
 
 import operator
-from collections.abc import Iterator
+import warnings
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -29,10 +32,13 @@ WINDOW = 13
 MAX_SUBSTITUTIONS = 2
 MASKS = ("#######", "###-#-###", "###-#----###")
 SHORTEST_ITEM = len(MASKS[0])
+MAX_SHORT_SUBSTITUTIONS = 1
+SHORT_MASK = "##-##"
 MAX_FILTER_BITS = 1 << 28
 
 # The words that a window around a seed can reach, counted from the seed's first.
 _CONTEXT = np.arange(SHORTEST_ITEM - WINDOW, WINDOW)
+_ALL_MASKS = (*MASKS, SHORT_MASK)
 _PROBE_SHIFTS = (0, 12, 24, 36)
 _SEEDS = "seed bigint, at bigint, n_words bigint, context array<bigint>"
 
@@ -40,7 +46,7 @@ _SEEDS = "seed bigint, at bigint, n_words bigint, context array<bigint>"
 def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of the words under ``mask`` at each place where it fits."""
     count = max(len(words) - len(mask) + 1, 0)
-    hashes = np.full(count, MASKS.index(mask) + 1, np.uint64)
+    hashes = np.full(count, _ALL_MASKS.index(mask) + 1, np.uint64)
     for offset in (offset for offset, mark in enumerate(mask) if mark == "#"):
         hashes *= GOLDEN
         hashes += words[offset : offset + count]
@@ -56,16 +62,24 @@ def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 
 
 def _seeds(
-    batches: Iterator[pa.RecordBatch], bloom: Broadcast | None = None
+    batches: Iterator[pa.RecordBatch], masks: Sequence[str], bloom: Broadcast | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """One row per seed of each ``text``, with the other columns; 0 pads the ``context``."""
+    """One row per seed of each ``text``, with the other columns; 0 pads the ``context``.
+
+    Without a ``bloom`` filter the texts are items, of which only the short need ``SHORT_MASK``,
+    and only within their first ``SHORTEST_ITEM`` words.
+    """
     for slab in (batch[rows] for batch in batches for rows in slabs(batch["text"])):
         words = Words(decoded(slab["text"]))
-        for mask in MASKS:
+        for mask in masks:
             seeds = _seed_hashes(words.hashes, mask)
             places = _passing(seeds, bloom.value) if bloom else np.arange(len(seeds))
             text = np.searchsorted(words.bounds, places, "right") - 1
             fits = places + len(mask) <= words.bounds[text + 1]
+            if mask == SHORT_MASK and not bloom:
+                sizes = np.diff(words.bounds)[text]
+                fits &= (sizes >= SHORTEST_ITEM) & (sizes < WINDOW)
+                fits &= places + len(mask) <= words.bounds[text] + SHORTEST_ITEM
             places, text = places[fits], text[fits]
             if not len(places):
                 continue
@@ -83,6 +97,36 @@ def _seeds(
             )
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for slab in (batch[rows] for batch in batches for rows in slabs(batch["text"])):
+        n_words = np.diff(Words(decoded(slab["text"])).bounds)
+        yield pa.record_batch({"item_id": slab["item_id"], "n_words": n_words})
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("bigint"), text_bytes().alias("text"))
+
+
+def unsearchable_items(benchmark: DataFrame) -> DataFrame:
+    """``item_id`` and ``n_words`` of the items that have fewer than ``SHORTEST_ITEM`` words.
+
+    No document is checked against these. They include null items, and may include long ones in a
+    script without spaces, where all the letters between two punctuation marks count as one word.
+    """
+    prepare_workers(benchmark.sparkSession)
+    counts = _items(benchmark).mapInArrow(_word_counts, "item_id bigint, n_words bigint")
+    return counts.where(F.col("n_words") < SHORTEST_ITEM)
+
+
+def _warn_of_unsearchable(benchmark: DataFrame) -> None:
+    if count := unsearchable_items(benchmark).count():
+        warnings.warn(
+            f"{count} benchmark item(s) of fewer than {SHORTEST_ITEM} words are not searched for; "
+            "unsearchable_items lists them",
+            stacklevel=4,
+        )
+
+
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     """About 64 bits per seed. Beyond ``MAX_FILTER_BITS`` it only lets more hashes through."""
     n_bits = min(64 << seeds.count().bit_length(), MAX_FILTER_BITS)
@@ -111,7 +155,13 @@ def _verified(hits: DataFrame) -> DataFrame:
             "equal": _bit_set([(ours != 0) & (ours == theirs) for ours, theirs in pairs]),
         }
     )
-    matched = F.when(F.bit_count("equal") == F.col("item_words"), F.col("equal")).otherwise(0)
+    size = F.col("item_words")
+    is_short_copy = (
+        (size < WINDOW)
+        & (F.bit_count("aligned") == size)
+        & (F.bit_count("equal") >= size - MAX_SHORT_SUBSTITUTIONS)
+    )
+    matched = F.when(is_short_copy, F.col("equal")).otherwise(0)
     for offset in range(len(_CONTEXT) - WINDOW + 1):
         window = ((1 << WINDOW) - 1) << offset
         equal = F.col("equal").bitwiseAND(window)
@@ -125,18 +175,21 @@ def _verified(hits: DataFrame) -> DataFrame:
 def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     prepare_workers(spark)
-    items = benchmark.select(F.col("item_id").cast("bigint"), text_bytes().alias("text"))
+    _warn_of_unsearchable(benchmark)
     # A phrase that many items share would otherwise multiply every hit on it.
     test = settle(
-        items.mapInArrow(_seeds, f"item_id bigint, {_SEEDS}")
+        _items(benchmark)
+        .mapInArrow(partial(_seeds, masks=_ALL_MASKS), f"item_id bigint, {_SEEDS}")
         .groupBy("seed", "context")
         .agg(F.min(F.struct("item_id", "at", "n_words")).alias("item"))
         .select("seed", "context", "item.*")
         .toDF("seed", "item_context", "item_id", "item_at", "item_words")
     )
     bloom = spark.sparkContext.broadcast(_bloom_filter(test))
+    masks = MASKS if test.where(F.col("item_words") < WINDOW).isEmpty() else _ALL_MASKS
     training = documents.select(doc_id(), *row_key(), text_bytes().alias("text")).mapInArrow(
-        partial(_seeds, bloom=bloom), f"doc_id bigint, doc_no bigint, row_hash bigint, {_SEEDS}"
+        partial(_seeds, masks=masks, bloom=bloom),
+        f"doc_id bigint, doc_no bigint, row_hash bigint, {_SEEDS}",
     )
     origin, matched = F.col("at") + int(_CONTEXT[0]), F.col("matched")
     diagonal = (F.col("at") - F.col("item_at")).alias("diagonal")
@@ -154,9 +207,10 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``start``, ``end`` and ``item_start``, in words, per alignment.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, regardless of
-    case. An item shorter than a window must occur whole and unchanged; one of fewer than
-    ``SHORTEST_ITEM`` words, or a null one, proves nothing and matches nothing. Text that several
-    items share is credited to the lowest ``item_id``. Rows equal in id and text are reported once.
+    case. An item shorter than a window must occur whole, but one word may be substituted. One of
+    fewer than ``SHORTEST_ITEM`` words, or a null one, matches nothing: a warning counts these, and
+    ``unsearchable_items`` lists them. Text that several items share is credited to the lowest
+    ``item_id``. Rows equal in id and text are reported once.
     """
     item_start = (F.col("start") - F.col("diagonal")).alias("item_start")
     return _overlaps(documents, benchmark).select("doc_id", "item_id", "start", "end", item_start)

@@ -3,6 +3,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from darkhours.llm import decontamination, jobs
@@ -58,7 +59,32 @@ def test_overlaps_are_located_regardless_of_case_and_punctuation(spark):
     ]
     benchmark = table(spark, [(n, " ".join(item) or None) for n, item in items], ITEMS)
     found = decontamination.find_overlaps(documents(spark, texts).coalesce(1), benchmark)
-    assert tally(found) == tally([(1, 7, 2, 23, 4), (2, None, 1, 9, 0)])
+    assert tally(found) == tally([(1, 7, 2, 23, 4), (2, None, 1, 9, 0), (3, None, 0, 7, 0)])
+
+
+def test_short_items_are_found_with_one_substitution_wherever_it_falls(spark):
+    items, cases = [words(size, size) for size in range(7, WINDOW)], []
+    for item in items:
+        # Copies of an item, deliberately corrupted or cut short for the test.
+        for changed in (at for n in range(3) for at in combinations(range(len(item)), n)):
+            copy = ["changed" if at in changed else word for at, word in enumerate(item)]
+            cases += [(text, len(changed) <= 1) for text in (copy, ["x"] * 9 + copy + ["y"] * 9)]
+        cases += [(item[1:], False), (item[:-1], False)]
+    flags = decontamination.flag_contaminated(
+        documents(spark, enumerate(" ".join(text) for text, _ in cases)),
+        table(spark, enumerate(map(" ".join, items)), ITEMS),
+    )
+    found = [row.contaminated for row in flags.orderBy("doc_id").collect()]
+    assert found == [expected for _, expected in cases]
+
+
+def test_items_too_short_to_search_for_are_reported(spark, nothing):
+    # Benchmark items that are made up for the test.
+    items = [prose(1, 7), prose(2, 6), None, "这是一个没有空格的很长的问题，答案是什么"]
+    benchmark = table(spark, enumerate(items), ITEMS)
+    with pytest.warns(UserWarning, match="3 benchmark item"):
+        decontamination.flag_contaminated(nothing, benchmark)
+    assert tally(decontamination.unsearchable_items(benchmark)) == tally([(1, 6), (2, 0), (3, 2)])
 
 
 def test_every_verbatim_item_in_the_sample_is_caught(spark, sample_dir):
