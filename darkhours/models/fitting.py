@@ -67,6 +67,8 @@ class TrainRows:
             for name, center, spread in zip(self._features, centers, spreads)
         }
         self._placed, self._placing = None, Lock()
+        # A tree fit stores several numbers per row and tree until it ends, so fits take turns.
+        self.tree_turn = Lock()
 
     @classmethod
     def of(cls, train: DataFrame | TrainRows, features: Sequence[str]) -> TrainRows:
@@ -127,7 +129,8 @@ def _fit_trees(
     train = TrainRows.of(train, features)
     estimator = kind(weightCol="weight", cacheNodeIds=True, **settings)
     estimator.setProbabilityCol("class_probabilities")
-    fitted = estimator.fit(train.placed().select(train.examples(features)))
+    with train.tree_turn:
+        fitted = estimator.fit(train.placed().select(train.examples(features)))
     return TreeEnsemble(fitted, tuple(features))
 
 

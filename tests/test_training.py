@@ -18,7 +18,7 @@ from darkhours.models.registry import ModelRegistry
 from darkhours.operators.history import label_date, labelled_frame
 from darkhours.plans import medallion, training
 from darkhours.plans.job import Job
-from darkhours.session import configured, materialize
+from darkhours.session import concurrently, configured, materialize
 from darkhours.sources.warehouse import Warehouse
 from tests import by_hand
 from tests.builders import STORMY_POPULATION
@@ -259,3 +259,19 @@ def test_label_search_relabels_retrains_and_picks_a_useful_rule(spark, stormy_di
     assert (rule["test_roc_auc"], rule["test_average_precision"]) == pytest.approx(
         LogisticProblem(fitting_rows, FEATURES).best_ranking(rows[is_test]), abs=0.02
     )
+
+
+def test_forests_on_the_same_rows_never_hold_their_samples_at_once(spark, awkward_dir, monkeypatch):
+    fit, events = fitting.RandomForestClassifier.fit, []
+
+    def noted(estimator, rows):
+        events.append("begun")
+        fitted = fit(estimator, rows)
+        events.append("ended")
+        return fitted
+
+    monkeypatch.setattr(fitting.RandomForestClassifier, "fit", noted)
+    rows = fitting.TrainRows(materialize(Job(spark, awkward_dir).training_rows()), FEATURES)
+    grow = partial(fitting.fit_forest, rows, numTrees=5, maxDepth=4)
+    concurrently(spark, grow, [FEATURES[:4], FEATURES])
+    assert events == ["begun", "ended"] * 2
