@@ -136,7 +136,9 @@ def _fit_trees(
 
 def fit_forest(train: DataFrame | TrainRows, features: Sequence[str], **settings) -> TreeEnsemble:
     """A random forest; ``settings`` override ``FOREST_SETTINGS``."""
-    return _fit_trees(RandomForestClassifier, train, features, **(FOREST_SETTINGS | settings))
+    # A checkpoint would copy every row's node in every tree, to cut a lineage as short as a tree.
+    settings = {"checkpointInterval": -1} | FOREST_SETTINGS | settings
+    return _fit_trees(RandomForestClassifier, train, features, **settings)
 
 
 def fit_boosting(train: DataFrame | TrainRows, features: Sequence[str], **settings) -> TreeEnsemble:

@@ -275,3 +275,11 @@ def test_forests_on_the_same_rows_never_hold_their_samples_at_once(spark, awkwar
     grow = partial(fitting.fit_forest, rows, numTrees=5, maxDepth=4)
     concurrently(spark, grow, [FEATURES[:4], FEATURES])
     assert events == ["begun", "ended"] * 2
+
+
+def test_the_forest_writes_no_checkpoint_and_is_the_same_for_it(spark, awkward_dir):
+    rows = materialize(Job(spark, awkward_dir).training_rows())
+    fit = partial(fitting.fit_forest, fitting.TrainRows(rows, FEATURES), FEATURES, numTrees=5)
+    forests = fit(), fit(checkpointInterval=2)
+    assert forests[0].fitted.getCheckpointInterval() == -1
+    assert_same_rows(*(forest.score(rows, "probability") for forest in forests))
