@@ -1,13 +1,26 @@
-"""Permutation importance: how much worse a model ranks when one feature is shuffled."""
+"""Permutation importance: how much worse a model ranks when one feature is shuffled.
 
-from collections.abc import Mapping
+The rows are put in a ring in the order of their keys' hashes, and shuffle ``n`` hands values on by
+``n`` places. That is a random permutation that no task has to hold; shuffle 0 is none.
 
-from pyspark.sql import DataFrame, Window
+A model scores every row about a hundred times. So the ring is scored in blocks, and the scores
+travel as sorted arrays, one per range of scores, instead of as rows. The ROC areas are exact.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
+from math import ceil
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, FEATURES, LABEL
 from darkhours.models.kinds import RiskModel
 from darkhours.models.metrics import ranking_quality
+from darkhours.models.portable import Swapper
 from darkhours.models.scoring import labelled_scores
 from darkhours.models.splits import SEED
 from darkhours.operators.ordering import with_preceding
@@ -15,46 +28,161 @@ from darkhours.session import materialize
 
 SHUFFLES = 6
 
+_BLOCK_ROWS = 16_000
+# About how many scores a task ranks at a time.
+_RANGE_ROWS = 1_000_000
+_VARIANT = ["model_uri", "feature", "shuffle"]
+_VARIANT_SCHEMA = "model_uri string, feature string, shuffle int"
 
-def _with_donors(test: DataFrame, shuffles: int, seed: int) -> DataFrame:
-    """Each row once per ``shuffle``, with the features of the ``donor`` that it takes one from.
 
-    The rows are put in a ring in the order of their keys' hashes, and shuffle ``n`` hands values on
-    by ``n`` places. That is a random permutation that no task has to hold; shuffle 0 is none.
-    """
+def _ring(test: DataFrame, seed: int) -> DataFrame:
+    """Each row's features and label, and its ``place`` in the ring, counted from 0."""
     draw = F.xxhash64(F.lit(seed), *COUNTY_DAY_KEY).alias("draw")
     rows = test.select(*COUNTY_DAY_KEY, *FEATURES, LABEL, draw, F.lit(1).alias("rows"))
     ring = with_preceding(rows, [], ["draw", *COUNTY_DAY_KEY], {"rows": F.sum})
-    ring = materialize(ring.fillna(0, ["rows_before"]))
-    donors = ring.select(F.col("rows_before").alias("place"), F.struct(*FEATURES).alias("donor"))
+    place = F.coalesce("rows_before", F.lit(0)).alias("place")
+    return materialize(ring.select(*FEATURES, LABEL, place))
+
+
+def _blocks(ring: DataFrame, size: int, shuffles: int) -> DataFrame:
+    """Each row in its own ``block``, and in any other that takes values from it."""
+    takers = (F.pmod(F.col("place") - shuffle, F.lit(size)) for shuffle in range(shuffles + 1))
+    blocks = F.array_distinct(F.array(*(F.floor(taker / _BLOCK_ROWS) for taker in takers)))
+    return ring.withColumn("block", F.explode(blocks))
+
+
+def _block_scorer(
+    spark: SparkSession, swappers: Mapping[str, Swapper], size: int, shuffles: int
+) -> Callable[[pd.DataFrame], Iterator[tuple]]:
+    """A function that yields each variant with the labels and the scores of a block's own rows."""
+    shipped = spark.sparkContext.broadcast(cloudpickle.dumps(dict(swappers)))
+
+    def variants(block: pd.DataFrame) -> Iterator[tuple]:
+        rows = block.set_index("place")
+        own = rows[rows.index // _BLOCK_ROWS == rows["block"]]
+        labels, values = own[LABEL].to_numpy(), rows[list(FEATURES)].astype(float)
+        intact, *donors = (values.loc[(own.index + step) % size] for step in range(shuffles + 1))
+        for uri, swapper in cloudpickle.loads(shipped.value).items():
+            yield (uri, "", 0), labels, swapper.risks(intact)
+            for shuffle, donor in enumerate(donors, start=1):
+                for feature, scores in swapper.swapped_risks(intact, donor).items():
+                    yield (uri, feature, shuffle), labels, scores
+
+    return variants
+
+
+def _score_ranges(blocks: DataFrame, variants: Callable, size: int) -> dict[tuple, np.ndarray]:
+    """Per variant, the scores at which its ranges begin. They only divide the work evenly.
+
+    The ring is in random order, so its first block shows how the scores of all are spread.
+    """
+    count = min(ceil(size / _RANGE_ROWS), _BLOCK_ROWS)
+    if count == 1:
+        return {}
+
+    def starts(block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(
+            (*variant, np.sort(scores)[np.arange(1, count) * len(scores) // count].tobytes())
+            for variant, _, scores in variants(block)
+        )
+
+    first = blocks.where(F.col("block") == 0).groupBy("block")
+    found = first.applyInPandas(starts, f"{_VARIANT_SCHEMA}, starts binary").collect()
+    return {tuple(variant): np.frombuffer(bounds) for *variant, bounds in found}
+
+
+def _areas_by_block(
+    ring: DataFrame, size: int, swappers: Mapping[str, Swapper], shuffles: int
+) -> DataFrame:
+    """Per variant its ``roc_auc``. A feature that a model doesn't name gives no variant."""
+    blocks = _blocks(ring, size, shuffles)
+    variants = _block_scorer(ring.sparkSession, swappers, size, shuffles)
+    starts = _score_ranges(blocks, variants, size)
+
+    def pack(block: pd.DataFrame) -> pd.DataFrame:
+        packets = []
+        for variant, labels, scores in variants(block):
+            scores = np.where(np.isnan(scores), -np.inf, scores)
+            for label in (0, 1):
+                levels, counts = np.unique(scores[labels == label], return_counts=True)
+                counts = counts.astype(np.int32)
+                cuts = [0, *np.searchsorted(levels, starts.get(variant, ())), len(levels)]
+                packets += [
+                    (*variant, part, label, levels[low:high].tobytes(), counts[low:high].tobytes())
+                    for part, (low, high) in enumerate(zip(cuts, cuts[1:]))
+                    if low < high
+                ]
+        return pd.DataFrame(packets)
+
+    def rank(key: tuple, packets: pd.DataFrame) -> pd.DataFrame:
+        def ascending(label: int) -> tuple[np.ndarray, np.ndarray]:
+            own = packets[packets["label"] == label]
+            levels = np.frombuffer(b"".join(own["levels"]))
+            counts = np.frombuffer(b"".join(own["counts"]), np.int32).astype(float)
+            order = np.argsort(levels)
+            return levels[order], counts[order]
+
+        (zero_levels, zeros), (one_levels, ones) = ascending(0), ascending(1)
+        below = np.concatenate([[0], zeros.cumsum()])
+        low, high = (below[zero_levels.searchsorted(one_levels, end)] for end in ("left", "right"))
+        return pd.DataFrame([(*key, ones.sum(), zeros.sum(), (ones * (low + high) / 2).sum())])
+
+    packet = f"{_VARIANT_SCHEMA}, part int, label int, levels binary, counts binary"
+    tally = f"{_VARIANT_SCHEMA}, part int, ones double, zeros double, pairs_won double"
+    lower = Window.partitionBy(*_VARIANT).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    pairs_won = F.sum(F.col("pairs_won") + F.col("ones") * F.col("zeros_below"))
     return (
-        ring.withColumn("shuffle", F.explode(F.lit(list(range(shuffles + 1)))))
-        .withColumn("place", (F.col("rows_before") + F.col("shuffle")) % F.col("rows_overall"))
-        .join(donors, "place")
+        blocks.repartition(ceil(size / _BLOCK_ROWS), "block")
+        .groupBy("block")
+        .applyInPandas(pack, packet)
+        .groupBy(*_VARIANT, "part")
+        .applyInPandas(rank, tally)
+        .withColumn("zeros_below", F.coalesce(F.sum("zeros").over(lower), F.lit(0.0)))
+        .groupBy(*_VARIANT)
+        .agg(F.try_divide(pairs_won, F.sum("ones") * F.sum("zeros")).alias("roc_auc"))
     )
 
 
-def permutation_importance(
-    test: DataFrame, models: Mapping[str, RiskModel], shuffles: int = SHUFFLES, seed: int = SEED
+def _areas_by_row(
+    ring: DataFrame, size: int, models: Mapping[str, RiskModel], shuffles: int
 ) -> DataFrame:
-    """Per model and feature: the model's ``roc_auc``, and its mean ``auc_drop`` in a shuffle."""
+    """Per variant its ``roc_auc``, for models that can only score the rows of a DataFrame."""
     shuffled = F.when(F.col("shuffle") > 0, F.lit(list(FEATURES))).otherwise(F.lit([""]))
     swapped = {
         name: F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(F.col(name))
         for name in FEATURES
     }
-    variants = _with_donors(test, shuffles, seed).withColumn("feature", F.explode(shuffled))
-    scores = labelled_scores(
-        variants.withColumns(swapped), models, "model_uri", ["feature", "shuffle"]
+    variants = (
+        ring.withColumn("shuffle", F.explode(F.lit(list(range(shuffles + 1)))))
+        .withColumn("place", (F.col("place") + F.col("shuffle")) % size)
+        .join(ring.select("place", F.struct(*FEATURES).alias("donor")), "place")
+        .withColumn("feature", F.explode(shuffled))
+        .withColumns(swapped)
     )
-    intact = F.max(F.when(F.col("shuffle") == 0, F.col("roc_auc")))
+    scores = labelled_scores(variants, models, "model_uri", ["feature", "shuffle"])
+    return ranking_quality(scores, _VARIANT).select(*_VARIANT, "roc_auc")
+
+
+def permutation_importance(
+    test: DataFrame, models: Mapping[str, RiskModel], shuffles: int = SHUFFLES, seed: int = SEED
+) -> DataFrame:
+    """Per model and feature: the model's ``roc_auc``, and its mean ``auc_drop`` in a shuffle."""
+    ring = _ring(test, seed)
+    size = max(ring.count(), 1)
+    swappers = {uri: swapper for uri, model in models.items() if (swapper := model.swapper())}
+    others = {uri: model for uri, model in models.items() if uri not in swappers}
+    parts = [_areas_by_block(ring, size, swappers, shuffles)] if swappers else []
+    if others or not parts:
+        parts.append(_areas_by_row(ring, size, others, shuffles))
+    areas = materialize(reduce(DataFrame.unionByName, parts))
+    shuffled = areas.where(F.col("shuffle") > 0).withColumnRenamed("roc_auc", "shuffled")
     return (
-        ranking_quality(scores, ["model_uri", "feature", "shuffle"])
-        .withColumn("intact", intact.over(Window.partitionBy("model_uri")))
-        .where(F.col("shuffle") > 0)
+        areas.where(F.col("shuffle") == 0)
+        .select("model_uri", F.explode(F.lit(list(FEATURES))).alias("feature"), "roc_auc")
+        .join(shuffled, ["model_uri", "feature"], "left")
         .groupBy("model_uri", "feature")
         .agg(
-            F.max("intact").alias("roc_auc"),
-            F.avg(F.col("intact") - F.col("roc_auc")).alias("auc_drop"),
+            F.max("roc_auc").alias("roc_auc"),
+            F.avg(F.col("roc_auc") - F.coalesce("shuffled", "roc_auc")).alias("auc_drop"),
         )
     )
