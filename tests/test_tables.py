@@ -114,3 +114,15 @@ def test_folders_that_another_run_wrote_are_never_removed(spark, table):
     foreign.mkdir()
     table.drop_own_superseded()
     assert table.superseded_folders() == [str(foreign)]
+
+
+def test_compaction_gives_idle_cores_a_file_each_unless_those_were_small(spark, table, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    rows = spark.range(0, 90_000, numPartitions=12).select(F.xxhash64("id").alias("id"))
+    table.append_batch(rows, 0)
+    table.compact(file_bytes=1_000_000)
+    card = table.card()
+    assert len(table.read().inputFiles()) == 2
+    assert values(table.read()) == values(rows)
+    table.compact(file_bytes=1_000_000)
+    assert table.card() == card
