@@ -155,3 +155,15 @@ def test_dates_are_in_utc_whatever_zone_the_session_had(spark, tmp_path):
         assert values(Job(spark, tmp_path).silver(), "event_date", "processing_time") == [
             (date(2023, 3, 5), "2024-01-01 00:00:00")
         ]
+
+
+def test_county_names_that_skip_the_casing_are_spelled_as_if_they_had_not(spark):
+    chance = random.Random(2)
+    pieces = ["Al", "der", "B", "c", " ", " ", ".", "'", "-", "\n", "é", "ß", " County", "county"]
+    names = [("".join(chance.choices(pieces, k=chance.randrange(6))),) for _ in range(5000)]
+    rows = frame(spark, "name string", [*names, (None,), (" ".join(["Note"] * 5000),)])
+    cased = F.regexp_replace(F.initcap(F.trim("name")), r"\s+County\z", "")
+    standard = standard_county(F.col("name"))
+    assert rows.where(~standard.eqNullSafe(cased)).isEmpty()
+    (expression,) = rows.select(standard).columns
+    assert "initcap" not in expression.partition("ELSE")[0]
