@@ -151,3 +151,16 @@ def test_jobs_under_one_base_path_build_on_its_stored_tables(spark, awkward_dir,
         pd.Series(values(rankings, "avg_risk_probability")),
         pd.Series(values(changes, "new_avg_risk")),
     )
+
+
+def test_a_withdrawal_reduces_the_other_readings_before_it_shuffles_them(
+    spark, open_warehouse, monkeypatch, capsys
+):
+    tables = DeliveredTables(open_warehouse())
+    rows = [reading("2023-01-01", 1), reading("2023-01-01", 9000, file="bad.csv")]
+    tables.take(clean_readings(feed(spark, "outage_readings", rows)), 0)
+    monkeypatch.setattr(tables.features, "revise", lambda days, *_, **__: days.explain())
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tables.withdraw("bad.csv")
+    below_shuffles = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "partial_count" in below_shuffles and "FileScan" in below_shuffles
