@@ -8,7 +8,9 @@ from darkhours.functions.numbers import reaches
 from darkhours.operators.county_days import with_county_code
 from darkhours.settings import MAJOR_OUTAGE_THRESHOLD
 
-_RUN = ["fips_code", "event_date", "event_timestamp"]
+_RUN = ["event_timestamp", "fips_code", "event_date"]
+# The most pairs of codes that are sent to every executor, about 25 MB.
+_MAX_BROADCAST_REPAIRS = 500_000
 
 
 def _repairs(counties: DataFrame) -> DataFrame:
@@ -17,7 +19,9 @@ def _repairs(counties: DataFrame) -> DataFrame:
     shortened = counties.where(code.startswith("0")).select(
         F.substr(code, F.lit(2)).alias("fips_code"), code.alias("listed")
     )
-    return shortened.join(counties.select("fips_code"), "fips_code", "left_anti")
+    repairs = shortened.join(counties.select("fips_code"), "fips_code", "left_anti")
+    # Left to itself, Spark would find them few only after it had shuffled all readings by code.
+    return F.broadcast(repairs) if shortened.count() <= _MAX_BROADCAST_REPAIRS else repairs
 
 
 def canonical_county_days(
@@ -30,7 +34,7 @@ def canonical_county_days(
 
     Per run and utility, the row received last stands, then the highest. A run's level is the sum
     over its utilities; only where none is itemized does the feed count, as a single utility.
-    Repeats are reduced before the first shuffle, and no later step groups by county alone.
+    One shuffle by code and day serves all these steps, and none groups by county alone.
     """
     readings = feed.withColumn("is_itemized", F.lit(False)).unionByName(
         itemized.withColumn("is_itemized", F.lit(True)), allowMissingColumns=True
@@ -40,12 +44,11 @@ def canonical_county_days(
     level = F.when(F.max(is_itemized), F.sum(F.when(is_itemized, count))).otherwise(F.sum(count))
     return (
         with_county_code(readings)
-        .groupBy(*report)
-        .agg(F.max(F.struct("received_at", "customers_out")).alias("standing"))
         .join(_repairs(counties), "fips_code", "left")
         .withColumn("fips_code", F.coalesce("listed", "fips_code"))
+        .repartition("fips_code", "event_date")
         .groupBy(*report)
-        .agg(F.max("standing").alias("standing"))
+        .agg(F.max(F.struct("received_at", "customers_out")).alias("standing"))
         .groupBy(*_RUN)
         .agg(level.alias("level"))
         .groupBy("event_date", "fips_code")

@@ -6,6 +6,7 @@ import pytest
 
 from darkhours.models import metrics
 from darkhours.operators import clusters, disturbances, labels, panels, summaries, weather
+from darkhours.operators.canonical import canonical_county_days
 from darkhours.operators.reliability import restoration_profile
 from darkhours.plans.job import Job
 from darkhours.plans.silver import cleaned_exports
@@ -96,3 +97,11 @@ def test_joins_and_orderings_neither_pair_all_rows_nor_gather_them(job, plan):
         metrics.ranking_quality(scores, ["state"]),
     ):
         assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition", plan(rows))
+
+
+def test_canonical_days_shuffle_the_readings_once(job, plan):
+    itemized = job.silver().selectExpr("*", "customers_out AS utility_id")
+    text = plan(canonical_county_days(job.silver(), itemized, job.feed("counties")))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", text.partition("Union")[0])
+    of_days, of_readings = (re.sub(r"#\d+", "", keys) for keys in shuffles)
+    assert (of_days, of_readings) == ("fips_code", "fips_code, event_date")
