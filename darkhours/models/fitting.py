@@ -1,4 +1,4 @@
-"""Fitting class-balanced classifiers with Spark ML.
+"""Fitting class-balanced classifiers on Spark.
 
 Major outages are rare, so every fit weighs rows such that both labels carry the same total.
 The train rows are read more than once; pass rows that are stored or materialized.
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkhours.columns import COUNTY_DAY_KEY, FEATURES, LABEL, OUTAGE_MEASURES
-from darkhours.models.kinds import LogisticModel, Term, TreeEnsemble, feature_vector
+from darkhours.models import forests
+from darkhours.models.kinds import LogisticModel, PythonModel, Term, TreeEnsemble, feature_vector
 from darkhours.models.splits import SEED
 from darkhours.session import materialize
 
@@ -39,6 +40,8 @@ BOOSTING_SETTINGS = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.2, "seed": SEED
 _USUAL_TASKS = 8
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 500_000
+# Spark ML's forest caches kilobytes per row, which comes to over a gigabyte beyond this many.
+LARGE_FOREST_ROWS = 500_000
 
 
 class SingleLabel(ValueError):
@@ -74,6 +77,11 @@ class TrainRows:
     def of(cls, train: DataFrame | TrainRows, features: Sequence[str]) -> TrainRows:
         return train if isinstance(train, cls) else cls(train, features)
 
+    @property
+    def label_sizes(self) -> tuple[int, int]:
+        """How many rows have label 0, and how many label 1."""
+        return self.size - self._positives, self._positives
+
     def examples(self, values: Sequence[Column | str]) -> list[Column]:
         """The columns that Spark ML fits on: ``values`` as a vector, the label and the weight."""
         with_same_label = F.when(F.col(LABEL) == 1, self._positives).otherwise(
@@ -134,10 +142,20 @@ def _fit_trees(
     return TreeEnsemble(fitted, tuple(features))
 
 
-def fit_forest(train: DataFrame | TrainRows, features: Sequence[str], **settings) -> TreeEnsemble:
-    """A random forest; ``settings`` override ``FOREST_SETTINGS``."""
+def fit_forest(
+    train: DataFrame | TrainRows, features: Sequence[str], **settings
+) -> TreeEnsemble | PythonModel:
+    """A random forest; ``settings`` override ``FOREST_SETTINGS``.
+
+    On more than ``LARGE_FOREST_ROWS`` rows it is grown by ``forests``, which follows the same rules
+    with random draws of its own, unless a setting needs Spark ML.
+    """
+    train, settings = TrainRows.of(train, features), FOREST_SETTINGS | settings
+    if train.size > LARGE_FOREST_ROWS and forests.supports(settings):
+        forest = forests.grow(train.placed(), features, train.label_sizes, settings)
+        return PythonModel(forest, forest.always_in_range, features)
     # A checkpoint would copy every row's node in every tree, to cut a lineage as short as a tree.
-    settings = {"checkpointInterval": -1} | FOREST_SETTINGS | settings
+    settings = {"checkpointInterval": -1} | settings
     return _fit_trees(RandomForestClassifier, train, features, **settings)
 
 
@@ -151,7 +169,7 @@ class Learner:
     """A way of fitting, under the name and with the settings that the run log records."""
 
     name: str
-    fit: Callable[..., LogisticModel | TreeEnsemble]
+    fit: Callable[..., LogisticModel | TreeEnsemble | PythonModel]
     settings: Mapping[str, object]
 
 
